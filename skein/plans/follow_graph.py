@@ -257,3 +257,33 @@ SELECT (SELECT count(*) FROM e) AS n_edges,
        (SELECT count(*) FROM e WHERE s = d) AS n_self_loops,
        (SELECT count(*) FROM follow_edges WHERE follower_id IS NULL) AS n_null_follower
 """
+
+
+def _count_followers(batch, state):
+    """Add one batch's rows per follower to the partition's running counts; emit nothing yet."""
+    counts = batch["src"].value_counts()
+    state["counts"] = counts if state.get("counts") is None else state["counts"].add(counts, fill_value=0)
+    return None
+
+
+def _flush_counts(state):
+    """Emit the partition's per-follower counts once, at the end of the partition."""
+    import pandas as pd
+
+    counts = state.get("counts")
+    if counts is None:
+        return None
+    return pd.DataFrame({"id": counts.index.astype("int64"), "n": counts.values.astype("int64")})
+
+
+def flat_map_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-degrees by in-mapper combining: a user function keeps per-partition counts of rows per
+    follower and flushes them when the partition ends; the partial counts are then summed.
+
+    Equals ``out_degrees`` for any partitioning of the input.
+    """
+    from skein.operators.custom import flat_map
+
+    partials = flat_map(follow_edges(spark, tables_dir).select("src"), _count_followers,
+                        "id bigint, n bigint", init=dict, flush=_flush_counts)
+    return merge_counts(partials, "id", alias="degree")

@@ -61,3 +61,9 @@ def test_histogram_example_from_definition(spark):
     edges = spark.createDataFrame(
         [(10, 20), (10, 30), (20, 30), (30, 40), (30, 40), (40, 10), (40, 50), (60, 30)], "src long, dst long")
     assert sorted(degree_histogram(edges).collect()) == [(1, 2), (2, 3)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_flat_map_out_degrees_match_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same_rows(fg.flat_map_user_function(spark, tables), duck(tables, fg.OUT_DEGREES_SQL))

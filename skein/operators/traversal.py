@@ -50,16 +50,14 @@ def hop_distances(edges: DataFrame, sources: Iterable[int], max_hops: int = 5,
         layout = EdgeLayout.build(pairs)
 
     levels: list[DataFrame] = []
-    start_round = 1
     if stage_prefix is not None:
         # Resume: reuse every completed round, in order, up to the first missing one.
-        while start_round <= max_hops + 1 and is_complete(spark, step_path(stage_prefix, f"round={start_round - 1}")):
-            levels.append(spark.read.parquet(step_path(stage_prefix, f"round={start_round - 1}")))
-            start_round += 1
+        while len(levels) <= max_hops and is_complete(spark, step_path(stage_prefix, f"round={len(levels)}")):
+            levels.append(spark.read.parquet(step_path(stage_prefix, f"round={len(levels)}")))
     if not levels:
         seeds = counted_seeds(edges, sources).select("id", F.lit(0).alias("distance"))
         levels.append(_keep(seeds, stage_prefix, 0))
-        start_round = 1
+    start_round = len(levels)
 
     frontier = levels[-1]
     for hop in range(start_round, max_hops + 1):

@@ -65,3 +65,43 @@ def hop_distance_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
 
 HOP_DISTANCE_DISTRIBUTION_SQL = (
     "SELECT distance, count(*) AS n_vertices FROM (" + HOP_DISTANCES_SQL + ") GROUP BY distance")
+
+
+def chained_hop_job(spark: SparkSession, input_path: str, intermediate_path: str, output_path: str,
+                    sources=SEEDS, max_hops: int = MAX_HOPS) -> DataFrame:
+    """The whole hop-distance job with restartable steps.
+
+    The deduplicated adjacency (edge pairs without self-loops) is staged under
+    ``intermediate/adjacency`` and every round's newly reached vertices under
+    ``intermediate/rounds/round=<k>``.  Rerunning with the same intermediate path reuses every
+    completed step, so a stopped job resumes after its last completed round.  Reached vertices
+    are written as ``id<TAB>distance`` part files.
+    """
+    from skein.operators.layout import EdgeLayout
+    from skein.sources.sinks import write_delimited
+    from skein.sources.staging import is_complete, path_exists
+    from skein.sources.tables import follows_as_edges
+
+    if path_exists(spark, output_path):
+        raise FileExistsError(f"output path already exists: {output_path}")
+    edges = follows_as_edges(spark.read.parquet(input_path))
+    adjacency_path = f"{intermediate_path.rstrip('/')}/adjacency"
+    if not is_complete(spark, adjacency_path):
+        (edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+         .write.mode("overwrite").parquet(adjacency_path))
+    layout = EdgeLayout.build(spark.read.parquet(adjacency_path))
+    result = hop_distances_of(edges, sources, max_hops, stage_prefix=f"{intermediate_path.rstrip('/')}/rounds",
+                              layout=layout)
+    write_delimited(result, output_path, sep="\t")
+    layout.release()
+    return result
+
+
+def hop_distances_chained_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chained hop-distance job over ``follow_edges``, staging each round."""
+    from skein.session import scratch_path
+    from skein.sources.tables import table_path
+
+    work = scratch_path(spark, "hop-job")
+    return chained_hop_job(spark, table_path(tables_dir, "follow_edges"), f"{work}/intermediate",
+                           f"{work}/output")

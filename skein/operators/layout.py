@@ -3,8 +3,10 @@
 Every round of a traversal or of PageRank joins the edge table with a per-vertex state table on
 the edge source.  Two things make that join expensive at scale, and the layout deals with both:
 
-* Re-shuffling the edges every round.  The layout hash-partitions the edges on ``(src, salt)``
-  once and keeps them; each round then shuffles only the (much smaller) state to match.
+* Re-shuffling the edges every round.  The layout writes the edges once as a table bucketed on
+  ``(src, salt)`` under the checkpoint folder; a bucketed scan reports its hash partitioning, so
+  each round shuffles only the (much smaller) state to match, and a small state is broadcast.
+  The stored table also cuts lineage and survives the loss of executors.
 * Hot sources.  One account may follow a third of everyone, which would put a third of all edges
   into a single join task.  Sources with more than ``split_rows`` edges are split: their edges
   are spread over ``n_salts`` buckets by a hash of the destination, and their state row is
@@ -21,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.session import shuffle_partitions
+from skein.session import scratch_path, shuffle_partitions
 
 MIN_SPLIT_ROWS = 100_000
 
@@ -34,6 +36,7 @@ class EdgeLayout:
     hot: DataFrame
     partitions: int
     split_rows: int
+    table: str | None = None
 
     @classmethod
     def build(cls, edges: DataFrame, partitions: int | None = None,
@@ -54,10 +57,12 @@ class EdgeLayout:
         salted = (edges.join(F.broadcast(hot), F.col("src") == F.col("hot_id"), "left")
                   .withColumn("salt", F.when(F.col("n_salts").isNull(), F.lit(0))
                               .otherwise(F.pmod(F.xxhash64("dst"), F.col("n_salts")).cast("int")))
-                  .drop("hot_id", "n_salts")
-                  .repartition(p, "src", "salt")
-                  .persist(StorageLevel.MEMORY_AND_DISK))
-        return cls(salted, hot, p, split_rows)
+                  .drop("hot_id", "n_salts"))
+        location = scratch_path(spark, "edge-layout")
+        name = "edge_layout_" + location.rsplit("-", 1)[-1]
+        (salted.repartition(p, "src", "salt").write.bucketBy(p, "src", "salt")
+         .option("path", location).saveAsTable(name))
+        return cls(spark.table(name), hot, p, split_rows, name)
 
     def spread(self, state: DataFrame, key: str = "id") -> DataFrame:
         """Repeat the state rows of hot vertices once per salt bucket (others get salt 0)."""
@@ -77,5 +82,7 @@ class EdgeLayout:
         return out.drop("salt", "_salt", key)
 
     def release(self) -> None:
-        self.edges.unpersist()
+        """Forget the layout's catalog entry and cached hot-source table (the files stay)."""
         self.hot.unpersist()
+        if self.table:
+            self.edges.sparkSession.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": self.table})

@@ -2,8 +2,8 @@
 training to convergence.
 
 The centroid table is small by nature (k rows).  It is checked against ``MAX_CENTROIDS`` and then
-passed to the point scan as a literal array, so every point meets every centroid inside one
-projection: no join, no shuffle of points, and the whole assignment stays in generated code.
+written into the point scan's projection as constants, so every point meets every centroid inside
+one expression: no join, no shuffle of points, and the whole assignment stays in generated code.
 Each step then aggregates sums and counts per cluster (a partial aggregation with one row per
 cluster per partition), and only the k new centroids return to the driver for the next step.
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from skein.functions.arithmetic import squared_distance
 from skein.session import has_at_most
 
-MAX_CENTROIDS = 10_000
+MAX_CENTROIDS = 1_000
 
 
 @dataclass(frozen=True)
@@ -40,12 +40,8 @@ def collect_centroids(centroids: DataFrame) -> list[Centroid]:
     return [Centroid(int(r.cluster), float(r.x), float(r.y)) for r in rows]
 
 
-def centroid_array(cents: list[Centroid]) -> Column:
-    """The centroids as a literal array of ``struct(cluster, cx, cy)`` in cluster order."""
-    return F.array(*[F.struct(F.lit(c.cluster).cast("int").alias("cluster"),
-                              F.lit(c.x).cast("double").alias("cx"),
-                              F.lit(c.y).cast("double").alias("cy")) for c in cents]) \
-        if cents else F.array().cast("array<struct<cluster:int,cx:double,cy:double>>")
+def _distance(c: Centroid) -> Column:
+    return squared_distance(F.col("x"), F.col("y"), F.lit(c.x), F.lit(c.y))
 
 
 def usable_points(points: DataFrame) -> DataFrame:
@@ -54,20 +50,25 @@ def usable_points(points: DataFrame) -> DataFrame:
 
 def candidates(points: DataFrame, cents: list[Centroid]) -> DataFrame:
     """``(point_id, x, y, candidates)``: each point with every centroid and its distance."""
-    arr = centroid_array(cents)
-    cand = F.transform(arr, lambda c: F.struct(
-        c["cluster"].alias("cluster"),
-        squared_distance(F.col("x"), F.col("y"), c["cx"], c["cy"]).alias("distance"),
-        c["cx"].alias("cx"), c["cy"].alias("cy")))
+    cand = F.array(*[F.struct(F.lit(c.cluster).cast("int").alias("cluster"), _distance(c).alias("distance"),
+                              F.lit(c.x).cast("double").alias("cx"), F.lit(c.y).cast("double").alias("cy"))
+                     for c in cents]) if cents else \
+        F.array().cast("array<struct<cluster:int,distance:double,cx:double,cy:double>>")
     return usable_points(points).select("point_id", "x", "y", cand.alias("candidates"))
 
 
 def nearest(cents: list[Centroid]) -> Column:
-    """``struct(distance, cluster)`` of the nearest centroid to the row's ``(x, y)``."""
-    arr = centroid_array(cents)
-    return F.array_min(F.transform(arr, lambda c: F.struct(
-        squared_distance(F.col("x"), F.col("y"), c["cx"], c["cy"]).alias("distance"),
-        c["cluster"].alias("cluster"))))
+    """``struct(distance, cluster)`` of the nearest centroid to the row's ``(x, y)``.
+
+    Structs compare field by field, so the least one has the smallest distance and, among equal
+    distances, the smallest cluster id.  One flat expression per centroid keeps the whole
+    assignment inside generated code.
+    """
+    if not cents:
+        raise ValueError("k-means needs at least one centroid")
+    options = [F.struct(_distance(c).alias("distance"), F.lit(c.cluster).cast("int").alias("cluster"))
+               for c in cents]
+    return options[0] if len(options) == 1 else F.least(*options)
 
 
 def assign(points: DataFrame, cents: list[Centroid]) -> DataFrame:

@@ -12,11 +12,14 @@ parallel edges counted separately, and a the damping factor.
 Rank held by sinks is not redistributed and nothing is normalised in either mode.
 
 Plan per round: parallel edges are collapsed once into ``(src, dst, weight = multiplicity /
-outdeg(src))`` and laid out on the source (hot sources split, see ``EdgeLayout``).  A round joins
-the rank table to that layout, multiplies, sums per destination with a partial aggregation (so a
-hugely followed account costs one partial row per partition), and left-joins the sums onto the
-vertex table.  The new rank table is checkpointed, which cuts the lineage and survives the loss of
-executors.  Only N reaches the driver.
+outdeg(src))`` and laid out on the source (hot sources split, see ``EdgeLayout``).  Only vertices
+with in-edges ever change rank; every other vertex holds a constant (1/N when retained,
+(1 - a)/N in the formula).  The state is therefore the table of in-edge sums alone: a round
+left-joins it to the edge layout on the source (a missing source takes the constant),
+multiplies, and sums per destination with a partial aggregation, so a hugely followed account
+costs one partial row per partition.  No vertex-sized join runs inside the loop; the full vertex
+table is joined once at the end.  The state is checkpointed each round, which cuts the lineage
+and survives the loss of executors.  Only N reaches the driver.
 """
 
 from __future__ import annotations
@@ -57,19 +60,30 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
     if own_layout:
         layout = EdgeLayout.build(weighted_out_edges(edges))
 
-    ranks = cut_lineage(vertices.select("id", F.lit(init).alias("rank")))
-    for _ in range(iterations):
-        sums = (layout.join_state(ranks)
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.sum(F.col("rank") * F.col("weight")).alias("s")))
-        updated = F.lit(base) + F.lit(damping) * F.col("s")
-        if mode == "retained":
-            rank = F.coalesce(updated, F.lit(init))
+    # Rank of a vertex that has no in-edge: it keeps 1/N (retained) or gets (1 - a)/N (formula).
+    constant = init if mode == "retained" else base
+    # State: (id, rank) for vertices with in-edges only.  Before round 1 every vertex holds 1/N,
+    # so the first round starts from an empty state whose sources all read the start rank.
+    state = None
+    for i in range(iterations):
+        fallback = init if i == 0 else constant
+        if state is None:
+            joined = layout.edges.select("dst", "weight", F.lit(fallback).alias("rank"))
         else:
-            rank = F.lit(base) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))
-        ranks = cut_lineage(vertices.join(sums, "id", "left").select("id", rank.alias("rank")))
+            joined = (layout.join_state(state, how="left_outer")
+                      .select("dst", "weight", F.coalesce(F.col("rank"), F.lit(fallback)).alias("rank")))
+        state = cut_lineage(
+            joined.groupBy(F.col("dst").alias("id"))
+            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("weight"))).alias("rank")))
     if own_layout:
         layout.release()
+    final_constant = init if iterations == 0 else constant
+    if state is None:
+        ranks = vertices.select("id", F.lit(init).alias("rank"))
+    else:
+        ranks = (vertices.join(state, "id", "left")
+                 .select("id", F.coalesce(F.col("rank"), F.lit(final_constant)).alias("rank")))
+    ranks = cut_lineage(ranks)
     vertices.unpersist()
     return ranks
 

@@ -14,6 +14,8 @@ from skein.functions.formatting import comma_line, tab_line, tuple_line
 from skein.functions.arithmetic import reciprocal
 from skein.operators import degrees
 from skein.operators.relational import merge_counts, partial_counts, top_k
+from skein.operators.skew import hot_keys, salted_join, sampled_hot_keys, split_threshold
+from skein.session import shuffle_partitions
 from skein.sources.tables import follow_edges, read_table
 
 
@@ -208,10 +210,21 @@ FROM v LEFT JOIN d ON v.id = d.id, n
 
 
 def edges_with_source_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every follow edge with its follower's out-degree attached."""
+    """Every follow edge with its follower's out-degree attached.
+
+    The degree table itself says which followers are hot, so their edges are salted across
+    several join tasks (see ``salted_join``) at no extra cost.
+    """
     edges = follow_edges(spark, tables_dir)
-    deg = degrees.out_degrees(edges).withColumnRenamed("id", "src").withColumnRenamed("degree", "src_degree")
-    return edges.join(deg, "src").select("src", "dst", "src_degree")
+    deg = degrees.out_degrees(edges).select(F.col("id").alias("src"), F.col("degree").alias("src_degree"))
+    split = split_threshold(_rows_hint(spark, edges), shuffle_partitions(spark))
+    hot = hot_keys(deg, "src", "src_degree", split)
+    return salted_join(edges, deg, "src", hot).select("src", "dst", "src_degree")
+
+
+def _rows_hint(spark: SparkSession, edges: DataFrame) -> int:
+    """Row count used to size hot-key splits (a count of the scanned table)."""
+    return edges.count()
 
 
 EDGES_WITH_SOURCE_DEGREE_SQL = """
@@ -221,14 +234,20 @@ FROM follow_edges e JOIN (""" + OUT_DEGREES_SQL + """) d ON e.follower_id = d.id
 
 
 def edge_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every follow edge with the out-degrees of both endpoints (0 for a vertex that follows nobody)."""
+    """Every follow edge with the out-degrees of both endpoints (0 for a vertex that follows nobody).
+
+    Both joins split their hot keys: followers by the exact degree table, followed accounts (one
+    may be followed in a large share of all rows) by a 1% sample of the edges.
+    """
     edges = follow_edges(spark, tables_dir)
     deg = degrees.out_degrees(edges)
+    split = split_threshold(_rows_hint(spark, edges), shuffle_partitions(spark))
     src_deg = deg.select(F.col("id").alias("src"), F.col("degree").alias("src_degree"))
     dst_deg = deg.select(F.col("id").alias("dst"), F.col("degree").alias("dst_degree"))
-    return (edges.join(src_deg, "src").join(dst_deg, "dst", "left")
-            .select("src", "dst", "src_degree",
-                    F.coalesce(F.col("dst_degree"), F.lit(0)).alias("dst_degree")))
+    with_src = salted_join(edges, src_deg, "src", hot_keys(src_deg, "src", "src_degree", split))
+    with_dst = salted_join(with_src, dst_deg, "dst", sampled_hot_keys(edges, "dst", split), how="left")
+    return with_dst.select("src", "dst", "src_degree",
+                           F.coalesce(F.col("dst_degree"), F.lit(0)).alias("dst_degree"))
 
 
 EDGE_TRIPLETS_SQL = """

@@ -10,8 +10,8 @@ the edge source.  Two things make that join expensive at scale, and the layout d
 * Hot sources.  One account may follow a third of everyone, which would put a third of all edges
   into a single join task.  Sources with more than ``split_rows`` edges are split: their edges
   are spread over ``n_salts`` buckets by a hash of the destination, and their state row is
-  repeated once per bucket.  The hot-source table has at most ``total_edges / split_rows`` rows
-  (by construction), so broadcasting it is always safe.
+  repeated once per bucket.  At most ``total_edges / split_rows`` sources can be hot (by
+  construction), so their salt counts are kept as a small constant map inside the expressions.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.session import scratch_path, shuffle_partitions
@@ -30,10 +29,10 @@ MIN_SPLIT_ROWS = 100_000
 
 @dataclass
 class EdgeLayout:
-    """Edges with a ``salt`` column, partitioned on ``(src, salt)``, plus the hot-source table."""
+    """Edges with a ``salt`` column, bucketed on ``(src, salt)``, plus the hot sources."""
 
     edges: DataFrame
-    hot: DataFrame
+    hot_map: dict[int, int]
     partitions: int
     split_rows: int
     table: str | None = None
@@ -48,32 +47,37 @@ class EdgeLayout:
         if split_rows is None:
             total = counts.agg(F.sum("n")).first()[0] or 0
             split_rows = max(MIN_SPLIT_ROWS, math.ceil(total / (4 * p)))
-        # At most total/split_rows sources can exceed split_rows edges: a bounded table.
-        hot = (counts.where(F.col("n") > split_rows)
-               .select(F.col("src").alias("hot_id"),
-                       F.least(F.ceil(F.col("n") / F.lit(split_rows)), F.lit(4 * p))
-                       .cast("int").alias("n_salts"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
-        salted = (edges.join(F.broadcast(hot), F.col("src") == F.col("hot_id"), "left")
-                  .withColumn("salt", F.when(F.col("n_salts").isNull(), F.lit(0))
-                              .otherwise(F.pmod(F.xxhash64("dst"), F.col("n_salts")).cast("int")))
-                  .drop("hot_id", "n_salts"))
+        # At most total/split_rows sources can exceed split_rows edges, so this is a short list.
+        hot_rows = (counts.where(F.col("n") > split_rows)
+                    .select("src", F.least(F.ceil(F.col("n") / F.lit(split_rows)), F.lit(4 * p))
+                            .cast("int").alias("n_salts")).collect())
+        hot_map = {int(r.src): int(r.n_salts) for r in hot_rows}
+        layout = cls(edges, hot_map, p, split_rows)
+        salted = edges.withColumn("salt", F.pmod(F.xxhash64("dst"), layout._salts("src")).cast("int"))
         location = scratch_path(spark, "edge-layout")
         name = "edge_layout_" + location.rsplit("-", 1)[-1]
         (salted.repartition(p, "src", "salt").write.bucketBy(p, "src", "salt")
          .option("path", location).saveAsTable(name))
-        return cls(spark.table(name), hot, p, split_rows, name)
+        layout.edges = spark.table(name)
+        layout.table = name
+        return layout
+
+    def _salts(self, key: str) -> Column:
+        """Number of salt buckets of the vertex in column ``key`` (1 unless it is hot)."""
+        if not self.hot_map:
+            return F.lit(1)
+        lookup = F.create_map(*[F.lit(v) for kv in sorted(self.hot_map.items()) for v in kv])
+        return F.coalesce(F.element_at(lookup, F.col(key)), F.lit(1))
 
     def spread(self, state: DataFrame, key: str = "id") -> DataFrame:
         """Repeat the state rows of hot vertices once per salt bucket (others get salt 0)."""
-        joined = state.join(F.broadcast(self.hot), F.col(key) == F.col("hot_id"), "left")
-        return (joined.withColumn("salt", F.explode(F.sequence(
-                    F.lit(0), F.coalesce(F.col("n_salts"), F.lit(1)) - 1)))
-                .drop("hot_id", "n_salts"))
+        if not self.hot_map:
+            return state.withColumn("salt", F.lit(0))
+        return state.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts(key) - 1)))
 
     def join_state(self, state: DataFrame, key: str = "id", how: str = "inner") -> DataFrame:
         """Edges joined with ``state`` on ``src = key``; the result keeps the edge columns and,
-        for inner joins, the state columns (without ``key`` and ``salt``)."""
+        for inner and outer joins, the state columns (without ``key`` and ``salt``)."""
         s = self.spread(state, key).withColumnRenamed("salt", "_salt")
         cond = (F.col("src") == F.col(key)) & (F.col("salt") == F.col("_salt"))
         out = self.edges.join(s, cond, how)
@@ -82,7 +86,6 @@ class EdgeLayout:
         return out.drop("salt", "_salt", key)
 
     def release(self) -> None:
-        """Forget the layout's catalog entry and cached hot-source table (the files stay)."""
-        self.hot.unpersist()
+        """Forget the layout's catalog entry (its files stay under the checkpoint folder)."""
         if self.table:
             self.edges.sparkSession.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": self.table})

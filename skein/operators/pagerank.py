@@ -28,6 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skein.functions.arithmetic import damped
 from skein.operators.degrees import vertex_ids
 from skein.operators.layout import EdgeLayout
 from skein.session import cut_lineage
@@ -74,7 +75,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
                       .select("dst", "weight", F.coalesce(F.col("rank"), F.lit(fallback)).alias("rank")))
         state = cut_lineage(
             joined.groupBy(F.col("dst").alias("id"))
-            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("weight"))).alias("rank")))
+            .agg(damped(F.sum(F.col("rank") * F.col("weight")), F.lit(init), damping).alias("rank")))
     if own_layout:
         layout.release()
     final_constant = init if iterations == 0 else constant

@@ -7,7 +7,9 @@ frontier small enough for a broadcast is broadcast by adaptive execution at run
 
 Seeds follow the rule of the original jobs: a seed counts only when it has at least one out-edge
 (a seed is assigned while grouping edges by source, so a seed with no out-edge is never seen).
-The loop stops after ``max_hops`` rounds or as soon as a frontier is empty, which cannot change
+Each round is one aggregation over the visited vertices and the frontier's destinations (the
+destinations are deduplicated inside each partition before the shuffle).  The loop stops after
+``max_hops`` rounds or as soon as a frontier is empty, which cannot change
 the result.
 
 With ``stage_prefix`` every round's frontier is written under a numbered path, and a rerun of
@@ -63,17 +65,16 @@ def hop_distances(edges: DataFrame, sources: Iterable[int], max_hops: int = 5,
     for hop in range(start_round, max_hops + 1):
         if frontier.isEmpty():
             break
-        visited = _union(levels).select("id")
-        reached = (layout.join_state(frontier.select("id"), how="left_semi")
-                   .select(F.col("dst").alias("id")).distinct()
-                   .join(visited, "id", "left_anti")
-                   .select("id", F.lit(hop).alias("distance")))
-        frontier = _keep(reached, stage_prefix, hop)
+        # Destinations of frontier edges, merged with everything seen so far in one aggregation:
+        # a vertex is new exactly when its smallest distance is this round's.
+        candidates = (layout.join_state(frontier.select("id"), how="left_semi")
+                      .select(F.col("dst").alias("id"), F.lit(hop).alias("distance")))
+        best = (_union(levels).unionByName(candidates)
+                .groupBy("id").agg(F.min("distance").alias("distance")))
+        frontier = _keep(best.where(F.col("distance") == hop), stage_prefix, hop)
         levels.append(frontier)
     if own_layout:
-        result = cut_lineage(_union(levels)) if stage_prefix is None else _union(levels)
         layout.release()
-        return result
     return _union(levels)
 
 
@@ -90,3 +91,22 @@ def _union(levels: list[DataFrame]) -> DataFrame:
     for df in levels[1:]:
         out = out.unionByName(df)
     return out.select("id", F.col("distance").cast("int").alias("distance"))
+
+
+def reached(state: DataFrame, distance: str = "distance") -> DataFrame:
+    """Vertices with a finite distance (NULL and infinity mean unreached)."""
+    d = F.col(distance)
+    return state.where(d.isNotNull() & (d < F.lit(float("inf"))))
+
+
+def expand(adjacency_state: DataFrame) -> DataFrame:
+    """One relaxation over adjacency lists ``(id, distance, neighbors)``.
+
+    Each vertex emits its own distance and, when it is reached, ``distance + 1`` for every
+    neighbour; the smallest candidate per vertex is its new distance.  Vertices that are neither
+    reached nor anyone's neighbour keep their (unreached) row.
+    """
+    own = adjacency_state.select("id", F.col("distance").cast("double").alias("distance"))
+    via = (reached(adjacency_state)
+           .select(F.explode("neighbors").alias("id"), (F.col("distance") + 1).cast("double").alias("distance")))
+    return own.unionByName(via).groupBy("id").agg(F.min("distance").alias("distance"))

@@ -48,7 +48,7 @@ def test_hop_with_split_hot_sources_matches(spark):
     pairs = [(1, i) for i in range(2, 300)] + [(i, 1000 + i % 7) for i in range(2, 300)] + [(1006, 5000)]
     edges = edges_of(spark, pairs)
     layout = EdgeLayout.build(edges, split_rows=10)
-    assert layout.hot.count() >= 1
+    assert layout.hot_map and max(layout.hot_map.values()) > 1
     salted = as_dict(hop_distances(edges, [1], 5, layout=layout), "distance")
     plain = as_dict(hop_distances(edges, [1], 5), "distance")
     assert salted == plain and salted[5000] == 3
@@ -107,3 +107,12 @@ CASES = [
 def test_query_matches_sql(spark, request, folder, query, sql, ordered):
     tables = request.getfixturevalue(folder)
     assert_same_rows(query(spark, tables), duck(tables, sql), digits=9, ordered=ordered)
+
+
+def test_expand_over_adjacency_lists(spark):
+    from skein.operators.traversal import expand
+    inf = float("inf")
+    state = spark.createDataFrame([(1, 0.0, [2, 3]), (2, inf, [3, 4]), (3, 1.0, [4]), (5, inf, [])],
+                                  "id long, distance double, neighbors array<long>")
+    got = {r.id: r.distance for r in expand(state).collect()}
+    assert got == {1: 0.0, 2: 1.0, 3: 1.0, 4: 2.0, 5: inf}

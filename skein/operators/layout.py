@@ -43,7 +43,8 @@ class EdgeLayout:
         """Lay out ``edges`` (with ``src`` and ``dst`` and any extra columns)."""
         spark = edges.sparkSession
         p = partitions or shuffle_partitions(spark)
-        counts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+        # Per-source counts are read twice (total, then hot sources); keep them for the second read.
+        counts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).persist()
         if split_rows is None:
             total = counts.agg(F.sum("n")).first()[0] or 0
             split_rows = max(MIN_SPLIT_ROWS, math.ceil(total / (4 * p)))
@@ -52,6 +53,7 @@ class EdgeLayout:
                     .select("src", F.least(F.ceil(F.col("n") / F.lit(split_rows)), F.lit(4 * p))
                             .cast("int").alias("n_salts")).collect())
         hot_map = {int(r.src): int(r.n_salts) for r in hot_rows}
+        counts.unpersist()
         layout = cls(edges, hot_map, p, split_rows)
         salted = edges.withColumn("salt", F.pmod(F.xxhash64("dst"), layout._salts("src")).cast("int"))
         location = scratch_path(spark, "edge-layout")

@@ -43,7 +43,9 @@ class EdgeLayout:
         """Lay out ``edges`` (with ``src`` and ``dst`` and any extra columns)."""
         spark = edges.sparkSession
         p = partitions or shuffle_partitions(spark)
-        # Per-source counts are read twice (total, then hot sources); keep them for the second read.
+        # The input (often itself an aggregate) is read for the counts and again for the write,
+        # and the per-source counts twice (total, then hot sources): compute each once.
+        edges = edges.persist()
         counts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).persist()
         if split_rows is None:
             total = counts.agg(F.sum("n")).first()[0] or 0
@@ -60,6 +62,7 @@ class EdgeLayout:
         name = "edge_layout_" + location.rsplit("-", 1)[-1]
         (salted.repartition(p, "src", "salt").write.bucketBy(p, "src", "salt")
          .option("path", location).saveAsTable(name))
+        edges.unpersist()
         layout.edges = spark.table(name)
         layout.table = name
         return layout

@@ -18,8 +18,8 @@ with in-edges ever change rank; every other vertex holds a constant (1/N when re
 left-joins it to the edge layout on the source (a missing source takes the constant),
 multiplies, and sums per destination with a partial aggregation, so a hugely followed account
 costs one partial row per partition.  No vertex-sized join runs inside the loop; the full vertex
-table is joined once at the end.  The state is checkpointed each round, which cuts the lineage
-and survives the loss of executors.  Only N reaches the driver.
+table is joined once at the end.  The state is checkpointed every few rounds, which bounds the
+lineage and the recomputation after a lost executor.  Only N reaches the driver.
 """
 
 from __future__ import annotations
@@ -45,8 +45,15 @@ def weighted_out_edges(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
-             mode: str = "retained", layout: EdgeLayout | None = None) -> DataFrame:
-    """``(id, rank)`` for every endpoint of ``edges`` after ``iterations`` rounds."""
+             mode: str = "retained", layout: EdgeLayout | None = None,
+             checkpoint_every: int = 5) -> DataFrame:
+    """``(id, rank)`` for every endpoint of ``edges`` after ``iterations`` rounds.
+
+    Rounds need no convergence test, so they are chained lazily and the state is checkpointed
+    every ``checkpoint_every`` rounds (and at the end): lineage stays bounded, a lost executor
+    costs at most that many rounds of recomputation, and Spark runs the rounds in between as one
+    job instead of one job each.
+    """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     vertices = vertex_ids(edges).persist(StorageLevel.MEMORY_AND_DISK)
@@ -73,9 +80,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
         else:
             joined = (layout.join_state(state, how="left_outer")
                       .select("dst", "weight", F.coalesce(F.col("rank"), F.lit(fallback)).alias("rank")))
-        state = cut_lineage(
-            joined.groupBy(F.col("dst").alias("id"))
-            .agg(damped(F.sum(F.col("rank") * F.col("weight")), F.lit(init), damping).alias("rank")))
+        state = (joined.groupBy(F.col("dst").alias("id"))
+                 .agg(damped(F.sum(F.col("rank") * F.col("weight")), F.lit(init), damping).alias("rank")))
+        if (i + 1) % max(checkpoint_every, 1) == 0:
+            state = cut_lineage(state)
     if own_layout:
         layout.release()
     final_constant = init if iterations == 0 else constant

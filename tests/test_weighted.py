@@ -44,14 +44,20 @@ def test_link_limit_and_missing_source(spark):
 
 
 def test_unit_weights_agree_with_hops(spark, sf001):
-    from skein.sources.tables import follow_edges
     from pyspark.sql import functions as F
+
+    from skein.operators.traversal import counted_seeds
+    from skein.sources.tables import follow_edges
     edges = follow_edges(spark, sf001)
     hops = {r.id: r.distance for r in hop_distances(edges, [1, 14701391], 5).collect()}
-    seeded = [s for s in (1, 14701391) if s in hops]
-    for s in seeded:
-        w = dist(shortest_paths(edges.withColumn("weight", F.lit(1.0)), s))
-        assert all(hops[v] <= w[v] for v in hops if w[v] <= 5)
+    seeds = [r.id for r in counted_seeds(edges, [1, 14701391]).collect()]
+    assert seeds
+    unit = edges.withColumn("weight", F.lit(1.0))
+    best: dict[int, float] = {}
+    for s in seeds:
+        for v, d in dist(shortest_paths(unit, s)).items():
+            best[v] = min(best.get(v, math.inf), d)
+    assert hops == {v: int(d) for v, d in best.items() if d <= 5}
 
 
 def test_improving_links_filter(spark):

@@ -39,7 +39,9 @@ def merge_daily_batches(spark: SparkSession, input_path: str, table_root: str) -
     root = table_root.rstrip("/")
     by_day = f"{root}/input_by_day"
     if not is_complete(spark, by_day):
-        day = F.coalesce(F.date_format(F.col("followed_at"), "yyyy-MM-dd"), F.lit(NO_DAY))
+        # UTC calendar day from the instant itself, whatever the session time zone is.
+        utc_day = F.date_from_unix_date(F.floor(F.unix_micros("followed_at") / F.lit(86_400_000_000)).cast("int"))
+        day = F.coalesce(utc_day.cast("string"), F.lit(NO_DAY))
         (spark.read.parquet(input_path).where(F.col("follower_id").isNotNull())
          .select(F.col("follower_id").alias("src"), day.alias("day"))
          .write.mode("overwrite").partitionBy("day").parquet(by_day))

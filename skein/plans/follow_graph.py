@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.formatting import comma_line, tab_line, tuple_line
-from skein.functions.arithmetic import reciprocal
 from skein.operators import degrees
 from skein.operators.relational import merge_counts, partial_counts, top_k
 from skein.operators.skew import hot_keys, salted_join, sampled_hot_keys, split_threshold

@@ -1,19 +1,26 @@
 """Incremental maintenance of the per-follower count table, one day of follow rows at a time.
 
-The table lives under ``table_path`` as numbered snapshots (``snapshot=<n>``) plus a ledger of
-merged batches (``ledger/batch=<day>``, each entry naming the snapshot it produced).  A batch is
-the rows of one UTC calendar day of ``followed_at``; rows without a time form one last batch.
-
-Merging a batch adds its per-follower row counts to the latest snapshot (a full outer join on
-the follower id) and writes the next snapshot; only then is the ledger entry written.  A batch
-that already has a ledger entry is skipped, so replaying a batch never counts it twice, and a
-run stopped anywhere resumes at the first batch without an entry (a snapshot written without
-its ledger entry is simply rewritten).  The input is first laid out by day once, so each batch
-reads only its own day.
+A batch is the rows of one UTC calendar day of ``followed_at``; rows without a time form one last
+batch.  Batches are merged in day order.
+
+The table under ``table_root`` is kept merge-on-read: merging a batch writes that day's
+per-follower row counts as its own delta (``deltas/day=<day>``), and the table's value is the sum
+of all deltas per follower.  Spark's commit protocol writes a delta's ``_SUCCESS`` marker only
+after all its files are in place, so the marker is the ledger entry that says the batch is
+merged.  Consequently:
+
+* a merged batch is skipped when it is offered again, so a replay never counts it twice;
+* a run stopped at any point resumes at the first batch without a marker (a half-written delta
+  is simply written again);
+* merging a batch costs work proportional to that day's rows, not to the whole table.
+
+The input is laid out by day once, so each batch reads only its own day's files.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,19 +30,41 @@ from skein.sources.staging import is_complete, path_exists
 from skein.sources.tables import table_path
 
 NO_DAY = "none"
+COUNTS_SCHEMA = "id bigint, degree bigint"
+
+
+def delta_path(table_root: str, day: str) -> str:
+    return f"{table_root.rstrip('/')}/deltas/day={day}"
 
 
-def _ledger(spark: SparkSession, root: str) -> dict[str, int]:
-    path = f"{root}/ledger"
-    if not path_exists(spark, path):
-        return {}
-    rows = spark.read.schema("batch string, snapshot int, entry string").parquet(path).collect()
-    return {r.batch: int(r.snapshot) for r in rows}
+def merged_batches(spark: SparkSession, table_root: str, days: list[str]) -> set[str]:
+    """Those of ``days`` whose delta is complete (has its success marker).
 
+    File listings hide ``_SUCCESS`` markers, so each day's marker is looked up by name; the
+    lookups run concurrently.
+    """
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        flags = list(pool.map(lambda d: is_complete(spark, delta_path(table_root, d)), days))
+    return {d for d, ok in zip(days, flags) if ok}
 
-def merge_daily_batches(spark: SparkSession, input_path: str, table_root: str) -> DataFrame:
+
+def read_counts(spark: SparkSession, table_root: str, days: list[str]) -> DataFrame:
+    """The table's value: per follower, the sum of its counts over the merged deltas."""
+    done = sorted(merged_batches(spark, table_root, days))
+    if not done:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return (spark.read.schema(COUNTS_SCHEMA).parquet(*[delta_path(table_root, d) for d in done])
+            .groupBy("id").agg(F.sum("degree").cast("bigint").alias("degree")))
+
+
+def merge_daily_batches(spark: SparkSession, input_path: str, table_root: str,
+                        parallel_batches: int = 4) -> DataFrame:
     """Bring the count table under ``table_root`` up to date with every day of ``input_path``
-    (a follow table) and return its contents ``(id, degree)``."""
+    (a follow table) and return its contents ``(id, degree)``.
+
+    Deltas of different days are independent, so up to ``parallel_batches`` pending days are
+    submitted as concurrent Spark jobs (taken in day order); each day still commits on its own.
+    """
     root = table_root.rstrip("/")
     by_day = f"{root}/input_by_day"
     if not is_complete(spark, by_day):
@@ -48,27 +77,17 @@ def merge_daily_batches(spark: SparkSession, input_path: str, table_root: str) -
     staged = spark.read.schema("src bigint, day string").parquet(by_day)
     days = sorted(r.day for r in staged.select("day").distinct().collect())
     batches = [d for d in days if d != NO_DAY] + ([NO_DAY] if NO_DAY in days else [])
-    done = _ledger(spark, root)
-    snapshot = max(done.values()) if done else 0
-    for batch in batches:
-        if batch in done:
-            continue
-        counts = out_degrees(staged.where(F.col("day") == batch))
-        if snapshot:
-            current = spark.read.parquet(f"{root}/snapshot={snapshot}")
-            merged = (current.join(counts.withColumnRenamed("degree", "add"), "id", "full_outer")
-                      .select("id", (F.coalesce(F.col("degree"), F.lit(0))
-                                     + F.coalesce(F.col("add"), F.lit(0))).alias("degree")))
-        else:
-            merged = counts
-        snapshot += 1
-        merged.write.mode("overwrite").parquet(f"{root}/snapshot={snapshot}")
-        (spark.createDataFrame([(batch, snapshot)], "batch string, snapshot int")
-         .write.mode("overwrite").parquet(f"{root}/ledger/entry={batch}"))
-        done[batch] = snapshot
-    if not snapshot:
-        return spark.createDataFrame([], "id bigint, degree bigint")
-    return spark.read.parquet(f"{root}/snapshot={snapshot}")
+    done = merged_batches(spark, root, batches)
+    pending = [b for b in batches if b not in done]
+
+    def merge(batch: str) -> None:
+        (out_degrees(staged.where(F.col("day") == batch)).coalesce(1)
+         .write.mode("overwrite").parquet(delta_path(root, batch)))
+
+    with ThreadPoolExecutor(max_workers=max(parallel_batches, 1)) as pool:
+        for future in [pool.submit(merge, b) for b in pending]:
+            future.result()
+    return read_counts(spark, root, batches)
 
 
 def out_degree_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

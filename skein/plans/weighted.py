@@ -6,7 +6,6 @@ Vertices are all distinct ``src`` and ``dst`` values; links are rows with a non-
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skein.operators.degrees import vertex_ids
 from skein.operators.paths import improving_links, shortest_paths

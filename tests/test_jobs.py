@@ -28,7 +28,24 @@ def test_incremental_merge_equals_out_degrees_and_replays(spark, odd, scratch):
     root = f"{scratch}/table"
     got = incremental.merge_daily_batches(spark, src, root)
     assert_same_rows(got, duck(odd, fg.OUT_DEGREES_SQL))
-    ledger_before = sorted(os.listdir(f"{root}/ledger"))
+    days = sorted(d.split("=", 1)[1] for d in os.listdir(f"{root}/deltas"))
+    merged = incremental.merged_batches(spark, root, days)
+    stamps = {d: os.path.getmtime(f"{root}/deltas/day={d}/_SUCCESS") for d in merged}
+    # A rerun offers every batch again: none is merged twice and nothing is rewritten.
     again = incremental.merge_daily_batches(spark, src, root)
-    assert sorted(os.listdir(f"{root}/ledger")) == ledger_before
     assert_same_rows(again, duck(odd, fg.OUT_DEGREES_SQL))
+    assert {d: os.path.getmtime(f"{root}/deltas/day={d}/_SUCCESS") for d in merged} == stamps
+
+
+def test_incremental_merge_resumes_after_a_stop(spark, sf001, scratch):
+    src = os.path.join(sf001, "follow_edges.parquet")
+    root = f"{scratch}/table"
+    incremental.merge_daily_batches(spark, src, root)
+    days = sorted(d.split("=", 1)[1] for d in os.listdir(f"{root}/deltas"))
+    merged = sorted(incremental.merged_batches(spark, root, days))
+    # Simulate a stop in the middle of batch 10: from there on no batch has its marker.
+    for d in merged[10:]:
+        os.remove(f"{root}/deltas/day={d}/_SUCCESS")
+    assert len(incremental.merged_batches(spark, root, days)) == 10
+    got = incremental.merge_daily_batches(spark, src, root)
+    assert_same_rows(got, duck(sf001, fg.OUT_DEGREES_SQL))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from skein.operators.layout import EdgeLayout
 from skein.operators.pagerank import pagerank

@@ -34,14 +34,21 @@ def cheapest_links(links: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.min("weight").alias("weight")))
 
 
-def relax_round(layout: EdgeLayout, frontier: DataFrame, dist: DataFrame) -> DataFrame:
-    """Vertices whose distance improves through the frontier: ``(id, distance)``."""
-    candidates = (layout.join_state(frontier.select("id", F.col("distance").alias("d")))
+def relax_round(layout: EdgeLayout, dist: DataFrame) -> DataFrame:
+    """One synchronous round over the state ``(id, distance, changed)``.
+
+    The vertices that changed last round relax their out-links; candidates are reduced to one
+    minimum per destination (a partial aggregation) and merged into the state with one full outer
+    join.  ``changed`` marks the vertices whose distance dropped in this round.
+    """
+    frontier = dist.where(F.col("changed")).select("id", F.col("distance").alias("d"))
+    candidates = (layout.join_state(frontier)
                   .groupBy(F.col("dst").alias("id"))
                   .agg(F.min(F.col("d") + F.col("weight")).alias("cand")))
-    return (candidates.join(dist, "id", "left")
-            .where(F.col("distance").isNull() | (F.col("cand") < F.col("distance")))
-            .select("id", F.col("cand").alias("distance")))
+    better = F.col("cand").isNotNull() & (F.col("distance").isNull() | (F.col("cand") < F.col("distance")))
+    return (dist.select("id", "distance").join(candidates, "id", "full_outer")
+            .select("id", F.when(better, F.col("cand")).otherwise(F.col("distance")).alias("distance"),
+                    better.alias("changed")))
 
 
 def shortest_paths(links: DataFrame, source: int, max_links: int | None = None,
@@ -54,26 +61,22 @@ def shortest_paths(links: DataFrame, source: int, max_links: int | None = None,
         vertices = vertex_ids(links)
     layout = EdgeLayout.build(cheapest_links(links))
     n_vertices = vertices.count()
-    present = vertices.where(F.col("id") == F.lit(source)).limit(1).count() > 0
+    # State of reached vertices only; the source starts reached (when it is a vertex at all).
     dist = cut_lineage(vertices.where(F.col("id") == F.lit(source))
-                       .select("id", F.lit(0.0).alias("distance")))
-    frontier = dist
+                       .select("id", F.lit(0.0).alias("distance"), F.lit(True).alias("changed")))
     rounds = 0
-    while present:
-        if max_links is not None and rounds >= max_links:
-            break
-        improved = cut_lineage(relax_round(layout, frontier, dist))
-        if improved.isEmpty():
+    active = not dist.isEmpty()
+    while active and (max_links is None or rounds < max_links):
+        nxt = cut_lineage(relax_round(layout, dist))
+        if nxt.where(F.col("changed")).isEmpty():
             break
         rounds += 1
+        dist = nxt
         if max_links is None and rounds >= max(n_vertices, 1):
             layout.release()
             raise NegativeCycleError(f"a negative cycle is reachable from vertex {source}")
-        dist = cut_lineage(dist.join(improved.withColumnRenamed("distance", "new"), "id", "full_outer")
-                           .select("id", F.coalesce(F.col("new"), F.col("distance")).alias("distance")))
-        frontier = improved
     layout.release()
-    return (vertices.join(dist, "id", "left")
+    return (vertices.join(dist.select("id", "distance"), "id", "left")
             .select("id", F.coalesce(F.col("distance"), F.lit(INFINITY)).alias("distance")))
 
 

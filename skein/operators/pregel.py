@@ -66,14 +66,14 @@ def propagate(vertices: DataFrame, edges: DataFrame, initial_msg: Column,
                         send(F.col("src_attr"), edge_struct, F.col("dst_attr")).alias("msg"))
                 .where(F.col("msg").isNotNull())
                 .groupBy("id").agg(merge(F.col("msg")).alias("msg")))
-        msgs = cut_lineage(msgs)
-        if msgs.isEmpty():
-            break
-        rounds += 1
         got = F.col("msg").isNotNull()
-        state = cut_lineage(
+        updated = cut_lineage(
             state.join(msgs, "id", "left")
             .select("id", F.when(got, update(F.col("attr"), F.col("msg"))).otherwise(F.col("attr")).alias("attr"),
                     got.alias("fresh")))
+        if updated.where(F.col("fresh")).isEmpty():
+            break
+        rounds += 1
+        state = updated
     layout.release()
     return state.select("id", "attr"), rounds

@@ -112,6 +112,8 @@ def train(points: DataFrame, cents: list[Centroid], max_steps: int = 50):
     previous: list[Centroid] | None = None
     counts: dict[int, int] = {}
     steps = 0
+    # Every step reads the same points: keep the usable coordinates cached while training.
+    points = usable_points(points).select("x", "y").persist()
     while steps < max_steps:
         stats = _cluster_stats(points, cents, previous)
         steps += 1
@@ -120,6 +122,7 @@ def train(points: DataFrame, cents: list[Centroid], max_steps: int = 50):
         previous, cents = cents, new
         if unchanged:
             break
+    points.unpersist()
     return cents, counts, steps
 
 

@@ -9,7 +9,7 @@ three column-level callbacks, so every step stays a native Spark expression:
 * ``merge(Column) -> Column``: an aggregate that combines the messages for one vertex
   (``F.sum``, ``F.min``, ...), so messages are combined inside each partition before the shuffle.
 
-Contract: ``update`` first runs on every vertex with ``initial_msg``.  Each round then sends along
+Semantics: ``update`` first runs on every vertex with ``initial_msg``.  Each round then sends along
 the active edges, merges per destination and updates only the vertices that received a message.
 After the first round an edge is active when its source (``active="out"``) or either endpoint
 (``active="either"``) received a message in the round before.  The loop ends when no message is

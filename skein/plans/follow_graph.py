@@ -32,7 +32,7 @@ GROUP BY degree
 
 
 def degree_histogram_partial_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The histogram from per-partition partial counts that are summed (a combiner's contract).
+    """The histogram from per-partition partial counts that are summed, as a combiner would do.
 
     The result is the same for any partitioning of the input.
     """

@@ -28,21 +28,25 @@ def split_threshold(total_rows: int, partitions: int) -> int:
 
 
 def hot_keys(counts: DataFrame, key: str, count_col: str, split_rows: int,
-             max_salts: int = 1024, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """``(hot_key, n_salts)`` for keys with more than ``split_rows`` rows in an exact count table."""
+             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """``(hot_key, n_salts)`` for keys with more than ``split_rows`` rows in an exact count table.
+
+    Each hot key gets ``ceil(rows / split_rows)`` salts, so no salted task sees more than about
+    ``split_rows`` of its rows.  With ``split_threshold`` that is at most ``4 * partitions``
+    salts per key, which also bounds how often the small side's rows are repeated.
+    """
     return (counts.where(F.col(count_col) > split_rows)
             .orderBy(F.col(count_col).desc()).limit(max_keys)
             .select(F.col(key).alias("hot_key"),
-                    F.least(F.ceil(F.col(count_col) / F.lit(split_rows)), F.lit(max_salts))
-                    .cast("int").alias("n_salts")))
+                    F.ceil(F.col(count_col) / F.lit(split_rows)).cast("int").alias("n_salts")))
 
 
 def sampled_hot_keys(df: DataFrame, key: str, split_rows: int, fraction: float = 0.01,
-                     seed: int = 17, max_salts: int = 1024, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                     seed: int = 17, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """Hot keys estimated from a sample (counts scaled by ``1 / fraction``)."""
     est = (df.sample(fraction=fraction, seed=seed).groupBy(key)
            .agg((F.count(F.lit(1)) / F.lit(fraction)).alias("_est")))
-    return hot_keys(est, key, "_est", split_rows, max_salts, max_keys)
+    return hot_keys(est, key, "_est", split_rows, max_keys)
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, how: str = "inner",

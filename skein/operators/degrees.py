@@ -73,47 +73,50 @@ def with_out_degree(vertices: DataFrame, edges: DataFrame, src: str = "src") ->
             .select("id", F.coalesce(F.col("degree"), F.lit(0)).cast("bigint").alias("out_degree")))
 
 
+def degree_table(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(id, out_degree, in_degree)`` for every endpoint, from one scan of the edges."""
+    roles = edges.select(F.explode(F.array(
+        F.struct(F.col(src).alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+        F.struct(F.col(dst).alias("id"), F.lit(0).alias("o"), F.lit(1).alias("i")))).alias("r")).select("r.*")
+    return roles.groupBy("id").agg(F.sum("o").cast("bigint").alias("out_degree"),
+                                   F.sum("i").cast("bigint").alias("in_degree"))
+
+
 def graph_profile(follows: DataFrame, src: str = "follower_id", dst: str = "user_id") -> DataFrame:
     """One row describing a follow table: edges, vertices, sources, sinks, vertices without
     in-edges, duplicate edges, self-loops and rows without a follower.
 
-    One scan: rows are first counted per ``(src, dst)`` pair (which also separates rows without a
-    follower), and vertex roles are derived from the distinct pairs.
+    One linear pipeline over one scan: rows are counted per ``(src, dst)`` pair (which also
+    separates rows without a follower); each pair then reports to its two endpoints, the source
+    carrying the pair's figures; a per-vertex aggregation settles each vertex's roles; and one
+    global aggregation adds everything up.
     """
-    pairs = follows.groupBy(F.col(src).alias("s"), F.col(dst).alias("d")).agg(
-        F.count(F.lit(1)).alias("n"))
-    edge_stats = pairs.agg(
-        F.sum(F.when(F.col("s").isNotNull(), F.col("n")).otherwise(0)).alias("n_edges"),
-        F.count(F.when(F.col("s").isNotNull(), F.lit(1))).alias("n_pairs"),
-        F.sum(F.when(F.col("s") == F.col("d"), F.col("n")).otherwise(0)).alias("n_self_loops"),
-        F.sum(F.when(F.col("s").isNull(), F.col("n")).otherwise(0)).alias("n_null_follower"),
-    )
-    roles = (pairs.where(F.col("s").isNotNull())
-             .select(F.explode(F.array(
-                 F.struct(F.col("s").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("inn")),
-                 F.struct(F.col("d").alias("id"), F.lit(0).alias("out"), F.lit(1).alias("inn")))).alias("r"))
-             .select("r.*")
-             .groupBy("id").agg(F.max("out").alias("out"), F.max("inn").alias("inn")))
-    vertex_stats = roles.agg(
-        F.count(F.lit(1)).alias("n_vertices"),
-        F.sum("out").alias("n_sources"),
-        F.sum(1 - F.col("inn")).alias("n_no_in_edge"),
-    )
-    long_form = (edge_stats.unpivot([], None, "metric", "value")
-                 .unionByName(vertex_stats.unpivot([], None, "metric", "value")))
-    m = F.col("metric")
-
-    def pick(name: str) -> DataFrame:
-        return F.coalesce(F.max(F.when(m == name, F.col("value"))), F.lit(0)).cast("bigint")
-
-    out = long_form.agg(
-        pick("n_edges").alias("n_edges"),
-        pick("n_vertices").alias("n_vertices"),
-        pick("n_sources").alias("n_sources"),
-        (pick("n_vertices") - pick("n_sources")).alias("n_sinks"),
-        pick("n_no_in_edge").alias("n_no_in_edge"),
-        (pick("n_edges") - pick("n_pairs")).alias("n_duplicate_edges"),
-        pick("n_self_loops").alias("n_self_loops"),
-        pick("n_null_follower").alias("n_null_follower"),
+    pairs = follows.groupBy(F.col(src).alias("s"), F.col(dst).alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    zero = F.lit(0).cast("bigint")
+    as_source = F.struct(F.col("s").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("inn"),
+                         F.col("n").alias("rows"), F.lit(1).cast("bigint").alias("pairs"),
+                         F.when(F.col("s") == F.col("d"), F.col("n")).otherwise(zero).alias("loops"))
+    as_target = F.struct(F.col("d").alias("id"), F.lit(0).alias("out"), F.lit(1).alias("inn"),
+                         zero.alias("rows"), zero.alias("pairs"), zero.alias("loops"))
+    # Rows without a follower are not edges: they report once, under a NULL id.
+    reports = F.when(F.col("s").isNull(), F.array(as_source)).otherwise(F.array(as_source, as_target))
+    per_vertex = (pairs.select(F.explode(reports).alias("r")).select("r.*")
+                  .groupBy("id").agg(F.max("out").alias("out"), F.max("inn").alias("inn"),
+                                     F.sum("rows").alias("rows"), F.sum("pairs").alias("pairs"),
+                                     F.sum("loops").alias("loops")))
+    known = F.col("id").isNotNull()
+
+    def total(col, where=known):
+        return F.coalesce(F.sum(F.when(where, F.col(col))), zero).cast("bigint")
+
+    out = per_vertex.agg(
+        total("rows").alias("n_edges"),
+        F.count(F.when(known, 1)).cast("bigint").alias("n_vertices"),
+        total("out").alias("n_sources"),
+        F.count(F.when(known & (F.col("out") == 0), 1)).cast("bigint").alias("n_sinks"),
+        F.count(F.when(known & (F.col("inn") == 0), 1)).cast("bigint").alias("n_no_in_edge"),
+        (total("rows") - total("pairs")).alias("n_duplicate_edges"),
+        total("loops").alias("n_self_loops"),
+        total("rows", F.col("id").isNull()).alias("n_null_follower"),
     )
     return out

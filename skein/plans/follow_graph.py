@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from skein.functions.formatting import comma_line, tab_line, tuple_line
 from skein.operators import degrees
 from skein.operators.relational import merge_counts, partial_counts, top_k
-from skein.operators.skew import hot_keys, salted_join, sampled_hot_keys, split_threshold
-from skein.session import shuffle_partitions
+from skein.operators.skew import hot_keys, salted_join, split_threshold
+from skein.session import cut_lineage, shuffle_partitions
 from skein.sources.tables import follow_edges, read_table
 
 
@@ -211,19 +211,20 @@ FROM v LEFT JOIN d ON v.id = d.id, n
 def edges_with_source_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every follow edge with its follower's out-degree attached.
 
-    The degree table itself says which followers are hot, so their edges are salted across
-    several join tasks (see ``salted_join``) at no extra cost.
+    The degree table is computed once (one scan of the edges) and stored; it also says which
+    followers are hot, so their edges are salted across several join tasks (``salted_join``).
     """
     edges = follow_edges(spark, tables_dir)
-    deg = degrees.out_degrees(edges).select(F.col("id").alias("src"), F.col("degree").alias("src_degree"))
-    split = split_threshold(_rows_hint(spark, edges), shuffle_partitions(spark))
+    deg = cut_lineage(degrees.out_degrees(edges).select(F.col("id").alias("src"),
+                                                        F.col("degree").alias("src_degree")))
+    split = split_threshold(_total(deg, "src_degree"), shuffle_partitions(spark))
     hot = hot_keys(deg, "src", "src_degree", split)
     return salted_join(edges, deg, "src", hot).select("src", "dst", "src_degree")
 
 
-def _rows_hint(spark: SparkSession, edges: DataFrame) -> int:
-    """Row count used to size hot-key splits (a count of the scanned table)."""
-    return edges.count()
+def _total(table: DataFrame, col: str) -> int:
+    """Sum of a stored count column (the number of edges behind a degree table)."""
+    return table.agg(F.sum(col)).first()[0] or 0
 
 
 EDGES_WITH_SOURCE_DEGREE_SQL = """
@@ -235,18 +236,21 @@ FROM follow_edges e JOIN (""" + OUT_DEGREES_SQL + """) d ON e.follower_id = d.id
 def edge_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every follow edge with the out-degrees of both endpoints (0 for a vertex that follows nobody).
 
-    Both joins split their hot keys: followers by the exact degree table, followed accounts (one
-    may be followed in a large share of all rows) by a 1% sample of the edges.
+    Out- and in-degrees come from one scan and are stored once.  Both joins split their hot keys
+    by these exact counts: heavy followers on the source side, heavily followed accounts on the
+    destination side.
     """
     edges = follow_edges(spark, tables_dir)
-    deg = degrees.out_degrees(edges)
-    split = split_threshold(_rows_hint(spark, edges), shuffle_partitions(spark))
-    src_deg = deg.select(F.col("id").alias("src"), F.col("degree").alias("src_degree"))
-    dst_deg = deg.select(F.col("id").alias("dst"), F.col("degree").alias("dst_degree"))
+    deg = cut_lineage(degrees.degree_table(edges))
+    split = split_threshold(_total(deg, "out_degree"), shuffle_partitions(spark))
+    src_deg = deg.where(F.col("out_degree") > 0).select(F.col("id").alias("src"),
+                                                         F.col("out_degree").alias("src_degree"))
+    dst_deg = deg.select(F.col("id").alias("dst"), F.col("out_degree").alias("dst_degree"),
+                         F.col("in_degree"))
     with_src = salted_join(edges, src_deg, "src", hot_keys(src_deg, "src", "src_degree", split))
-    with_dst = salted_join(with_src, dst_deg, "dst", sampled_hot_keys(edges, "dst", split), how="left")
-    return with_dst.select("src", "dst", "src_degree",
-                           F.coalesce(F.col("dst_degree"), F.lit(0)).alias("dst_degree"))
+    with_dst = salted_join(with_src, dst_deg.drop("in_degree"), "dst",
+                           hot_keys(dst_deg, "dst", "in_degree", split))
+    return with_dst.select("src", "dst", "src_degree", "dst_degree")
 
 
 EDGE_TRIPLETS_SQL = """

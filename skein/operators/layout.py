@@ -36,6 +36,7 @@ class EdgeLayout:
     partitions: int
     split_rows: int
     table: str | None = None
+    n_sources: int | None = None
 
     @classmethod
     def build(cls, edges: DataFrame, partitions: int | None = None,
@@ -47,16 +48,16 @@ class EdgeLayout:
         # and the per-source counts twice (total, then hot sources): compute each once.
         edges = edges.persist()
         counts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).persist()
+        figures = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("sources")).first()
         if split_rows is None:
-            total = counts.agg(F.sum("n")).first()[0] or 0
-            split_rows = max(MIN_SPLIT_ROWS, math.ceil(total / (4 * p)))
+            split_rows = max(MIN_SPLIT_ROWS, math.ceil((figures["total"] or 0) / (4 * p)))
         # At most total/split_rows sources can exceed split_rows edges, so this is a short list.
         hot_rows = (counts.where(F.col("n") > split_rows)
                     .select("src", F.least(F.ceil(F.col("n") / F.lit(split_rows)), F.lit(4 * p))
                             .cast("int").alias("n_salts")).collect())
         hot_map = {int(r.src): int(r.n_salts) for r in hot_rows}
         counts.unpersist()
-        layout = cls(edges, hot_map, p, split_rows)
+        layout = cls(edges, hot_map, p, split_rows, n_sources=int(figures["sources"]))
         salted = edges.withColumn("salt", F.pmod(F.xxhash64("dst"), layout._salts("src")).cast("int"))
         location = scratch_path(spark, "edge-layout")
         name = "edge_layout_" + location.rsplit("-", 1)[-1]

@@ -56,17 +56,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    vertices = vertex_ids(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = edges.agg(F.count_distinct("src").alias("n_sources")).first()
-    n = counts["n_sources"] if mode == "retained" else vertices.count()
+    own_layout = layout is None
+    if own_layout:
+        layout = EdgeLayout.build(weighted_out_edges(edges))
+    # The stored layout already holds every edge once per linked pair: read vertices from it.
+    vertices = vertex_ids(layout.edges).persist(StorageLevel.MEMORY_AND_DISK)
+    if mode == "retained":
+        n = layout.n_sources if layout.n_sources is not None else layout.edges.select("src").distinct().count()
+    else:
+        n = vertices.count()
     if not n:
         vertices.unpersist()
-        return vertices.select("id", F.lit(None).cast("double").alias("rank"))
+        empty = cut_lineage(vertices.select("id", F.lit(None).cast("double").alias("rank")))
+        if own_layout:
+            layout.release()
+        return empty
     init = 1.0 / n
     base = (1.0 - damping) / n
-    own_layout = layout is None
-    if own_layout:
-        layout = EdgeLayout.build(weighted_out_edges(edges))
 
     # Rank of a vertex that has no in-edge: it keeps 1/N (retained) or gets (1 - a)/N (formula).
     constant = init if mode == "retained" else base
@@ -84,8 +90,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
                  .agg(damped(F.sum(F.col("rank") * F.col("weight")), F.lit(init), damping).alias("rank")))
         if (i + 1) % max(checkpoint_every, 1) == 0:
             state = cut_lineage(state)
-    if own_layout:
-        layout.release()
     final_constant = init if iterations == 0 else constant
     if state is None:
         ranks = vertices.select("id", F.lit(init).alias("rank"))
@@ -94,6 +98,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
                  .select("id", F.coalesce(F.col("rank"), F.lit(final_constant)).alias("rank")))
     ranks = cut_lineage(ranks)
     vertices.unpersist()
+    if own_layout:
+        layout.release()
     return ranks
 
 

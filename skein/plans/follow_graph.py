@@ -187,15 +187,19 @@ FROM (SELECT count(DISTINCT follower_id) AS n_sources FROM follow_edges)
 
 def graph_vertices_with_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vertex with its out-degree (0 for accounts that follow nobody) and start rank 1/N,
-    N being the number of accounts that follow someone."""
+    N being the number of accounts that follow someone.
+
+    Vertices and out-degrees come from one scan; N is counted on the stored result.
+    """
     raw = read_table(spark, tables_dir, "follow_edges")
-    edges = follow_edges(spark, tables_dir)
-    vertices = degrees.vertex_ids(raw, ("user_id", "follower_id"))
-    with_deg = degrees.with_out_degree(vertices, edges)
-    n = degrees.source_count(edges).select("init")
-    # N is one scalar; attach it as a literal so every vertex row carries the same start rank.
-    init = n.first()["init"]
-    return with_deg.select("id", "out_degree", F.lit(init).cast("double").alias("rank"))
+    roles = (raw.select(F.explode(F.array(
+                F.struct(F.col("user_id").alias("id"), F.lit(0).alias("o")),
+                F.struct(F.col("follower_id").alias("id"), F.lit(1).alias("o")))).alias("r"))
+             .select("r.*").where(F.col("id").isNotNull()))
+    table = cut_lineage(roles.groupBy("id").agg(F.sum("o").cast("bigint").alias("out_degree")))
+    n = table.where(F.col("out_degree") > 0).count()
+    init = 1.0 / n if n else None
+    return table.select("id", "out_degree", F.lit(init).cast("double").alias("rank"))
 
 
 GRAPH_VERTICES_WITH_DEFAULTS_SQL = """

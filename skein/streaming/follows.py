@@ -1,11 +1,16 @@
-"""Streams over follow rows: per-follower counts, the degree histogram and hourly event counts.
+"""Streams over follow rows: the degree histogram, per-follower counts and hourly event counts.
 
-Counts and histogram.  Each micro-batch counts its rows per follower, looks up those followers'
-previous counts, and writes the new count table and the new histogram as one committed version
-(see ``BatchVersions``).  The histogram moves each touched follower from its old bucket to its new
-one (-1 and +1), so buckets never hold stale counts and empty buckets disappear.  Replaying a
-batch is a no-op and a restarted query continues from its checkpoint, so no row is lost or
-counted twice.
+Histogram.  Each follower's running row count lives in Spark's state store, kept by a stateful
+operator (``applyInPandasWithState``) that emits, for every follower touched by a micro-batch,
+its old and new count.  The sink turns those into bucket moves (-1 at the old degree, +1 at the
+new) and merges them into the histogram table, so buckets never hold stale counts, empty buckets
+disappear, and a micro-batch costs work in proportion to the followers it touches rather than to
+all followers.  The state is checkpointed with the query; the sink writes one committed version
+per batch (see ``BatchVersions``), so replaying a batch is a no-op and a restarted query
+continues without losing or double-counting rows.
+
+Per-follower counts.  Each micro-batch's per-follower counts are added to the count table
+(upsert: add to an existing follower, insert a new one), one committed version per batch.
 
 Hourly counts.  Event time is ``followed_at`` with a 72-hour watermark: a row up to 72 hours
 older than the latest event time seen still lands in its hour, and an hour's count is final once
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 
 from skein.session import scratch_path
 from skein.sources.tables import table_path
-from skein.streaming.versions import BatchVersions, one_file_glob, read_stream, replace_rows, run_available
+from skein.streaming.versions import BatchVersions, drain, one_file_glob, read_stream, replace_rows, run_available
 
 FOLLOW_SCHEMA = "user_id bigint, follower_id bigint, followed_at timestamp"
 COUNTS_SCHEMA = "id bigint, degree bigint"
@@ -28,43 +33,72 @@ HOURLY_SCHEMA = "window_start timestamp, n_follows bigint"
 LATENESS = "72 hours"
 
 
-def apply_follow_batch(versions: BatchVersions, batch: DataFrame, batch_id: int,
-                       with_histogram: bool = True) -> None:
-    """Merge one micro-batch of follow rows into the count table (and the histogram)."""
+def apply_count_batch(versions: BatchVersions, batch: DataFrame, batch_id: int) -> None:
+    """Upsert one micro-batch's per-follower row counts into the count table."""
     if batch_id in versions.committed():
         return
-    previous = versions.latest()
-    counts = versions.read("counts", COUNTS_SCHEMA, previous)
+    counts = versions.read("counts", COUNTS_SCHEMA)
     delta = (batch.where(F.col("follower_id").isNotNull())
              .groupBy(F.col("follower_id").alias("id")).agg(F.count(F.lit(1)).alias("n")))
-    touched = (delta.join(counts, "id", "left")
-               .select("id", F.coalesce(F.col("degree"), F.lit(0)).alias("old"),
-                       (F.coalesce(F.col("degree"), F.lit(0)) + F.col("n")).alias("new"))
-               .persist())
-    versions.write(batch_id, "counts", replace_rows(counts, touched.select("id", F.col("new").alias("degree")), "id"))
-    if with_histogram:
-        hist = versions.read("histogram", HISTOGRAM_SCHEMA, previous)
-        moves = (touched.select(F.explode(F.array(
-                    F.struct(F.col("old").alias("degree"), F.lit(-1).alias("d")),
-                    F.struct(F.col("new").alias("degree"), F.lit(1).alias("d")))).alias("m"))
-                 .select("m.*").where(F.col("degree") > 0)
-                 .groupBy("degree").agg(F.sum("d").alias("change")))
-        new_hist = (hist.join(moves, "degree", "full_outer")
-                    .select("degree", (F.coalesce(F.col("n_users"), F.lit(0))
-                                       + F.coalesce(F.col("change"), F.lit(0))).cast("bigint").alias("n_users"))
-                    .where(F.col("n_users") > 0))
-        versions.write(batch_id, "histogram", new_hist)
-    touched.unpersist()
+    updated = (delta.join(counts, "id", "left")
+               .select("id", (F.coalesce(F.col("degree"), F.lit(0)) + F.col("n")).alias("degree")))
+    versions.write(batch_id, "counts", replace_rows(counts, updated, "id"))
     versions.commit(batch_id)
 
 
-def stream_follower_counts(spark: SparkSession, source: str, root: str, with_histogram: bool = True,
+def stream_follower_counts(spark: SparkSession, source: str, root: str,
                            files_per_batch: int | None = None) -> BatchVersions:
-    """Consume every follow row available at ``source`` into the tables under ``root``."""
+    """Consume every follow row available at ``source`` into the count table under ``root``."""
     versions = BatchVersions(spark, f"{root}/tables")
     rows = read_stream(spark, source, FOLLOW_SCHEMA, files_per_batch).select("follower_id")
-    writer = rows.writeStream.foreachBatch(
-        lambda df, batch_id: apply_follow_batch(versions, df, batch_id, with_histogram))
+    writer = rows.writeStream.foreachBatch(lambda df, batch_id: apply_count_batch(versions, df, batch_id))
+    run_available(writer, f"{root}/checkpoint")
+    return versions
+
+
+def _count_moves(key, batches, state):
+    """Stateful step for one follower: add this micro-batch's rows to its running count and
+    report the count before and after."""
+    import pandas as pd
+
+    rows = sum(len(b) for b in batches)
+    old = int(state.get[0]) if state.exists else 0
+    new = old + rows
+    state.update((new,))
+    yield pd.DataFrame({"id": [key[0]], "old": [old], "new": [new]})
+
+
+def apply_histogram_moves(versions: BatchVersions, moves: DataFrame, batch_id: int) -> None:
+    """Merge one micro-batch of (old, new) follower counts into the histogram table."""
+    if batch_id in versions.committed():
+        drain(moves)
+        return
+    hist = versions.read("histogram", HISTOGRAM_SCHEMA)
+    change = (moves.select(F.explode(F.array(
+                  F.struct(F.col("old").alias("degree"), F.lit(-1).alias("d")),
+                  F.struct(F.col("new").alias("degree"), F.lit(1).alias("d")))).alias("m"))
+              .select("m.*").where(F.col("degree") > 0)
+              .groupBy("degree").agg(F.sum("d").alias("change")))
+    new_hist = (hist.join(change, "degree", "full_outer")
+                .select("degree", (F.coalesce(F.col("n_users"), F.lit(0))
+                                   + F.coalesce(F.col("change"), F.lit(0))).cast("bigint").alias("n_users"))
+                .where(F.col("n_users") > 0))
+    versions.write(batch_id, "histogram", new_hist)
+    versions.commit(batch_id)
+
+
+def stream_degree_histogram(spark: SparkSession, source: str, root: str,
+                            files_per_batch: int | None = None) -> BatchVersions:
+    """Consume every follow row available at ``source`` into the histogram under ``root``."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    versions = BatchVersions(spark, f"{root}/tables")
+    rows = (read_stream(spark, source, FOLLOW_SCHEMA, files_per_batch)
+            .where(F.col("follower_id").isNotNull()).select("follower_id"))
+    moves = rows.groupBy("follower_id").applyInPandasWithState(
+        _count_moves, "id bigint, old bigint, new bigint", "n bigint", "append", GroupStateTimeout.NoTimeout)
+    writer = moves.writeStream.outputMode("append").foreachBatch(
+        lambda df, batch_id: apply_histogram_moves(versions, df, batch_id))
     run_available(writer, f"{root}/checkpoint")
     return versions
 
@@ -72,20 +106,20 @@ def stream_follower_counts(spark: SparkSession, source: str, root: str, with_his
 def degree_histogram_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The follow-degree histogram kept current while ``follow_edges`` arrives as a stream."""
     source = one_file_glob(table_path(tables_dir, "follow_edges"))
-    versions = stream_follower_counts(spark, source, scratch_path(spark, "histogram-stream"))
+    versions = stream_degree_histogram(spark, source, scratch_path(spark, "histogram-stream"))
     return versions.read("histogram", HISTOGRAM_SCHEMA)
 
 
 def out_degree_streaming_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-follower counts upserted batch by batch while ``follow_edges`` arrives as a stream."""
     source = one_file_glob(table_path(tables_dir, "follow_edges"))
-    versions = stream_follower_counts(spark, source, scratch_path(spark, "out-degree-stream"),
-                                      with_histogram=False)
+    versions = stream_follower_counts(spark, source, scratch_path(spark, "out-degree-stream"))
     return versions.read("counts", COUNTS_SCHEMA)
 
 
 def apply_hourly_batch(versions: BatchVersions, updates: DataFrame, batch_id: int) -> None:
     if batch_id in versions.committed():
+        drain(updates)
         return
     current = versions.read("hourly", HOURLY_SCHEMA)
     versions.write(batch_id, "hourly", replace_rows(current, updates, "window_start"))

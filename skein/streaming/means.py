@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skein.session import scratch_path
 from skein.sources.tables import table_path
-from skein.streaming.versions import BatchVersions, one_file_glob, read_stream, replace_rows, run_available
+from skein.streaming.versions import BatchVersions, drain, one_file_glob, read_stream, replace_rows, run_available
 
 MEASUREMENT_SCHEMA = "key int, value double"
 MEANS_SCHEMA = "key int, mean double"
@@ -21,6 +21,7 @@ MEANS_SCHEMA = "key int, mean double"
 
 def apply_mean_batch(versions: BatchVersions, updates: DataFrame, batch_id: int) -> None:
     if batch_id in versions.committed():
+        drain(updates)
         return
     current = versions.read("means", MEANS_SCHEMA)
     versions.write(batch_id, "means", replace_rows(current, updates, "key"))

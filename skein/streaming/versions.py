@@ -50,6 +50,15 @@ class BatchVersions:
          .write.mode("overwrite").parquet(f"{self._log()}/entry={batch_id}"))
 
 
+def drain(batch: DataFrame) -> None:
+    """Run a micro-batch to completion without using its rows.
+
+    A replayed batch must still execute: stateful operators upstream commit their state for the
+    batch only when its plan runs.  The rows are discarded through the no-op sink.
+    """
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def replace_rows(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """``current`` with the rows of ``updates`` replacing (or adding) rows of the same key."""
     return current.join(updates.select(key), key, "left_anti").unionByName(updates)

@@ -26,33 +26,50 @@ def test_registered_streams_match_sql(spark, request, folder):
 
 
 def _split(spark, src, folder, parts):
-    """Write ``src`` as ``parts`` single-file chunks and return the chunk files in order."""
-    df = spark.read.parquet(src)
-    df.repartition(parts).write.parquet(os.path.join(folder, "chunks"))
-    return sorted(glob.glob(os.path.join(folder, "chunks", "*.parquet")))
+    """Write ``src`` as ``parts`` single-file chunks in table order; return the files in order."""
+    from pyspark.sql import functions as F
 
+    df = spark.read.parquet(src).coalesce(1).withColumn("_i", F.monotonically_increasing_id())
+    n = df.count()
+    files = []
+    for k in range(parts):
+        out = os.path.join(folder, "chunks", f"c{k}")
+        (df.where((F.col("_i") >= k * n // parts) & (F.col("_i") < (k + 1) * n // parts))
+         .drop("_i").coalesce(1).write.parquet(out))
+        files += glob.glob(os.path.join(out, "*.parquet"))
+    return files
 
-def test_histogram_stream_restarts_and_replays(spark, odd, scratch):
+
+def _forget_last_commit(root):
+    """Remove the query's last commit, as if it stopped after the sink wrote its version: the
+    restarted query hands that batch to the sink again, which must not count it twice."""
+    commits = sorted(glob.glob(os.path.join(root, "checkpoint", "commits", "[0-9]*")),
+                     key=lambda p: int(os.path.basename(p)))
+    os.remove(commits[-1])
+    crc = os.path.join(os.path.dirname(commits[-1]), f".{os.path.basename(commits[-1])}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+@pytest.mark.parametrize("kind", ["histogram", "counts"])
+def test_streams_restart_and_replay(spark, odd, scratch, kind):
     src = os.path.join(odd, "follow_edges.parquet")
     files = _split(spark, src, scratch, 5)
     incoming = os.path.join(scratch, "incoming")
     os.makedirs(incoming)
     root = os.path.join(scratch, "state")
+    run = follows.stream_degree_histogram if kind == "histogram" else follows.stream_follower_counts
     for f in files[:3]:
         shutil.copy(f, incoming)
-    follows.stream_follower_counts(spark, incoming, root, files_per_batch=1)
+    run(spark, incoming, root, files_per_batch=1)
     for f in files[3:]:
         shutil.copy(f, incoming)
-    # Forget the last commit of the query, as if it stopped after the sink wrote its version:
-    # the restarted query hands that batch to the sink again, which must not count it twice.
-    commits = sorted(glob.glob(os.path.join(root, "checkpoint", "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
-    os.remove(commits[-1])
-    crc = os.path.join(os.path.dirname(commits[-1]), f".{os.path.basename(commits[-1])}.crc")
-    if os.path.exists(crc):
-        os.remove(crc)
-    versions = follows.stream_follower_counts(spark, incoming, root, files_per_batch=2)
-    assert_same_rows(versions.read("histogram", follows.HISTOGRAM_SCHEMA), duck(odd, fg.DEGREE_HISTOGRAM_SQL))
-    assert_same_rows(versions.read("counts", follows.COUNTS_SCHEMA), duck(odd, fg.OUT_DEGREES_SQL))
+    _forget_last_commit(root)
+    versions = run(spark, incoming, root, files_per_batch=2)
+    if kind == "histogram":
+        assert_same_rows(versions.read("histogram", follows.HISTOGRAM_SCHEMA), duck(odd, fg.DEGREE_HISTOGRAM_SQL))
+    else:
+        assert_same_rows(versions.read("counts", follows.COUNTS_SCHEMA), duck(odd, fg.OUT_DEGREES_SQL))
 
 
 def test_hourly_stream_counts_late_rows(spark, scratch):
@@ -69,3 +86,44 @@ def test_hourly_stream_counts_late_rows(spark, scratch):
                                             files_per_batch=1)
     got = sorted(tuple(r) for r in versions.read("hourly", follows.HOURLY_SCHEMA).collect())
     assert got == [(datetime(2026, 1, 11, 5, 0), 1), (datetime(2026, 1, 14, 4, 0), 2)]
+
+
+def _run_with_restart(spark, run, files, folder):
+    """Stream the first half of ``files``, forget the last commit, then stream the rest."""
+    incoming = os.path.join(folder, "incoming")
+    os.makedirs(incoming)
+    root = os.path.join(folder, "state")
+    half = len(files) // 2
+    for f in files[:half]:
+        shutil.copy(f, incoming)
+    run(spark, incoming, root, files_per_batch=1)
+    for f in files[half:]:
+        shutil.copy(f, incoming)
+    _forget_last_commit(root)
+    return run(spark, incoming, root, files_per_batch=1)
+
+
+def test_mean_stream_restarts_and_replays(spark, odd, scratch):
+    files = _split(spark, os.path.join(odd, "measurements.parquet"), scratch, 4)
+    versions = _run_with_restart(spark, means.stream_means, files, scratch)
+    assert_same_rows(versions.read("means", means.MEANS_SCHEMA), duck(odd, ms.KEYED_MEAN_SQL))
+
+
+def test_hourly_stream_restart_counts_once_and_keeps_timely_rows(spark, sf001, scratch):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    files = _split(spark, os.path.join(sf001, "follow_edges.parquet"), scratch, 4)
+    restarted = _run_with_restart(spark, follows.stream_hourly_counts, files, scratch)
+    got = {r.window_start: r.n_follows for r in restarted.read("hourly", follows.HOURLY_SCHEMA).collect()}
+    want = {t.replace(tzinfo=None): n for t, n in duck(sf001, follows.FOLLOWS_PER_HOUR_SQL).rows}
+    # Never counted twice, even though one batch was handed to the sink again.
+    assert all(got[h] <= want[h] for h in got)
+    # Only rows more than 72 hours behind the latest event time before them (in table order)
+    # may be missing.
+    rows = spark.read.parquet(os.path.join(sf001, "follow_edges.parquet")).coalesce(1) \
+        .withColumn("i", F.monotonically_increasing_id()).where(F.col("followed_at").isNotNull())
+    seen = F.max("followed_at").over(Window.orderBy("i").rowsBetween(Window.unboundedPreceding, -1))
+    too_late = rows.withColumn("seen", seen).where(
+        F.col("seen") > F.col("followed_at") + F.expr("INTERVAL 72 HOURS")).count()
+    assert sum(want.values()) - sum(got.values()) <= too_late

@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from skein.session import scratch_path, shuffle_partitions
 
 MIN_SPLIT_ROWS = 100_000
+# Up to this many hot sources are written into expressions as a constant map; more are joined
+# from a broadcast table (still at most 4 * partitions rows).
+INLINE_HOT_SOURCES = 1_000
 
 
 @dataclass
@@ -58,7 +61,10 @@ class EdgeLayout:
         hot_map = {int(r.src): int(r.n_salts) for r in hot_rows}
         counts.unpersist()
         layout = cls(edges, hot_map, p, split_rows, n_sources=int(figures["sources"]))
-        salted = edges.withColumn("salt", F.pmod(F.xxhash64("dst"), layout._salts("src")).cast("int"))
+        with_counts, n = layout._with_salts(edges, "src")
+        salted = with_counts.withColumn("salt", F.pmod(F.xxhash64("dst"), n).cast("int"))
+        if "_n_salts" in salted.columns:
+            salted = salted.drop("_n_salts")
         location = scratch_path(spark, "edge-layout")
         name = "edge_layout_" + location.rsplit("-", 1)[-1]
         (salted.repartition(p, "src", "salt").write.bucketBy(p, "src", "salt")
@@ -75,11 +81,21 @@ class EdgeLayout:
         lookup = F.create_map(*[F.lit(v) for kv in sorted(self.hot_map.items()) for v in kv])
         return F.coalesce(F.element_at(lookup, F.col(key)), F.lit(1))
 
+    def _with_salts(self, df: DataFrame, key: str) -> tuple[DataFrame, Column]:
+        """``df`` plus a column holding each row's salt count, and that column."""
+        if len(self.hot_map) <= INLINE_HOT_SOURCES:
+            return df, self._salts(key)
+        hot = df.sparkSession.createDataFrame(sorted(self.hot_map.items()), "_hot_id bigint, _n_salts int")
+        joined = df.join(F.broadcast(hot), F.col(key) == F.col("_hot_id"), "left").drop("_hot_id")
+        return joined, F.coalesce(F.col("_n_salts"), F.lit(1))
+
     def spread(self, state: DataFrame, key: str = "id") -> DataFrame:
         """Repeat the state rows of hot vertices once per salt bucket (others get salt 0)."""
         if not self.hot_map:
             return state.withColumn("salt", F.lit(0))
-        return state.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts(key) - 1)))
+        with_counts, n = self._with_salts(state, key)
+        out = with_counts.withColumn("salt", F.explode(F.sequence(F.lit(0), n - 1)))
+        return out.drop("_n_salts") if "_n_salts" in out.columns else out
 
     def join_state(self, state: DataFrame, key: str = "id", how: str = "inner") -> DataFrame:
         """Edges joined with ``state`` on ``src = key``; the result keeps the edge columns and,

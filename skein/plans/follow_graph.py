@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.formatting import comma_line, tab_line, tuple_line
 from skein.operators import degrees
-from skein.operators.relational import merge_counts, partial_counts, top_k
+from skein.operators.relational import merge_counts, partial_counts, sort_by, top_k
 from skein.operators.skew import hot_keys, salted_join, split_threshold
 from skein.session import cut_lineage, shuffle_partitions
 from skein.sources.tables import follow_edges, read_table
@@ -44,8 +44,7 @@ def degree_histogram_partial_counts(spark: SparkSession, tables_dir: str) -> Dat
 def degree_histogram_sorted_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The histogram as ``(degree,n_users)`` lines in ascending degree order."""
     hist = degrees.degree_histogram(follow_edges(spark, tables_dir))
-    return (hist.select("degree", "n_users", tuple_line("degree", "n_users").alias("line"))
-            .orderBy("degree"))
+    return sort_by(hist.select("degree", "n_users", tuple_line("degree", "n_users").alias("line")), "degree")
 
 
 DEGREE_HISTOGRAM_SORTED_REPORT_SQL = """

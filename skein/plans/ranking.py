@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.functions.arithmetic import contribution
 from skein.functions.formatting import rank_line
 from skein.operators.degrees import vertex_ids
 from skein.operators.pagerank import pagerank
@@ -79,7 +80,7 @@ def message_passing_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.when(msg.isNull(), attr).otherwise(damped)
 
     state, _ = propagate(vertices, edges.select("src", "dst"), F.lit(None).cast("double"),
-                         update=update, send=lambda s, e, d: F.try_divide(s["rank"], s["outdeg"]),
+                         update=update, send=lambda s, e, d: contribution(s["rank"], s["outdeg"]),
                          merge=F.sum, max_iter=ROUNDS, active="either", uses_dst=False)
     return state.select("id", F.col("attr.rank").alias("rank"))
 

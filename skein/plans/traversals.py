@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.formatting import tuple_line
+from skein.operators.relational import sort_by
 from skein.operators.traversal import hop_distances as hop_distances_of
 from skein.sources.tables import follow_edges
 
@@ -49,7 +50,7 @@ ONE_HOP_EXPANSION_SQL = _hops_sql(1)
 def hop_distances_sorted_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hop distances as ``(id,distance)`` lines in ascending id order."""
     d = hop_distances(spark, tables_dir)
-    return d.select("id", "distance", tuple_line("id", "distance").alias("line")).orderBy("id")
+    return sort_by(d.select("id", "distance", tuple_line("id", "distance").alias("line")), "id")
 
 
 HOP_DISTANCES_SORTED_REPORT_SQL = (

@@ -49,8 +49,9 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint so later plans start from stored data.
 
-    The checkpoint keeps the output partitioning, so a state table hash-partitioned on its key
-    stays co-partitioned with joins on that key in the next round.
+    The stored data survives the loss of executors and its size is known to the planner, so a
+    small state can be broadcast in the next round.  (Its partitioning is not kept under adaptive
+    execution; co-located joins use bucketed tables instead, see ``EdgeLayout``.)
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

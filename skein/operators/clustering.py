@@ -27,6 +27,8 @@ MAX_CENTROIDS = 1_000
 
 @dataclass(frozen=True)
 class Centroid:
+    """One cluster centre."""
+
     cluster: int
     x: float
     y: float
@@ -45,6 +47,7 @@ def _distance(c: Centroid) -> Column:
 
 
 def usable_points(points: DataFrame) -> DataFrame:
+    """Points with both coordinates present."""
     return points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
@@ -127,6 +130,7 @@ def train(points: DataFrame, cents: list[Centroid], max_steps: int = 50):
 
 
 def as_table(spark, cents: list[Centroid], counts: dict[int, int], rounds: int | None = None) -> DataFrame:
+    """Centroids, their point counts and (optionally) the steps run, as a small DataFrame."""
     rows = [(c.cluster, c.x, c.y, int(counts.get(c.cluster, 0))) + ((rounds,) if rounds is not None else ())
             for c in cents]
     schema = "cluster int, x double, y double, n_points bigint" + (", rounds int" if rounds is not None else "")

@@ -19,6 +19,8 @@ from skein.operators.degrees import vertex_ids
 
 @dataclass(frozen=True)
 class Graph:
+    """Vertex and edge DataFrames of one property graph."""
+
     vertices: DataFrame
     edges: DataFrame
 

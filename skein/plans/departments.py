@@ -66,6 +66,7 @@ def keyed_text_join_job(spark: SparkSession, employees_path: str, departments_pa
 
 
 def employee_department_join_keyed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed join job over the employee and department tables, writing to a scratch folder."""
     return keyed_text_join_job(spark, table_path(tables_dir, "employees"),
                                table_path(tables_dir, "departments"),
                                scratch_path(spark, "join-keyed-text"))
@@ -90,6 +91,7 @@ def script_join_job(spark: SparkSession, employees_path: str, departments_path:
 
 
 def employee_department_join_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The script-style join over the employee and department tables, stored comma-separated."""
     return script_join_job(spark, table_path(tables_dir, "employees"),
                            table_path(tables_dir, "departments"),
                            scratch_path(spark, "join-script"))
@@ -120,6 +122,7 @@ def sql_join_job(spark: SparkSession, employees: DataFrame, departments: DataFra
 
 
 def employee_department_join_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SQL join over freshly created and loaded employee and department catalog tables."""
     location = scratch_path(spark, "join-sql")
     suffix = location.rsplit("-", 1)[-1]
     return sql_join_job(spark, read_table(spark, tables_dir, "employees"),

@@ -26,6 +26,7 @@ def keyed_mean_job(spark: SparkSession, input_path: str, output_path: str) -> Da
 
 
 def keyed_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mean job over ``measurements``, writing ``key<TAB>mean`` lines to a scratch folder."""
     return keyed_mean_job(spark, table_path(tables_dir, "measurements"), scratch_path(spark, "keyed-mean"))
 
 

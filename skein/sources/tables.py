@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the Parquet table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` from ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 

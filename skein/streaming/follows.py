@@ -118,6 +118,7 @@ def out_degree_streaming_upsert(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def apply_hourly_batch(versions: BatchVersions, updates: DataFrame, batch_id: int) -> None:
+    """Replace the rows of the hours whose count changed in this micro-batch."""
     if batch_id in versions.committed():
         drain(updates)
         return
@@ -128,6 +129,7 @@ def apply_hourly_batch(versions: BatchVersions, updates: DataFrame, batch_id: in
 
 def stream_hourly_counts(spark: SparkSession, source: str, root: str,
                          files_per_batch: int | None = None) -> BatchVersions:
+    """Consume every follow row available at ``source`` into the hourly count table."""
     versions = BatchVersions(spark, f"{root}/tables")
     rows = read_stream(spark, source, FOLLOW_SCHEMA, files_per_batch).select("followed_at")
     hourly = (rows.where(F.col("followed_at").isNotNull())

@@ -20,6 +20,7 @@ MEANS_SCHEMA = "key int, mean double"
 
 
 def apply_mean_batch(versions: BatchVersions, updates: DataFrame, batch_id: int) -> None:
+    """Replace the rows of the keys whose mean changed in this micro-batch."""
     if batch_id in versions.committed():
         drain(updates)
         return
@@ -29,6 +30,7 @@ def apply_mean_batch(versions: BatchVersions, updates: DataFrame, batch_id: int)
 
 
 def stream_means(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> BatchVersions:
+    """Consume every measurement row available at ``source`` into the means table under ``root``."""
     versions = BatchVersions(spark, f"{root}/tables")
     means = (read_stream(spark, source, MEASUREMENT_SCHEMA, files_per_batch)
              .groupBy("key").agg(F.avg("value").alias("mean")))

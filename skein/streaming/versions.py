@@ -15,6 +15,8 @@ from skein.sources.staging import path_exists
 
 
 class BatchVersions:
+    """Committed per-batch versions of a sink's tables under one root folder."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -75,6 +77,7 @@ def one_file_glob(path: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream of Parquet rows with a fixed schema, optionally a few files per batch."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

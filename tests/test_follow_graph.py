@@ -67,3 +67,16 @@ def test_histogram_example_from_definition(spark):
 def test_flat_map_out_degrees_match_sql(spark, request, folder):
     tables = request.getfixturevalue(folder)
     assert_same_rows(fg.flat_map_user_function(spark, tables), duck(tables, fg.OUT_DEGREES_SQL))
+
+
+def test_approx_vertex_count_ignores_order_and_partitioning(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from skein.operators.degrees import approx_vertex_count
+    from skein.sources.tables import read_table
+    raw = read_table(spark, sf01, "follow_edges")
+    cols = ("user_id", "follower_id")
+    base = approx_vertex_count(raw, cols).first()[0]
+    for n in (1, 7, 13):
+        shuffled = raw.repartition(n).orderBy(F.rand(n))
+        assert approx_vertex_count(shuffled, cols).first()[0] == base

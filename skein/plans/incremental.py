@@ -14,6 +14,11 @@ merged.  Consequently:
   is simply written again);
 * merging a batch costs work proportional to that day's rows, not to the whole table.
 
+Compaction keeps reads cheap: once ``compact_every`` merged days are not yet folded in, their
+sum with the previous base is written as a new base (``base=<n>/counts``) together with the list
+of days it covers (``base=<n>/days``, written last, so a base without it is ignored).  A read
+takes the latest complete base plus the deltas of the days it does not cover.
+
 The input is laid out by day once, so each batch reads only its own day's files.
 """
 
@@ -48,17 +53,42 @@ def merged_batches(spark: SparkSession, table_root: str, days: list[str]) -> set
     return {d for d, ok in zip(days, flags) if ok}
 
 
+def latest_base(spark: SparkSession, table_root: str) -> tuple[int, set[str]]:
+    """Number of the latest complete base (0 for none) and the days it covers."""
+    root = table_root.rstrip("/")
+    n = 0
+    while is_complete(spark, f"{root}/base={n + 1}/days"):
+        n += 1
+    if not n:
+        return 0, set()
+    days = spark.read.schema("day string").parquet(f"{root}/base={n}/days").collect()
+    return n, {r.day for r in days}
+
+
 def read_counts(spark: SparkSession, table_root: str, days: list[str]) -> DataFrame:
-    """The table's value: per follower, the sum of its counts over the merged deltas."""
-    done = sorted(merged_batches(spark, table_root, days))
-    if not done:
+    """The table's value: per follower, the latest base plus the merged deltas it lacks."""
+    root = table_root.rstrip("/")
+    base, covered = latest_base(spark, root)
+    done = sorted(merged_batches(spark, root, [d for d in days if d not in covered]))
+    paths = ([f"{root}/base={base}/counts"] if base else []) + [delta_path(root, d) for d in done]
+    if not paths:
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    return (spark.read.schema(COUNTS_SCHEMA).parquet(*[delta_path(table_root, d) for d in done])
+    return (spark.read.schema(COUNTS_SCHEMA).parquet(*paths)
             .groupBy("id").agg(F.sum("degree").cast("bigint").alias("degree")))
 
 
+def compact(spark: SparkSession, table_root: str, days: list[str]) -> None:
+    """Fold every merged day into a new base table."""
+    root = table_root.rstrip("/")
+    base, covered = latest_base(spark, root)
+    merged = sorted(covered | merged_batches(spark, root, [d for d in days if d not in covered]))
+    read_counts(spark, root, days).write.mode("overwrite").parquet(f"{root}/base={base + 1}/counts")
+    (spark.createDataFrame([(d,) for d in merged], "day string").coalesce(1)
+     .write.mode("overwrite").parquet(f"{root}/base={base + 1}/days"))
+
+
 def merge_daily_batches(spark: SparkSession, input_path: str, table_root: str,
-                        parallel_batches: int = 4) -> DataFrame:
+                        parallel_batches: int = 4, compact_every: int = 32) -> DataFrame:
     """Bring the count table under ``table_root`` up to date with every day of ``input_path``
     (a follow table) and return its contents ``(id, degree)``.
 
@@ -77,7 +107,8 @@ def merge_daily_batches(spark: SparkSession, input_path: str, table_root: str,
     staged = spark.read.schema("src bigint, day string").parquet(by_day)
     days = sorted(r.day for r in staged.select("day").distinct().collect())
     batches = [d for d in days if d != NO_DAY] + ([NO_DAY] if NO_DAY in days else [])
-    done = merged_batches(spark, root, batches)
+    _, covered = latest_base(spark, root)
+    done = covered | merged_batches(spark, root, [b for b in batches if b not in covered])
     pending = [b for b in batches if b not in done]
 
     def merge(batch: str) -> None:
@@ -87,6 +118,9 @@ def merge_daily_batches(spark: SparkSession, input_path: str, table_root: str,
     with ThreadPoolExecutor(max_workers=max(parallel_batches, 1)) as pool:
         for future in [pool.submit(merge, b) for b in pending]:
             future.result()
+    _, covered = latest_base(spark, root)
+    if len([b for b in batches if b not in covered]) >= compact_every:
+        compact(spark, root, batches)
     return read_counts(spark, root, batches)
 
 

@@ -26,13 +26,13 @@ def test_chained_hop_job_matches_and_restarts(spark, sf001, scratch):
 def test_incremental_merge_equals_out_degrees_and_replays(spark, odd, scratch):
     src = os.path.join(odd, "follow_edges.parquet")
     root = f"{scratch}/table"
-    got = incremental.merge_daily_batches(spark, src, root)
+    got = incremental.merge_daily_batches(spark, src, root, compact_every=10_000)
     assert_same_rows(got, duck(odd, fg.OUT_DEGREES_SQL))
     days = sorted(d.split("=", 1)[1] for d in os.listdir(f"{root}/deltas"))
     merged = incremental.merged_batches(spark, root, days)
     stamps = {d: os.path.getmtime(f"{root}/deltas/day={d}/_SUCCESS") for d in merged}
     # A rerun offers every batch again: none is merged twice and nothing is rewritten.
-    again = incremental.merge_daily_batches(spark, src, root)
+    again = incremental.merge_daily_batches(spark, src, root, compact_every=10_000)
     assert_same_rows(again, duck(odd, fg.OUT_DEGREES_SQL))
     assert {d: os.path.getmtime(f"{root}/deltas/day={d}/_SUCCESS") for d in merged} == stamps
 
@@ -40,12 +40,24 @@ def test_incremental_merge_equals_out_degrees_and_replays(spark, odd, scratch):
 def test_incremental_merge_resumes_after_a_stop(spark, sf001, scratch):
     src = os.path.join(sf001, "follow_edges.parquet")
     root = f"{scratch}/table"
-    incremental.merge_daily_batches(spark, src, root)
+    incremental.merge_daily_batches(spark, src, root, compact_every=10_000)
     days = sorted(d.split("=", 1)[1] for d in os.listdir(f"{root}/deltas"))
     merged = sorted(incremental.merged_batches(spark, root, days))
     # Simulate a stop in the middle of batch 10: from there on no batch has its marker.
     for d in merged[10:]:
         os.remove(f"{root}/deltas/day={d}/_SUCCESS")
     assert len(incremental.merged_batches(spark, root, days)) == 10
-    got = incremental.merge_daily_batches(spark, src, root)
+    got = incremental.merge_daily_batches(spark, src, root, compact_every=10_000)
     assert_same_rows(got, duck(sf001, fg.OUT_DEGREES_SQL))
+
+
+def test_incremental_merge_compacts_and_reads_base_plus_deltas(spark, sf001, scratch):
+    src = os.path.join(sf001, "follow_edges.parquet")
+    root = f"{scratch}/table"
+    want = duck(sf001, fg.OUT_DEGREES_SQL)
+    assert_same_rows(incremental.merge_daily_batches(spark, src, root, compact_every=10), want)
+    base, covered = incremental.latest_base(spark, root)
+    assert base == 1 and len(covered) == len(os.listdir(f"{root}/deltas"))
+    # Nothing new: no second base, same table.
+    assert_same_rows(incremental.merge_daily_batches(spark, src, root, compact_every=10), want)
+    assert incremental.latest_base(spark, root)[0] == 1

@@ -67,7 +67,10 @@ class EdgeLayout:
             salted = salted.drop("_n_salts")
         location = scratch_path(spark, "edge-layout")
         name = "edge_layout_" + location.rsplit("-", 1)[-1]
-        (salted.repartition(p, "src", "salt").write.bucketBy(p, "src", "salt")
+        # Without hot sources every salt is 0; bucketing on the source alone keeps the join key
+        # identical to the bucket key (a constant salt would be folded out of the join).
+        keys = ["src", "salt"] if hot_map else ["src"]
+        (salted.repartition(p, *keys).write.bucketBy(p, *keys)
          .option("path", location).saveAsTable(name))
         edges.unpersist()
         layout.edges = spark.table(name)
@@ -100,6 +103,11 @@ class EdgeLayout:
     def join_state(self, state: DataFrame, key: str = "id", how: str = "inner") -> DataFrame:
         """Edges joined with ``state`` on ``src = key``; the result keeps the edge columns and,
         for inner and outer joins, the state columns (without ``key`` and ``salt``)."""
+        if not self.hot_map:
+            out = self.edges.join(state, F.col("src") == F.col(key), how)
+            if how in ("left_semi", "left_anti"):
+                return out.drop("salt")
+            return out.drop("salt", key)
         s = self.spread(state, key).withColumnRenamed("salt", "_salt")
         cond = (F.col("src") == F.col(key)) & (F.col("salt") == F.col("_salt"))
         out = self.edges.join(s, cond, how)

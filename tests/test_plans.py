@@ -44,3 +44,23 @@ def test_core_queries_stay_in_the_jvm(spark, sf001, query):
     plan = plan_of(query(spark, sf001))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
+
+
+def test_layout_join_shuffles_only_the_state(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from skein.operators.layout import EdgeLayout
+    from skein.sources.tables import follow_edges
+    layout = EdgeLayout.build(follow_edges(spark, sf001))
+    state = spark.range(0, 100_000).select(F.col("id"), F.lit(1.0).alias("rank"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(layout.join_state(state))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        layout.release()
+    assert "SortMergeJoin" in plan
+    # The bucketed edge scan feeds the join directly: the only exchange is the state's.
+    assert "Bucketed: true" in plan
+    assert plan.count("ENSURE_REQUIREMENTS") == 1

@@ -1,0 +1,42 @@
+"""Connected components of a distributed list of links.
+
+Alternates two steps until nothing changes: every node's larger neighbours are linked to its
+smallest neighbour, then every node and its smaller neighbours are.  Both keep the components and
+flatten them, so chains shrink in a logarithmic number of rounds.  Links never leave Spark; each
+round is checkpointed, and only a count and a fingerprint reach the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skein.session import cut_lineage
+
+
+def _smallest(links: DataFrame) -> DataFrame:
+    return links.groupBy("u").agg(F.min("v").alias("least"))
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)``: each linked node with the smallest node it can reach.
+
+    ``links`` are undirected, may repeat, and are ignored when an end is null or both are equal.
+    Nodes without links, and the smallest node of each component, are not returned.
+    """
+    state = cut_lineage(links.where(F.col(a) != F.col(b))
+                        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    seen = None
+    while True:
+        mark = state.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if mark == seen or not mark[0]:
+            return state.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        seen = mark
+        both = state.union(state.select("v", "u"))
+        large = (both.join(_smallest(both).select("u", F.least("u", "least").alias("least")), "u")
+                 .where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("least").alias("v")).distinct())
+        least = _smallest(large)
+        small = (large.join(least, "u").where(F.col("v") > F.col("least"))
+                 .select(F.col("v").alias("u"), F.col("least").alias("v"))
+                 .union(least).distinct())
+        state = cut_lineage(small)

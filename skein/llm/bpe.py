@@ -31,7 +31,8 @@ from skein.sources.tables import read_table
 # Contractions, letters, digits, other signs (each with one space before it) and white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 250_000
+CACHED_PAIRS = 500_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -92,6 +93,8 @@ class TrieEncoder:
 
     def encode(self, words: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Each word with its tokens, in sorted order."""
+        if len(self.fits) > CACHED_PAIRS:
+            self.fits.clear()
         id_of, fits, longest = self.vocabulary.id_of, self.fits, self.vocabulary.longest
         path = b""
         last: list[int] = []    # last token of the encoding of each prefix of ``path``
@@ -137,7 +140,7 @@ class TextEncoder:
         self.forget()
 
     def forget(self) -> None:
-        """Drop all pieces; the next texts are encoded afresh."""
+        """Drop all pieces; the next texts are encoded afresh.  What tokens can follow each other stays."""
         self.place: dict[str | tuple[str], int] = {}
         self.tokens = array("i")
         self.starts = array("q", [0])
@@ -196,7 +199,7 @@ def _encoder(path: str) -> TextEncoder:
     return TextEncoder(_vocabulary(path))
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
     """Smaller batches, so that the lists of words of one fit in memory."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
@@ -223,6 +226,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
         for batch in _slices(batches):
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], encoder.encode(batch.column(0))],
                                              [*batch.schema.names[1:], ids])
+        encoder.forget()
 
     return docs.select(text, *rest.columns).mapInArrow(run, StructType([*rest.schema, StructField(ids, ArrayType(IntegerType()))]))
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from skein.llm.words import small_batches
 from skein.sources.tables import read_table
 
 # Contractions, letters, digits, other signs (each with one space before it) and white space.
@@ -199,13 +200,6 @@ def _encoder(path: str) -> TextEncoder:
     return TextEncoder(_vocabulary(path))
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
-    """Smaller batches, so that the lists of words of one fit in memory."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
-
-
 def ship_vocabulary(spark: SparkSession, path: str) -> str:
     """Send a vocabulary file to all executors; returns its name there."""
     spark.sparkContext.addFile(path)
@@ -223,7 +217,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(SparkFiles.get(name))
-        for batch in _slices(batches):
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], encoder.encode(batch.column(0))],
                                              [*batch.schema.names[1:], ids])
         encoder.forget()
@@ -238,7 +232,7 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids", text: str = "t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bytes_of = _vocabulary(SparkFiles.get(name)).bytes_of.__getitem__
-        for batch in _slices(batches):
+        for batch in small_batches(batches):
             texts = [b"".join(map(bytes_of, own or ())).decode("utf-8", "replace") for own in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())],
                                              [*batch.schema.names[1:], text])

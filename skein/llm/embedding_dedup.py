@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.components import connected_components
+from skein.llm.words import small_batches
 from skein.session import cut_lineage
 from skein.sources.tables import read_table
 
@@ -143,12 +144,11 @@ def similar_pairs(classes: DataFrame) -> DataFrame:
     visits = visits_needed(classes, index, facts.n)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(at, 1_000) for at in range(0, batch.num_rows, 1_000)):
-                near = index.visits(_matrix(part.column("unit"), part.num_rows), visits)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(near) + 1) * near.shape[1], pa.int32()),
-                                                 pa.array(near.ravel().astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "cells"])
+        for batch in small_batches(batches):
+            near = index.visits(_matrix(batch.column("unit"), batch.num_rows), visits)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(near) + 1) * near.shape[1], pa.int32()),
+                                             pa.array(near.ravel().astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "cells"])
 
     # The nearest cell is the vector's own.
     placed = cut_lineage(classes.select("class_id", "label", "unit").mapInArrow(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
-from skein.llm.words import text_bytes
+from skein.llm.words import small_batches, text_bytes
 from skein.session import cut_lineage
 from skein.sources.tables import read_table
 
@@ -79,7 +79,7 @@ def recipes(docs: DataFrame, text: str = "text") -> DataFrame:
     rest = docs.drop(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = text_bytes(batch.column(0))
             lists, digests = [], []
             for chunks in chunks_of(data, offsets):
@@ -97,7 +97,7 @@ def chunk_store(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(id, content)``: every distinct chunk once; with the recipes it rebuilds the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             held: dict[bytes, bytes] = {}
             for chunks in chunks_of(*text_bytes(batch.column(0))):
                 for chunk in chunks:

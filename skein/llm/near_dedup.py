@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm.components import connected_components
-from skein.llm.words import shingle_hashes, word_hashes
+from skein.llm.words import shingle_hashes, small_batches, word_hashes
 from skein.session import cut_lineage
 from skein.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     """``(doc_id, row_id, n_shingles, set_id, sketch)`` of rows ``doc_id, text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, ids, least = [], [], []
             for shingles in _sets(batch.column(2)):
                 sizes.append(len(shingles))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from skein.llm.words import text_bytes, word_hashes
+from skein.llm.words import small_batches, text_bytes, word_hashes
 from skein.session import cut_lineage
 from skein.sources.tables import read_table
 
@@ -86,12 +86,11 @@ def with_features(docs: DataFrame, lexicon: list[int], text: str = "text") -> Da
     second = word_hashes(pa.array([SECOND_PERSON]), PLAIN)[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
-                rows = _features(part.column(part.schema.get_field_index(text)), known, second)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * len(FEATURES), pa.int32()),
-                                                 pa.array(rows.ravel()))
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "_features"])
+        for batch in small_batches(batches):
+            rows = _features(batch.column(batch.schema.get_field_index(text)), known, second)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * len(FEATURES), pa.int32()),
+                                             pa.array(rows.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "_features"])
 
     return docs.mapInArrow(run, StructType([*docs.schema, StructField("_features", ArrayType(DoubleType()))]))
 

@@ -7,6 +7,8 @@ memory stays a small multiple of the slice whatever the length of a text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +16,13 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is computed from one stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _fold_table(separators: bytes) -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32

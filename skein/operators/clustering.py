@@ -1,11 +1,10 @@
 """k-means on DataFrames: candidate pairing, nearest-centroid assignment, one update step and
 training to convergence.
 
-The centroid table is small by nature (k rows).  It is checked against ``MAX_CENTROIDS`` and then
-written into the point scan's projection as constants, so every point meets every centroid inside
-one expression: no join, no shuffle of points, and the whole assignment stays in generated code.
-Each step then aggregates sums and counts per cluster (a partial aggregation with one row per
-cluster per partition), and only the k new centroids return to the driver for the next step.
+The driver holds the centroids and sends them along as one broadcast row, so every point meets
+every centroid inside one expression: no shuffle of points, and the same compiled code in every
+step.  Each step then aggregates sums and counts per cluster (a partial aggregation with one row
+per cluster per partition), and only the new centroids return to the driver for the next step.
 
 Distances are squared Euclidean.  Ties go to the smaller cluster id (the distance/cluster pair is
 compared as a struct).  Points with a NULL coordinate are left out; points with equal
@@ -20,9 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.arithmetic import squared_distance
-from skein.session import has_at_most
-
-MAX_CENTROIDS = 1_000
 
 
 @dataclass(frozen=True)
@@ -35,66 +31,64 @@ class Centroid:
 
 
 def collect_centroids(centroids: DataFrame) -> list[Centroid]:
-    """The centroid rows, after checking that there are at most ``MAX_CENTROIDS`` of them."""
-    if not has_at_most(centroids, MAX_CENTROIDS):
-        raise ValueError(f"more than {MAX_CENTROIDS} centroids")
+    """The centroid rows in the order of their clusters."""
     rows = centroids.select("cluster", "x", "y").orderBy("cluster").collect()
     return [Centroid(int(r.cluster), float(r.x), float(r.y)) for r in rows]
 
 
-def _distance(c: Centroid) -> Column:
-    return squared_distance(F.col("x"), F.col("y"), F.lit(c.x), F.lit(c.y))
-
-
 def usable_points(points: DataFrame) -> DataFrame:
     """Points with both coordinates present."""
     return points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
+def with_centroids(points: DataFrame, cents: list[Centroid], column: str = "cents") -> DataFrame:
+    """``points`` with all centroids as an array of structs in every row."""
+    row = points.sparkSession.createDataFrame([([(c.cluster, c.x, c.y) for c in cents],)],
+                                              f"{column} array<struct<cluster:int,x:double,y:double>>")
+    return points.crossJoin(F.broadcast(row))
+
+
+def _distance(c: Column) -> Column:
+    return squared_distance(F.col("x"), F.col("y"), c["x"], c["y"])
+
+
 def candidates(points: DataFrame, cents: list[Centroid]) -> DataFrame:
     """``(point_id, x, y, candidates)``: each point with every centroid and its distance."""
-    cand = F.array(*[F.struct(F.lit(c.cluster).cast("int").alias("cluster"), _distance(c).alias("distance"),
-                              F.lit(c.x).cast("double").alias("cx"), F.lit(c.y).cast("double").alias("cy"))
-                     for c in cents]) if cents else \
-        F.array().cast("array<struct<cluster:int,distance:double,cx:double,cy:double>>")
-    return usable_points(points).select("point_id", "x", "y", cand.alias("candidates"))
+    cand = F.transform("cents", lambda c: F.struct(c["cluster"].alias("cluster"), _distance(c).alias("distance"),
+                                                   c["x"].alias("cx"), c["y"].alias("cy")))
+    return with_centroids(usable_points(points), cents).select("point_id", "x", "y", cand.alias("candidates"))
 
 
-def nearest(cents: list[Centroid]) -> Column:
+def nearest(cents: str = "cents") -> Column:
     """``struct(distance, cluster)`` of the nearest centroid to the row's ``(x, y)``.
 
     Structs compare field by field, so the least one has the smallest distance and, among equal
-    distances, the smallest cluster id.  One flat expression per centroid keeps the whole
-    assignment inside generated code.
+    distances, the smallest cluster id.
     """
-    if not cents:
-        raise ValueError("k-means needs at least one centroid")
-    options = [F.struct(_distance(c).alias("distance"), F.lit(c.cluster).cast("int").alias("cluster"))
-               for c in cents]
-    return options[0] if len(options) == 1 else F.least(*options)
+    return F.array_min(F.transform(cents, lambda c: F.struct(_distance(c).alias("distance"), c["cluster"].alias("cluster"))))
 
 
 def assign(points: DataFrame, cents: list[Centroid]) -> DataFrame:
     """``(point_id, cluster, distance)``: each usable point's nearest centroid."""
-    near = nearest(cents)
-    return (usable_points(points).select("point_id", near.alias("n"))
+    return (with_centroids(usable_points(points), cents).select("point_id", nearest().alias("n"))
             .select("point_id", F.col("n.cluster").alias("cluster"), F.col("n.distance").alias("distance")))
 
 
-def _cluster_stats(points: DataFrame, cents: list[Centroid],
-                   previous: list[Centroid] | None) -> list:
-    """Per cluster under ``cents``: point count, mean x and y, and how many points changed
-    cluster compared with the assignment under ``previous``."""
-    usable = usable_points(points)
-    now = nearest(cents)["cluster"]
-    changed = (now != nearest(previous)["cluster"]) if previous else F.lit(False)
-    return (usable.select(now.alias("cluster"), "x", "y", changed.alias("changed"))
-            .groupBy("cluster")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
-                 F.count(F.when(F.col("changed"), 1)).alias("n_changed"))
+def _cluster_stats(points: DataFrame, cents: list[Centroid]) -> list:
+    """Per cluster under ``cents``: point count, mean x and y."""
+    if not cents:
+        raise ValueError("k-means needs at least one centroid")
+    return (with_centroids(usable_points(points), cents).select(nearest()["cluster"].alias("cluster"), "x", "y")
+            .groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"))
             .collect())
 
 
+def _same_assignment(points: DataFrame, cents: list[Centroid], previous: list[Centroid]) -> bool:
+    """True if every point has the same nearest centroid in both lists."""
+    both = with_centroids(with_centroids(points, cents), previous, "previous")
+    return both.where(nearest()["cluster"] != nearest("previous")["cluster"]).isEmpty()
+
+
 def _moved(cents: list[Centroid], stats: list) -> tuple[list[Centroid], dict[int, int]]:
     by = {r.cluster: r for r in stats}
     new = [Centroid(c.cluster, by[c.cluster].mx, by[c.cluster].my) if c.cluster in by else c for c in cents]
@@ -104,7 +98,7 @@ def _moved(cents: list[Centroid], stats: list) -> tuple[list[Centroid], dict[int
 
 def step(points: DataFrame, cents: list[Centroid]) -> tuple[list[Centroid], dict[int, int]]:
     """One Lloyd step: new centroids (means of their points) and the point count per cluster."""
-    return _moved(cents, _cluster_stats(points, cents, None))
+    return _moved(cents, _cluster_stats(points, cents))
 
 
 def train(points: DataFrame, cents: list[Centroid], max_steps: int = 50):
@@ -118,10 +112,11 @@ def train(points: DataFrame, cents: list[Centroid], max_steps: int = 50):
     # Every step reads the same points: keep the usable coordinates cached while training.
     points = usable_points(points).select("x", "y").persist()
     while steps < max_steps:
-        stats = _cluster_stats(points, cents, previous)
+        before = counts
+        new, counts = _moved(cents, _cluster_stats(points, cents))
         steps += 1
-        new, counts = _moved(cents, stats)
-        unchanged = previous is not None and sum(r.n_changed for r in stats) == 0
+        # Points can only have stayed where they were if no cluster's count has changed.
+        unchanged = previous is not None and counts == before and _same_assignment(points, cents, previous)
         previous, cents = cents, new
         if unchanged:
             break

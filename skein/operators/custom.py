@@ -6,9 +6,9 @@ batches, never single rows.
 * ``flat_map``: one function over each batch of a partition, with optional per-partition state
   that is created at the start and flushed at the end (the in-mapper combining pattern).
 * ``reduce_groups``: a function over all rows of one key.  With ``partial`` given it runs in two
-  phases: ``partial`` on slices of a key (at most about ``max_group_rows`` rows each), then the
-  final function on the partial results of that key.  A key holding a third of all rows is then
-  spread over many tasks instead of being loaded into one.
+  phases: ``partial`` on the rows of a key that lie in one input partition, then the final function
+  on the partial results of that key.  A key holding a third of all rows is then spread over many
+  tasks instead of being loaded into one.
 * ``cogroup``: a function over one key's rows from two tables.  It loads both groups of a key
   at once, so it suits keys of bounded size.
 """
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PandasFn = Callable[[pd.DataFrame], pd.DataFrame]
-MAX_GROUP_ROWS = 1_000_000
 
 
 def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame, object], pd.DataFrame], schema: str,
@@ -49,23 +48,13 @@ def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame, object], pd.DataFrame],
 
 
 def reduce_groups(df: DataFrame, key: str, fn: PandasFn, schema: str,
-                  partial: PandasFn | None = None, partial_schema: str | None = None,
-                  max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                  partial: PandasFn | None = None, partial_schema: str | None = None) -> DataFrame:
     """Apply ``fn`` to the rows of each key (or, with ``partial``, to each key's partial results)."""
     if partial is None:
         return df.groupBy(key).applyInPandas(fn, schema)
     if partial_schema is None:
         raise ValueError("partial_schema is required with partial")
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    # Keys above max_group_rows are split; there are at most rows / max_group_rows of them.
-    hot = (sizes.where(F.col("_n") > max_group_rows)
-           .select(F.col(key).alias("_hot_key"),
-                   F.ceil(F.col("_n") / F.lit(max_group_rows)).cast("int").alias("_slices")))
-    sliced = (df.join(F.broadcast(hot), df[key].eqNullSafe(F.col("_hot_key")), "left")
-              .withColumn("_slice", F.when(F.col("_slices").isNull(), F.lit(0)).otherwise(
-                  F.pmod(F.xxhash64(F.monotonically_increasing_id(), *[F.col(c) for c in df.columns]),
-                         F.col("_slices")).cast("int")))
-              .drop("_hot_key", "_slices"))
+    sliced = df.withColumn("_slice", F.spark_partition_id())
     partial_cols = [f.split()[0] for f in partial_schema.split(",")]
 
     def run_partial(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -11,23 +11,21 @@ the edge source.  Two things make that join expensive at scale, and the layout d
   into a single join task.  Sources with more than ``split_rows`` edges are split: their edges
   are spread over ``n_salts`` buckets by a hash of the destination, and their state row is
   repeated once per bucket.  At most ``total_edges / split_rows`` sources can be hot (by
-  construction), so their salt counts are kept as a small constant map inside the expressions.
+  construction), so their salt counts are a small broadcast table.
+
+The table is managed in a database of its own under the checkpoint folder; ``release`` drops it
+with its files.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.session import scratch_path, shuffle_partitions
-
-MIN_SPLIT_ROWS = 100_000
-# Up to this many hot sources are written into expressions as a constant map; more are joined
-# from a broadcast table (still at most 4 * partitions rows).
-INLINE_HOT_SOURCES = 1_000
+from skein.operators.skew import split_threshold
+from skein.session import scratch_table, shuffle_partitions
 
 
 @dataclass
@@ -53,7 +51,7 @@ class EdgeLayout:
         counts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).persist()
         figures = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("sources")).first()
         if split_rows is None:
-            split_rows = max(MIN_SPLIT_ROWS, math.ceil((figures["total"] or 0) / (4 * p)))
+            split_rows = split_threshold(figures["total"] or 0, p)
         # At most total/split_rows sources can exceed split_rows edges, so this is a short list.
         hot_rows = (counts.where(F.col("n") > split_rows)
                     .select("src", F.least(F.ceil(F.col("n") / F.lit(split_rows)), F.lit(4 * p))
@@ -61,44 +59,32 @@ class EdgeLayout:
         hot_map = {int(r.src): int(r.n_salts) for r in hot_rows}
         counts.unpersist()
         layout = cls(edges, hot_map, p, split_rows, n_sources=int(figures["sources"]))
-        with_counts, n = layout._with_salts(edges, "src")
-        salted = with_counts.withColumn("salt", F.pmod(F.xxhash64("dst"), n).cast("int"))
-        if "_n_salts" in salted.columns:
-            salted = salted.drop("_n_salts")
-        location = scratch_path(spark, "edge-layout")
-        name = "edge_layout_" + location.rsplit("-", 1)[-1]
+        salted = (layout._with_salts(edges, "src")
+                  .withColumn("salt", F.pmod(F.xxhash64("dst"), F.col("_n_salts")).cast("int")).drop("_n_salts"))
+        name = scratch_table(spark, "edge_layout")
         # Without hot sources every salt is 0; bucketing on the source alone keeps the join key
         # identical to the bucket key (a constant salt would be folded out of the join).
         keys = ["src", "salt"] if hot_map else ["src"]
-        (salted.repartition(p, *keys).write.bucketBy(p, *keys)
-         .option("path", location).saveAsTable(name))
+        salted.repartition(p, *keys).write.bucketBy(p, *keys).saveAsTable(name)
         edges.unpersist()
         layout.edges = spark.table(name)
         layout.table = name
         return layout
 
-    def _salts(self, key: str) -> Column:
-        """Number of salt buckets of the vertex in column ``key`` (1 unless it is hot)."""
+    def _with_salts(self, df: DataFrame, key: str) -> DataFrame:
+        """``df`` with ``_n_salts``, the number of buckets of the vertex in column ``key``."""
         if not self.hot_map:
-            return F.lit(1)
-        lookup = F.create_map(*[F.lit(v) for kv in sorted(self.hot_map.items()) for v in kv])
-        return F.coalesce(F.element_at(lookup, F.col(key)), F.lit(1))
-
-    def _with_salts(self, df: DataFrame, key: str) -> tuple[DataFrame, Column]:
-        """``df`` plus a column holding each row's salt count, and that column."""
-        if len(self.hot_map) <= INLINE_HOT_SOURCES:
-            return df, self._salts(key)
+            return df.withColumn("_n_salts", F.lit(1))
         hot = df.sparkSession.createDataFrame(sorted(self.hot_map.items()), "_hot_id bigint, _n_salts int")
-        joined = df.join(F.broadcast(hot), F.col(key) == F.col("_hot_id"), "left").drop("_hot_id")
-        return joined, F.coalesce(F.col("_n_salts"), F.lit(1))
+        return (df.join(F.broadcast(hot), F.col(key) == F.col("_hot_id"), "left").drop("_hot_id")
+                .withColumn("_n_salts", F.coalesce("_n_salts", F.lit(1))))
 
     def spread(self, state: DataFrame, key: str = "id") -> DataFrame:
         """Repeat the state rows of hot vertices once per salt bucket (others get salt 0)."""
         if not self.hot_map:
             return state.withColumn("salt", F.lit(0))
-        with_counts, n = self._with_salts(state, key)
-        out = with_counts.withColumn("salt", F.explode(F.sequence(F.lit(0), n - 1)))
-        return out.drop("_n_salts") if "_n_salts" in out.columns else out
+        return (self._with_salts(state, key)
+                .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))).drop("_n_salts"))
 
     def join_state(self, state: DataFrame, key: str = "id", how: str = "inner") -> DataFrame:
         """Edges joined with ``state`` on ``src = key``; the result keeps the edge columns and,
@@ -116,6 +102,6 @@ class EdgeLayout:
         return out.drop("salt", "_salt", key)
 
     def release(self) -> None:
-        """Forget the layout's catalog entry (its files stay under the checkpoint folder)."""
+        """Drop the layout's table with its files."""
         if self.table:
             self.edges.sparkSession.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": self.table})

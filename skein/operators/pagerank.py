@@ -31,16 +31,20 @@ from pyspark.sql import functions as F
 from skein.functions.arithmetic import damped
 from skein.operators.degrees import vertex_ids
 from skein.operators.layout import EdgeLayout
-from skein.session import cut_lineage
+from skein.operators.skew import hot_keys, salted_join, split_threshold
+from skein.session import cut_lineage, shuffle_partitions
 
 MODES = ("retained", "formula")
 
 
 def weighted_out_edges(edges: DataFrame) -> DataFrame:
     """``(src, dst, weight)``: parallel edges collapsed, weight = multiplicity / out-degree."""
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    deg = pairs.groupBy("src").agg(F.sum("mult").alias("outdeg"))
-    return (pairs.join(deg, "src")
+    pairs = cut_lineage(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")))
+    deg = cut_lineage(pairs.groupBy("src").agg(F.sum("mult").alias("outdeg"), F.count(F.lit(1)).alias("pairs")))
+    total = deg.agg(F.sum("pairs")).first()[0] or 0
+    # A source with a large share of all pairs is split over several join tasks.
+    hot = hot_keys(deg, "src", "pairs", split_threshold(total, shuffle_partitions(edges.sparkSession)))
+    return (salted_join(pairs, deg.drop("pairs"), "src", hot)
             .select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("weight")))
 
 

@@ -3,9 +3,12 @@
 Synchronous rounds: round k relaxes the out-links of the vertices whose distance changed in round
 k - 1, using their distances from round k - 1.  After k rounds every distance is the cheapest
 over paths of at most k links, so ``max_links=k`` gives the k-link answer directly.  Without a
-limit the loop runs until nothing changes.  Shortest paths without a negative cycle use fewer
-links than there are vertices, so a change in round V (V = number of vertices) proves a
-reachable negative cycle, and the job fails instead of returning rows.
+limit the loop runs until nothing changes.
+
+Only negative weights can make a negative cycle, which would keep the loop running.  With such
+weights each vertex also keeps its predecessor on the best path found.  A reachable negative cycle
+shows as a cycle of predecessors after some rounds and from then on, so the job looks for one after
+8, 16, 32, ... rounds and fails instead of returning rows.
 
 Links with a NULL weight are not links; parallel links are collapsed to the cheapest before the
 loop.  Only reached vertices are kept in the working state (distances are finite there); the
@@ -35,20 +38,38 @@ def cheapest_links(links: DataFrame) -> DataFrame:
 
 
 def relax_round(layout: EdgeLayout, dist: DataFrame) -> DataFrame:
-    """One synchronous round over the state ``(id, distance, changed)``.
+    """One synchronous round over the state ``(id, distance, changed)`` and maybe ``via``.
 
     The vertices that changed last round relax their out-links; candidates are reduced to one
     minimum per destination (a partial aggregation) and merged into the state with one full outer
-    join.  ``changed`` marks the vertices whose distance dropped in this round.
+    join.  ``changed`` marks the vertices whose distance dropped in this round, ``via`` the vertex
+    that the best path comes from.
     """
+    traced = "via" in dist.columns
     frontier = dist.where(F.col("changed")).select("id", F.col("distance").alias("d"))
-    candidates = (layout.join_state(frontier)
-                  .groupBy(F.col("dst").alias("id"))
-                  .agg(F.min(F.col("d") + F.col("weight")).alias("cand")))
+    cost = F.col("d") + F.col("weight")
+    steps = layout.join_state(frontier) if not traced else layout.join_state(frontier.withColumn("from", F.col("id")))
+    candidates = (steps.groupBy(F.col("dst").alias("id"))
+                  .agg(F.min(cost).alias("cand"), *([F.min_by("from", cost).alias("cand_via")] if traced else [])))
     better = F.col("cand").isNotNull() & (F.col("distance").isNull() | (F.col("cand") < F.col("distance")))
-    return (dist.select("id", "distance").join(candidates, "id", "full_outer")
+    return (dist.drop("changed").join(candidates, "id", "full_outer")
             .select("id", F.when(better, F.col("cand")).otherwise(F.col("distance")).alias("distance"),
-                    better.alias("changed")))
+                    better.alias("changed"),
+                    *([F.when(better, F.col("cand_via")).otherwise(F.col("via")).alias("via")] if traced else [])))
+
+
+def has_cycle(steps: DataFrame) -> bool:
+    """True if following ``via`` from some ``id`` never ends.
+
+    Steps double in length until they would be longer than any path without a cycle.
+    """
+    steps = cut_lineage(steps.where(F.col("via").isNotNull()).select("id", "via"))
+    length, longest = 1, steps.count()
+    while length <= longest and not steps.isEmpty():
+        steps = cut_lineage(steps.join(steps.select(F.col("id").alias("via"), F.col("via").alias("next")), "via")
+                            .select("id", F.col("next").alias("via")))
+        length *= 2
+    return not steps.isEmpty()
 
 
 def shortest_paths(links: DataFrame, source: int, max_links: int | None = None,
@@ -60,11 +81,13 @@ def shortest_paths(links: DataFrame, source: int, max_links: int | None = None,
     if vertices is None:
         vertices = vertex_ids(links)
     layout = EdgeLayout.build(cheapest_links(links))
-    n_vertices = vertices.count()
+    lowest = layout.edges.agg(F.min("weight")).first()[0] if max_links is None else None
+    traced = lowest is not None and lowest < 0
     # State of reached vertices only; the source starts reached (when it is a vertex at all).
     dist = cut_lineage(vertices.where(F.col("id") == F.lit(source))
-                       .select("id", F.lit(0.0).alias("distance"), F.lit(True).alias("changed")))
-    rounds = 0
+                       .select("id", F.lit(0.0).alias("distance"), F.lit(True).alias("changed"),
+                               *([F.lit(None).cast("long").alias("via")] if traced else [])))
+    rounds, check_at = 0, 8
     active = not dist.isEmpty()
     while active and (max_links is None or rounds < max_links):
         nxt = cut_lineage(relax_round(layout, dist))
@@ -72,14 +95,25 @@ def shortest_paths(links: DataFrame, source: int, max_links: int | None = None,
             break
         rounds += 1
         dist = nxt
-        if max_links is None and rounds >= max(n_vertices, 1):
-            layout.release()
-            raise NegativeCycleError(f"a negative cycle is reachable from vertex {source}")
+        if traced and rounds == check_at:
+            check_at *= 2
+            if has_cycle(dist):
+                layout.release()
+                raise NegativeCycleError(f"a negative cycle is reachable from vertex {source}")
     layout.release()
     return (vertices.join(dist.select("id", "distance"), "id", "left")
             .select("id", F.coalesce(F.col("distance"), F.lit(INFINITY)).alias("distance")))
 
 
+def one_link_costs(links: DataFrame, source: int) -> DataFrame:
+    """``(id, distance)`` of ``source`` and what it reaches by one link; reads only its own links."""
+    own = links.where(F.col("src") == source)
+    start = (links.where((F.col("src") == source) | (F.col("dst") == source)).limit(1)
+             .select(F.lit(source).cast("long").alias("id"), F.lit(0.0).alias("distance")))
+    direct = own.where(F.col("weight").isNotNull()).select(F.col("dst").alias("id"), F.col("weight").alias("distance"))
+    return start.union(direct).groupBy("id").agg(F.min("distance").alias("distance"))
+
+
 def improving_links(links: DataFrame, dist: DataFrame) -> DataFrame:
     """Links that would still lower a distance: finite d(src) and d(src) + weight < d(dst).
 

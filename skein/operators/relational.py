@@ -1,11 +1,8 @@
 """Relational operators: equi-joins with a chosen strategy, tagged unions, keyed aggregates,
 grouping into nested rows, sorting and top-k.
 
-Join strategy.  ``equi_join(..., strategy="auto")`` broadcasts the right side only after checking
-that it has at most ``broadcast_rows`` rows; otherwise both sides are shuffled on the key and
-adaptive execution splits skewed key partitions at run time.  ``"broadcast"`` insists on the
-broadcast (and fails if the check fails); ``"merge"`` and ``"shuffle_hash"`` pin the shuffled
-strategies.
+Joins leave the choice of strategy to Spark, which goes by the sides' sizes in bytes and splits
+skewed key partitions at run time; ``strategy`` is a hint for the rare case that it must be fixed.
 """
 
 from __future__ import annotations
@@ -15,26 +12,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skein.session import has_at_most
-
-BROADCAST_ROWS = 200_000
-
 
 def equi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column,
-              how: str = "inner", strategy: str = "auto",
-              broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Equi-join; many-to-many keys give every pairing and NULL keys never match."""
-    if strategy == "auto":
-        strategy = "broadcast" if has_at_most(right, broadcast_rows) else "merge"
-    elif strategy == "broadcast" and not has_at_most(right, broadcast_rows):
-        raise ValueError(f"right side has more than {broadcast_rows} rows; not broadcasting it")
-    if strategy == "broadcast":
-        right = F.broadcast(right)
-    elif strategy in ("merge", "shuffle_hash"):
-        right = right.hint(strategy)
-    else:
-        raise ValueError(f"unknown join strategy {strategy!r}")
-    return left.join(right, on, how)
+              how: str = "inner", strategy: str | None = None) -> DataFrame:
+    """Equi-join; many-to-many keys give every pairing and NULL keys never match.
+
+    ``strategy`` is a join hint for the right side: ``broadcast``, ``merge`` or ``shuffle_hash``.
+    """
+    return left.join(right.hint(strategy) if strategy else right, on, how)
 
 
 def tagged_union(parts: Mapping[str, DataFrame], tag: str = "tag") -> DataFrame:

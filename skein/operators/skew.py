@@ -6,9 +6,8 @@ agree) in ``[0, n_salts)``; rows of ``small`` for that key are repeated once per
 on ``(key, salt)``.  Every big row still meets every small row of its key, so the result is exactly
 the plain join, but a hot key is spread over ``n_salts`` tasks.  ``big`` is scanned once.
 
-The hot-key table ``(hot_key, n_salts)`` is broadcast.  ``hot_keys`` builds it from an exact count
-table or from a sample, and never returns more than ``max_keys`` rows: keys beyond that simply
-take the ordinary path, which is still exact.
+The hot-key table ``(hot_key, n_salts)`` is broadcast.  Its size is bounded by the threshold: with
+``split_threshold`` no more than four keys a partition can be hot.
 """
 
 from __future__ import annotations
@@ -18,17 +17,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 10_000
-MIN_SPLIT_ROWS = 100_000
-
 
 def split_threshold(total_rows: int, partitions: int) -> int:
     """Rows above which one key is split: a quarter of an even partition's share."""
-    return max(MIN_SPLIT_ROWS, math.ceil(total_rows / (4 * max(partitions, 1))))
+    return max(1, math.ceil(total_rows / (4 * max(partitions, 1))))
 
 
-def hot_keys(counts: DataFrame, key: str, count_col: str, split_rows: int,
-             max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+def hot_keys(counts: DataFrame, key: str, count_col: str, split_rows: int) -> DataFrame:
     """``(hot_key, n_salts)`` for keys with more than ``split_rows`` rows in an exact count table.
 
     Each hot key gets ``ceil(rows / split_rows)`` salts, so no salted task sees more than about
@@ -36,17 +31,16 @@ def hot_keys(counts: DataFrame, key: str, count_col: str, split_rows: int,
     salts per key, which also bounds how often the small side's rows are repeated.
     """
     return (counts.where(F.col(count_col) > split_rows)
-            .orderBy(F.col(count_col).desc()).limit(max_keys)
             .select(F.col(key).alias("hot_key"),
                     F.ceil(F.col(count_col) / F.lit(split_rows)).cast("int").alias("n_salts")))
 
 
 def sampled_hot_keys(df: DataFrame, key: str, split_rows: int, fraction: float = 0.01,
-                     seed: int = 17, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                     seed: int = 17) -> DataFrame:
     """Hot keys estimated from a sample (counts scaled by ``1 / fraction``)."""
     est = (df.sample(fraction=fraction, seed=seed).groupBy(key)
            .agg((F.count(F.lit(1)) / F.lit(fraction)).alias("_est")))
-    return hot_keys(est, key, "_est", split_rows, max_keys)
+    return hot_keys(est, key, "_est", split_rows)
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, how: str = "inner",

@@ -41,6 +41,14 @@ def seed_state(vertices: DataFrame, sources: Iterable[int], unreached: float = f
                            .otherwise(F.lit(unreached)).alias("distance"))
 
 
+def direct_neighbours(edges: DataFrame, sources: Iterable[int]) -> DataFrame:
+    """``(id, distance int)`` of counted seeds (0) and who they link to (1); reads only their edges."""
+    own = edges.where(F.col("src").isin([int(s) for s in sources]))
+    return (own.select(F.explode(F.array(F.struct(F.col("src").alias("id"), F.lit(0).alias("distance")),
+                                         F.struct(F.col("dst").alias("id"), F.lit(1).alias("distance")))).alias("v"))
+            .select("v.*").groupBy("id").agg(F.min("distance").alias("distance")))
+
+
 def hop_distances(edges: DataFrame, sources: Iterable[int], max_hops: int = 5,
                   stage_prefix: str | None = None, layout: EdgeLayout | None = None) -> DataFrame:
     """``(id, distance int)`` for every vertex within ``max_hops`` edges of a counted seed."""

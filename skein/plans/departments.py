@@ -11,12 +11,14 @@ shuffled for the join, so a department holding a quarter of all employees causes
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.formatting import keyed_line
+from skein.operators.custom import cogroup
 from skein.operators.relational import equi_join, group_rows
-from skein.session import scratch_path
+from skein.session import cut_lineage, scratch_path
 from skein.sources.catalog import create_table, drop_table, load_table
 from skein.sources.sinks import write_delimited, write_lines
 from skein.sources.tables import read_table, table_path
@@ -59,8 +61,8 @@ def keyed_text_join_job(spark: SparkSession, employees_path: str, departments_pa
     """The whole keyed join job: read both inputs in one tagged pass, match on ``dno`` and write
     ``dno<TAB>employee department`` lines.  Returns the matched rows with their lines."""
     pairs = _matched(tagged_inputs(spark, employees_path, departments_path, fmt))
-    out = pairs.select("dno", "employee_name", "department_name",
-                       keyed_line("dno", "employee_name", "department_name").alias("line"))
+    out = cut_lineage(pairs.select("dno", "employee_name", "department_name",
+                                   keyed_line("dno", "employee_name", "department_name").alias("line")))
     write_lines(out, "line", output_path)
     return out
 
@@ -84,8 +86,8 @@ def script_join_job(spark: SparkSession, employees_path: str, departments_path:
     """Script-style join: ``ename,dname,address`` per matched pair, stored comma-separated with
     NULL as an empty field."""
     tagged = tagged_inputs(spark, employees_path, departments_path, fmt)
-    out = _matched(tagged).select(F.col("employee_name").alias("ename"),
-                                  F.col("department_name").alias("dname"), "address")
+    out = cut_lineage(_matched(tagged).select(F.col("employee_name").alias("ename"),
+                                              F.col("department_name").alias("dname"), "address"))
     write_delimited(out, output_path, sep=",")
     return out
 
@@ -135,18 +137,21 @@ SELECT e.name AS ename, d.name AS dname FROM employees e JOIN departments d ON e
 """
 
 
+def _names_side_by_side(employees: pd.DataFrame, departments: pd.DataFrame) -> pd.DataFrame:
+    dno = (employees if len(employees) else departments)["dno"].iloc[0]
+    return pd.DataFrame({"dno": [dno], "employees": [sorted(employees["name"])],
+                         "departments": [sorted(departments["name"])]})
+
+
 def cogroup_employees_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each department number, the employee names and department names that carry it."""
-    def names(df: DataFrame, alias: str) -> DataFrame:
-        return (df.where(F.col("dno").isNotNull()).groupBy("dno")
-                .agg(F.array_sort(F.collect_list("name")).alias(alias)))
-
-    emp = names(read_table(spark, tables_dir, "employees"), "employees")
-    dep = names(read_table(spark, tables_dir, "departments"), "departments")
-    empty = F.array().cast("array<string>")
-    return (emp.join(dep, "dno", "full_outer")
-            .select("dno", F.coalesce(F.col("employees"), empty).alias("employees"),
-                    F.coalesce(F.col("departments"), empty).alias("departments")))
+    """For each department number, the employee names and department names that carry it.
+
+    A user function gets both tables' rows of one number at once.
+    """
+    sides = [read_table(spark, tables_dir, t).select("dno", "name").where(F.col("dno").isNotNull())
+             for t in ("employees", "departments")]
+    return cogroup(*sides, "dno", _names_side_by_side,
+                   "dno int, employees array<string>, departments array<string>")
 
 
 COGROUP_EMPLOYEES_DEPARTMENTS_SQL = """

@@ -19,7 +19,8 @@ sum with the previous base is written as a new base (``base=<n>/counts``) togeth
 of days it covers (``base=<n>/days``, written last, so a base without it is ignored).  A read
 takes the latest complete base plus the deltas of the days it does not cover.
 
-The input is laid out by day once, so each batch reads only its own day's files.
+Every run looks at the whole input for days that aren't merged yet, counts all of them in one pass
+and commits them in day order.  Rows that arrive for a day after its merge are not picked up.
 """
 
 from __future__ import annotations
@@ -29,8 +30,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.operators.degrees import out_degrees
-from skein.session import scratch_path
+from skein.session import scratch_path, shuffle_partitions
 from skein.sources.staging import is_complete, path_exists
 from skein.sources.tables import table_path
 
@@ -88,37 +88,27 @@ def compact(spark: SparkSession, table_root: str, days: list[str]) -> None:
 
 
 def merge_daily_batches(spark: SparkSession, input_path: str, table_root: str,
-                        parallel_batches: int = 4, compact_every: int = 32) -> DataFrame:
+                        compact_every: int = 32) -> DataFrame:
     """Bring the count table under ``table_root`` up to date with every day of ``input_path``
-    (a follow table) and return its contents ``(id, degree)``.
-
-    Deltas of different days are independent, so up to ``parallel_batches`` pending days are
-    submitted as concurrent Spark jobs (taken in day order); each day still commits on its own.
-    """
+    (a follow table) and return its contents ``(id, degree)``."""
     root = table_root.rstrip("/")
-    by_day = f"{root}/input_by_day"
-    if not is_complete(spark, by_day):
-        # UTC calendar day from the instant itself, whatever the session time zone is.
-        utc_day = F.date_from_unix_date(F.floor(F.unix_micros("followed_at") / F.lit(86_400_000_000)).cast("int"))
-        day = F.coalesce(utc_day.cast("string"), F.lit(NO_DAY))
-        (spark.read.parquet(input_path).where(F.col("follower_id").isNotNull())
-         .select(F.col("follower_id").alias("src"), day.alias("day"))
-         .write.mode("overwrite").partitionBy("day").parquet(by_day))
-    staged = spark.read.schema("src bigint, day string").parquet(by_day)
-    days = sorted(r.day for r in staged.select("day").distinct().collect())
+    # UTC calendar day from the instant itself, whatever the session time zone is.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("followed_at") / F.lit(86_400_000_000)).cast("int"))
+    rows = (spark.read.parquet(input_path).where(F.col("follower_id").isNotNull())
+            .select(F.col("follower_id").alias("src"), F.coalesce(utc_day.cast("string"), F.lit(NO_DAY)).alias("day")))
+    days = sorted(r.day for r in rows.select("day").distinct().collect())
     batches = [d for d in days if d != NO_DAY] + ([NO_DAY] if NO_DAY in days else [])
     _, covered = latest_base(spark, root)
     done = covered | merged_batches(spark, root, [b for b in batches if b not in covered])
     pending = [b for b in batches if b not in done]
-
-    def merge(batch: str) -> None:
-        (out_degrees(staged.where(F.col("day") == batch)).coalesce(1)
-         .write.mode("overwrite").parquet(delta_path(root, batch)))
-
-    with ThreadPoolExecutor(max_workers=max(parallel_batches, 1)) as pool:
-        for future in [pool.submit(merge, b) for b in pending]:
-            future.result()
-    _, covered = latest_base(spark, root)
+    if pending:
+        counted = scratch_path(spark, "counted-days")
+        (rows.where(F.col("day").isin(pending)).groupBy("day", F.col("src").alias("id"))
+         .agg(F.count(F.lit(1)).alias("degree")).repartition("day", F.pmod("id", F.lit(shuffle_partitions(spark))))
+         .write.partitionBy("day").parquet(counted))
+        for batch in pending:
+            (spark.read.schema(COUNTS_SCHEMA).parquet(f"{counted}/day={batch}")
+             .write.mode("overwrite").parquet(delta_path(root, batch)))
     if len([b for b in batches if b not in covered]) >= compact_every:
         compact(spark, root, batches)
     return read_counts(spark, root, batches)

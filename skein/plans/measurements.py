@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from skein.operators.custom import reduce_groups
 from skein.operators.relational import mean_by, sum_by
-from skein.session import scratch_path
+from skein.session import cut_lineage, scratch_path
 from skein.sources.sinks import write_delimited
 from skein.sources.tables import read_table, table_path
 
 
 def keyed_mean_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """The whole mean job: mean value per key, written as ``key<TAB>mean`` part files."""
-    means = mean_by(spark.read.parquet(input_path), "key", "value").persist()
+    means = cut_lineage(mean_by(spark.read.parquet(input_path), "key", "value"))
     write_delimited(means, output_path, sep="\t")
     return means
 

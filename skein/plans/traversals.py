@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.formatting import tuple_line
 from skein.operators.relational import sort_by
+from skein.operators.traversal import direct_neighbours
 from skein.operators.traversal import hop_distances as hop_distances_of
 from skein.sources.tables import follow_edges
 
@@ -41,7 +42,7 @@ HOP_DISTANCES_SQL = _hops_sql(MAX_HOPS)
 
 def one_hop_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counted seeds (distance 0) and every account they follow directly (distance 1)."""
-    return hop_distances_of(follow_edges(spark, tables_dir), SEEDS, 1)
+    return direct_neighbours(follow_edges(spark, tables_dir), SEEDS)
 
 
 ONE_HOP_EXPANSION_SQL = _hops_sql(1)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators.degrees import vertex_ids
-from skein.operators.paths import improving_links, shortest_paths
+from skein.operators.paths import improving_links, one_link_costs, shortest_paths
 from skein.operators.relational import min_by_key
 from skein.operators.traversal import seed_state as seed_state_of
 from skein.sources.tables import weighted_links
@@ -31,7 +31,7 @@ def shortest_paths_within_k_links(spark: SparkSession, tables_dir: str) -> DataF
 def improving_links_after_one_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links that would still lower a distance after one relaxation round from vertex 42."""
     links = weighted_links(spark, tables_dir)
-    return improving_links(links, shortest_paths(links, SOURCE, max_links=1))
+    return improving_links(links, one_link_costs(links, SOURCE))
 
 
 def seed_state(spark: SparkSession, tables_dir: str) -> DataFrame:

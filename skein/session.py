@@ -1,4 +1,4 @@
-"""Session helpers: the shared folder for checkpoints and staged tables, and size checks.
+"""Session helpers: the shared folder for checkpoints and staged tables.
 
 Iterative jobs cut lineage with reliable checkpoints and staged Parquet tables.  Both live
 under the folder the cluster names in ``spark.checkpoint.dir``; on a cluster that folder must be
@@ -8,6 +8,7 @@ one gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -37,16 +38,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_table(spark: SparkSession, name: str) -> str:
+    """A new, unique name for a managed table whose files lie under the checkpoint folder.
+
+    Dropping the table deletes its files.
+    """
+    root = checkpoint_root(spark).rstrip("/")
+    database = "scratch_" + hashlib.md5(root.encode()).hexdigest()[:12]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/tables'")
+    return f"{database}.{name}_{uuid.uuid4().hex[:12]}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint so later plans start from stored data.
 

@@ -70,3 +70,9 @@ def test_train_matches_numpy(spark, sf001):
     for r in got:
         x, y, n = want[r.cluster]
         assert r.n_points == n and r.x == pytest.approx(x, rel=1e-9) and r.y == pytest.approx(y, rel=1e-9)
+
+
+def test_many_centroids(spark):
+    cents = [km.Centroid(i, float(i), 0.0) for i in range(1_500)]
+    points = spark.range(1_500).selectExpr("id AS point_id", "id + 0.25D AS x", "1D AS y")
+    assert km.assign(points, cents).where("cluster != point_id").isEmpty()

@@ -37,6 +37,23 @@ def test_incremental_merge_equals_out_degrees_and_replays(spark, odd, scratch):
     assert {d: os.path.getmtime(f"{root}/deltas/day={d}/_SUCCESS") for d in merged} == stamps
 
 
+def test_incremental_merge_picks_up_days_added_later(spark, scratch):
+    src, root = f"{scratch}/follows", f"{scratch}/table"
+
+    def add(rows):
+        (spark.createDataFrame(rows, "user_id long, follower_id long, day string")
+         .selectExpr("user_id", "follower_id", "CAST(day AS TIMESTAMP) AS followed_at").write.mode("append").parquet(src))
+
+    def counts():
+        return {r.id: r.degree for r in incremental.merge_daily_batches(spark, src, root).collect()}
+
+    add([(1, 2, "2026-01-01 10:00:00"), (3, 2, "2026-01-02 10:00:00")])
+    assert counts() == {2: 2}
+    add([(4, 2, "2026-01-03 10:00:00"), (4, 9, "2026-01-03 11:00:00")])
+    assert counts() == {2: 3, 9: 1}
+    assert counts() == {2: 3, 9: 1}
+
+
 def test_incremental_merge_resumes_after_a_stop(spark, sf001, scratch):
     src = os.path.join(sf001, "follow_edges.parquet")
     root = f"{scratch}/table"

@@ -51,7 +51,7 @@ def test_join_example(spark):
     dep = spark.createDataFrame([("Optics", 1), ("Freight", 2), ("Optics Lab", 1)], "dname string, dno int")
     want = sorted([("Ona", "Optics"), ("Ona", "Optics Lab"), ("Rusk", "Optics"), ("Rusk", "Optics Lab"),
                    ("Pell", "Freight")])
-    for strategy in ("broadcast", "merge", "shuffle_hash", "auto"):
+    for strategy in ("broadcast", "merge", "shuffle_hash", None):
         got = equi_join(emp, dep, "dno", strategy=strategy).select("name", "dname").collect()
         assert sorted(tuple(r) for r in got) == want
 
@@ -84,7 +84,7 @@ def test_keyed_mean_example_and_output_files(spark, scratch):
 
 def test_reduce_groups_splits_hot_keys(spark):
     rows = [(1, float(i)) for i in range(500)] + [(2, 1.0), (2, None)]
-    df = spark.createDataFrame(rows, "key int, value double")
+    df = spark.createDataFrame(rows, "key int, value double").repartition(4)
 
     def partial(pdf):
         return pd.DataFrame({"key": [pdf.key.iloc[0]], "s": [pdf.value.sum()], "n": [pdf.value.count()]})
@@ -94,8 +94,7 @@ def test_reduce_groups_splits_hot_keys(spark):
                              "parts": [len(pdf)]})
 
     got = {r.key: r for r in reduce_groups(df, "key", final, "key int, mean double, parts int",
-                                           partial=partial, partial_schema="key int, s double, n long",
-                                           max_group_rows=50).collect()}
+                                           partial=partial, partial_schema="key int, s double, n long").collect()}
     assert got[1].mean == pytest.approx(249.5) and got[1].parts > 1 and got[2].mean == 1.0
 
 

@@ -117,12 +117,10 @@ def test_expand_over_adjacency_lists(spark):
     assert got == {1: 0.0, 2: 1.0, 3: 1.0, 4: 2.0, 5: inf}
 
 
-def test_many_hot_sources_use_a_broadcast_table(spark, monkeypatch):
-    import skein.operators.layout as lay
-    monkeypatch.setattr(lay, "INLINE_HOT_SOURCES", 1)
+def test_many_hot_sources(spark):
     pairs = [(s, 1000 + (s * 7 + i) % 50) for s in range(1, 5) for i in range(40)] + [(1050, 7), (1003, 2)]
     edges = edges_of(spark, pairs)
-    layout = lay.EdgeLayout.build(edges, split_rows=10)
+    layout = EdgeLayout.build(edges, split_rows=10)
     assert len(layout.hot_map) == 4
     assert as_dict(hop_distances(edges, [1], 5, layout=layout), "distance") == \
         as_dict(hop_distances(edges, [1], 5), "distance")

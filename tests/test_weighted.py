@@ -36,6 +36,18 @@ def test_negative_cycle_fails(spark):
         shortest_paths(links_of(spark, [(1, 2, 1.0), (2, 1, -2.0)]), 1).collect()
 
 
+def test_small_negative_cycle_in_a_large_graph_fails_early(spark):
+    spokes = spark.range(3, 10_000).selectExpr("1L AS src", "id AS dst", "1D AS weight")
+    cycle = links_of(spark, [(1, 2, 1.0), (2, 3, -2.0), (3, 2, 1.5)])
+    with pytest.raises(NegativeCycleError):
+        shortest_paths(spokes.union(cycle), 1)
+
+
+def test_negative_weights_without_negative_cycle(spark):
+    rows = [(i, i + 1, -1.0) for i in range(12)] + [(12, 5, 7.0)]
+    assert dist(shortest_paths(links_of(spark, rows), 0)) == {i: -float(i) for i in range(13)}
+
+
 def test_link_limit_and_missing_source(spark):
     chain = [(1, 2, 1.0), (2, 3, 1.0), (3, 4, 1.0), (4, 5, 1.0), (1, 5, 10.0)]
     got = dist(shortest_paths(links_of(spark, chain), 1, max_links=3))

@@ -32,7 +32,7 @@ from skein.sources.tables import read_table
 # Contractions, letters, digits, other signs (each with one space before it) and white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_PIECES = 250_000
+CACHED_PIECES = 120_000
 CACHED_PAIRS = 500_000
 
 
@@ -83,13 +83,14 @@ class TrieEncoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.fits: dict[tuple[int, int], bool] = {}
+        # By the first token times 2**20 plus the second; one number takes less memory than a pair.
+        self.fits: dict[int, bool] = {}
 
     def _can_follow(self, before: int, token: int) -> bool:
         """True if ``token`` may stand after ``before`` (-1: at a word's start)."""
         v = self.vocabulary
         pair = [token] if before < 0 else [before, token]
-        fits = self.fits[before, token] = v.merge(b"".join(v.bytes_of[t] for t in pair)) == pair
+        fits = self.fits[(before << 20) + token] = v.merge(b"".join(v.bytes_of[t] for t in pair)) == pair
         return fits
 
     def encode(self, words: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:
@@ -112,7 +113,7 @@ class TrieEncoder:
                     if token is None:
                         continue
                     before = last[at - 1] if at else -1
-                    ok = fits.get((before, token))
+                    ok = fits.get((before << 20) + token)
                     if ok or ok is None and self._can_follow(before, token):
                         last.append(token)
                         start.append(at)
@@ -145,6 +146,7 @@ class TextEncoder:
         self.place: dict[str | tuple[str], int] = {}
         self.tokens = array("i")
         self.starts = array("q", [0])
+        pa.default_memory_pool().release_unused()
 
     def _add(self, piece: str | tuple[str], tokens: Iterable[int]) -> None:
         self.place[piece] = len(self.starts) - 1

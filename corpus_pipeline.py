@@ -52,9 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with ``ids``, their tokens, and as ``text`` what these decode to."""
-    vocabulary = bpe.default_vocabulary()
-    encoded = bpe.encode(docs, vocabulary, ids="ids").withColumn("_ids", F.col("ids"))
-    return bpe.decode(encoded, vocabulary, ids="_ids")
+    return bpe.encode(docs, bpe.default_vocabulary(), decoded="text")
 
 
 STAGES = [

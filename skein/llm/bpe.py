@@ -208,23 +208,36 @@ def ship_vocabulary(spark: SparkSession, path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def _decoded(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The texts that lists of token ids stand for."""
+    bytes_of = vocabulary.bytes_of.__getitem__
+    return pa.array([b"".join(map(bytes_of, own or ())).decode("utf-8", "replace") for own in lists.to_pylist()], pa.string())
+
+
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids",
+           decoded: str | None = None) -> DataFrame:
     """``docs`` with ``text`` replaced by its token ids (array<int>); null counts as empty.
 
+    With ``decoded`` the ids are also decoded again, into a column of that name, by the same worker.
+
     ``vocabulary`` is the path of a byte-level BPE file.  Special tokens written out in a text
     become their ids, as public tokenizer libraries do by default.
     """
     name = ship_vocabulary(docs.sparkSession, vocabulary)
-    rest = docs.drop(text, ids)
+    more = [decoded] if decoded else []
+    rest = docs.drop(text, ids, *more)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(SparkFiles.get(name))
         for batch in small_batches(batches):
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], encoder.encode(batch.column(0))],
-                                             [*batch.schema.names[1:], ids])
+            lists = encoder.encode(batch.column(0))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[1:], lists, *[_decoded(lists, encoder.trie.vocabulary) for _ in more]],
+                [*batch.schema.names[1:], ids, *more])
         encoder.forget()
 
-    return docs.select(text, *rest.columns).mapInArrow(run, StructType([*rest.schema, StructField(ids, ArrayType(IntegerType()))]))
+    return docs.select(text, *rest.columns).mapInArrow(run, StructType(
+        [*rest.schema, StructField(ids, ArrayType(IntegerType())), *[StructField(c, StringType()) for c in more]]))
 
 
 def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -233,10 +246,9 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids", text: str = "t
     rest = encoded.drop(ids, text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = _vocabulary(SparkFiles.get(name)).bytes_of.__getitem__
+        known = _vocabulary(SparkFiles.get(name))
         for batch in small_batches(batches):
-            texts = [b"".join(map(bytes_of, own or ())).decode("utf-8", "replace") for own in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())],
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], _decoded(batch.column(0), known)],
                                              [*batch.schema.names[1:], text])
 
     return encoded.select(ids, *rest.columns).mapInArrow(run, StructType([*rest.schema, StructField(text, StringType())]))
@@ -251,8 +263,6 @@ def encoding_digests(spark: SparkSession, tables_dir: str, vocabulary: str | Non
     """Encode every ``documents`` text and decode it again: counts and digests of both results."""
     vocabulary = vocabulary or default_vocabulary()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = encode(docs, vocabulary).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"))
-    return decode(encoded, vocabulary).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    return encode(docs, vocabulary, decoded="decoded").select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -32,7 +32,7 @@ from skein.sources.tables import read_table
 # Contractions, letters, digits, other signs (each with one space before it) and white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_PIECES = 120_000
+CACHED_PIECES = 250_000
 CACHED_PAIRS = 500_000
 
 
@@ -229,7 +229,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(SparkFiles.get(name))
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, 1_000):
             lists = encoder.encode(batch.column(0))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], lists, *[_decoded(lists, encoder.trie.vocabulary) for _ in more]],

@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 CACHED_PIECES = 250_000
 CACHED_PAIRS = 500_000
+SLICE_TOKENS = 1_000_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -63,6 +65,10 @@ class Vocabulary:
         self.longest: dict[bytes, int] = {}
         for token in self.id_of:
             self.longest[token[-3:]] = max(self.longest.get(token[-3:], 0), len(token))
+        # All tokens' bytes in one array, and where each token's begin.
+        tokens = [self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)]
+        self.flat = np.frombuffer(b"".join(tokens), np.uint8)
+        self.starts = np.cumsum([0, *map(len, tokens)])
 
     def merge(self, text: bytes) -> list[int]:
         """Tokens of a short byte string by applying the lowest merge until none applies."""
@@ -210,8 +216,15 @@ def ship_vocabulary(spark: SparkSession, path: str) -> str:
 
 def _decoded(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The texts that lists of token ids stand for."""
-    bytes_of = vocabulary.bytes_of.__getitem__
-    return pa.array([b"".join(map(bytes_of, own or ())).decode("utf-8", "replace") for own in lists.to_pylist()], pa.string())
+    ids, starts = lists.flatten().to_numpy(zero_copy_only=False), vocabulary.starts
+    raw, sizes = [], starts[ids + 1] - starts[ids]
+    for at in range(0, len(ids), SLICE_TOKENS):
+        own = sizes[at:at + SLICE_TOKENS]
+        ends = np.cumsum(own)
+        raw.append(vocabulary.flat[np.arange(ends[-1]) + np.repeat(starts[ids[at:at + SLICE_TOKENS]] - ends + own, own)].tobytes())
+    text = b"".join(raw)
+    bounds = np.append(0, np.cumsum(sizes))[np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])].tolist()
+    return pa.array([text[a:b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])], pa.string())
 
 
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids",

@@ -153,6 +153,10 @@ def test_bpe_equals_library(docs):
     assert encoder.encode(pa.array(texts)).to_pylist() == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
     back = bpe.decode(bpe.encode(docs.withColumn("copy", F.col("text")), path), path)
     assert back.where("text != coalesce(copy, '')").isEmpty() and back.count() == docs.count()
+    # Ids in any order often join to bytes that aren't valid UTF-8.
+    lists = [[rng.randrange(library.get_vocab_size()) for _ in range(rng.randrange(6))] for _ in range(2_000)]
+    decoded = bpe.decode(docs.sparkSession.createDataFrame([(i, x) for i, x in enumerate([*lists, None])], "at int, ids array<int>"), path)
+    assert [r.text for r in decoded.orderBy("at").collect()] == [*library.decode_batch(lists, skip_special_tokens=False), ""]
 
 
 def test_toxicity_on_held_out_texts(spark, docs, empty):

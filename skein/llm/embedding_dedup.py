@@ -3,7 +3,7 @@
 Vectors are split in halves and each half gets a codebook of its own; a vector lies in the cell
 that its two nearest codes name.  A search visits cells by the sum of both codes' distances, nearest
 first.  How many cells it takes to meet the target share of true neighbours is measured on a
-bounded sample against all vectors.  Every candidate is then verified by its cosine in double
+bounded sample, against all vectors and against made-up ones that are just similar enough.  Every candidate is then verified by its cosine in double
 precision.  Vectors are compared only within their label, and equal ones only once.
 """
 
@@ -27,6 +27,8 @@ SIMILAR = 0.93
 TARGET_RECALL = 0.995
 # Vectors on which the number of cells to visit is measured.
 MEASURED = 500
+# Made-up neighbours of each of them.
+SHIFTS = 8
 CELL_VECTORS = 32
 BLOCK_VECTORS = 2_000
 
@@ -91,33 +93,62 @@ class MultiIndex:
         order = total.argsort(1, kind="stable")[:, :most]
         return near_a[np.arange(len(a))[:, None], i[order]] * b.shape[1] + near_b[np.arange(len(a))[:, None], j[order]]
 
+    def visits_to(self, unit: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        """How many cells each vector's search visits until it has been to its ``cell``."""
+        a, b = self.distances(unit)
+        rows = np.arange(len(unit))
+        far = (a[rows, cell // b.shape[1]] + b[rows, cell % b.shape[1]])[:, None]
+        return sum(((code[:, None] + b) <= far).sum(1) for code in a.T)
+
+
+def shifted(units: np.ndarray, cosine: float = SIMILAR) -> np.ndarray:
+    """Vectors of length 1 in random directions from ``units``, at ``cosine`` to them."""
+    aside = np.random.default_rng(1).normal(size=units.shape)
+    aside -= (aside * units).sum(1, keepdims=True) * units
+    return cosine * units + (1 - cosine**2) ** 0.5 * aside / np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+
+
+def _reaching(visits: np.ndarray, weights: np.ndarray, share: float) -> int:
+    """The least number of visits that ``share`` of the weight gets by with."""
+    order = visits.argsort()
+    total = weights[order].cumsum()
+    return int(visits[order][np.searchsorted(total, share * total[-1] * (1 - 1e-9))])
+
 
 def visits_needed(classes: DataFrame, index: MultiIndex, rows: int, recall: float = TARGET_RECALL) -> int:
-    """Cells a search must visit to meet the share ``recall`` of true neighbours, by a sample."""
+    """Cells a search must visit to meet the share ``recall`` of true neighbours, by a sample.
+
+    The share is met twice.  Once it is the mean over the sampled vectors that have neighbours, each
+    counting the same however many it has; a vector is no neighbour of its own.  And once it is that
+    of made-up neighbours of all sampled vectors, no more similar than they must be, so that it also
+    holds for vectors whose like are too rare to be sampled.
+    """
     share = min(1.0, MEASURED / max(rows, 1))
     sample = classes.where(F.pmod(F.xxhash64("class_id"), F.lit(1_000_000)) < share * 1_000_000).select("class_id", "label", "unit").toPandas()
     if not len(sample):
-        return 1
-    units, labels = np.stack(sample["unit"].tolist()), sample["label"].to_numpy()
-    all_cells = len(index.codes[0]) * len(index.codes[1])
+        return len(index.codes[0]) * len(index.codes[1])
+    units, labels, ids = np.stack(sample["unit"].tolist()), sample["label"].to_numpy(), sample["class_id"].to_numpy()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = np.empty((len(units), all_cells), np.int32)
-        visits = index.visits(units, all_cells)
-        np.put_along_axis(order, visits, np.arange(all_cells, dtype=np.int32)[None, :].repeat(len(units), 0), 1)
         for batch in batches:
-            own = _matrix(batch.column(1), batch.num_rows)
-            near = (units @ own.T >= SIMILAR) & (labels[:, None] == batch.column(0).to_numpy())
+            own = _matrix(batch.column(2), batch.num_rows)
+            near = ((units @ own.T >= SIMILAR) & (labels[:, None] == batch.column(1).to_numpy())
+                    & (ids[:, None] != batch.column(0).to_numpy()))
             query, found = np.nonzero(near)
-            yield pa.RecordBatch.from_arrays([pa.array(order[query, index.cells(own)[found]] + 1, pa.int32())], ["visit"])
-
-    counts = classes.select("label", "unit").mapInArrow(run, "visit int").groupBy("visit").count().orderBy("visit").collect()
-    total, seen = sum(r["count"] for r in counts), 0
-    for r in counts:
-        seen += r["count"]
-        if seen >= recall * total:
-            return r.visit
-    return 1
+            yield pa.RecordBatch.from_arrays([pa.array(query, pa.int32()), pa.array(index.cells(own)[found], pa.int64())], ["query", "cell"])
+
+    # A pair is found if either of its vectors visits the other's cell.
+    bases = np.repeat(units, SHIFTS, 0)
+    others = shifted(bases)
+    made_up = np.minimum(index.visits_to(bases, index.cells(others)), index.visits_to(others, index.cells(bases)))
+    needed = _reaching(made_up, np.ones(len(made_up)), recall)
+    true = (classes.select("class_id", "label", "unit").mapInArrow(run, "query int, cell long")
+            .groupBy("query", "cell").count().toPandas())
+    if len(true):
+        query, count = true["query"].to_numpy(), true["count"].to_numpy()
+        visits = index.visits_to(units[query], true["cell"].to_numpy())
+        needed = max(needed, _reaching(visits, count / np.bincount(query, count)[query], recall))
+    return needed
 
 
 def _pairs(table: pa.Table) -> pa.Table:

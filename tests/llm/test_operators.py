@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -201,3 +202,23 @@ def test_similar_vectors_recall(spark):
     true = {a[0]: sum(b[2] == a[2] and b[0] != a[0] and cosine(a[1], b[1]) >= 0.93 for b in usable) for a in usable}
     assert sum(true.values()) > 500 and 0.9 * sum(true.values()) <= sum(got.values()) <= sum(true.values()) + 2
     assert all(got[i] == 0 for i in range(901, 905))
+
+
+@pytest.mark.parametrize("pairs, dense", [(40, 0), (200, 900)])
+def test_rare_similar_pairs_are_found(spark, pairs, dense):
+    """Pairs near the least similarity among unrelated vectors, alone or beside one dense group."""
+    rng = np.random.default_rng(7)
+
+    def near(unit, cosine):
+        other = rng.normal(size=unit.shape)
+        other -= (other * unit).sum(1, keepdims=True) * unit
+        return cosine * unit + math.sqrt(1 - cosine**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+
+    single = rng.normal(size=(2000, 64))
+    single /= np.linalg.norm(single, axis=1, keepdims=True)
+    group = near(np.repeat(single[-1:], dense, 0), 0.995)
+    vectors = np.concatenate([single, near(single[:pairs], 0.935), group])
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    got = {r.vec_id: r.component_id for r in embedding_dedup.similar_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    assert sum(got[2000 + i] == i for i in range(pairs)) >= 0.98 * pairs

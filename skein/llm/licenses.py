@@ -1,7 +1,7 @@
 """Finding licence notices by their sentences.
 
-Sentences are normalised (lower case, only letters, digits and single spaces) and looked up among
-known licence sentences, each of which has an identifier.  What is left of a text is a short ordered
+Texts are normalised (lower case, only letters, digits and blanks) and searched for known licence
+sentences, each of which has an identifier.  A sentence may be wrapped over several lines.  What is left of a text is a short ordered
 list of identifiers, and a licence is found where that list holds the sentences of one of its rules
 in order.  Other text may stand in between; identifiers may not.
 """
@@ -13,16 +13,26 @@ from pyspark.sql import functions as F
 
 from skein.sources.tables import read_table
 
-# A sentence ends at a line break, or at a full stop, ! or ? before a blank or the end.
-SENTENCE_END = r"[\r\n]+|[.!?;:](?=\s|$)"
+# A sentence ends at a full stop, !, ?, ; or : before a blank or the end, and at a line without words.
+SENTENCE_END = r"[.!?;:](?=\s|$)|(?>\r\n|\r|\n)[^\p{L}\p{N}\r\n]*+(?=[\r\n])"
+# Stands for whatever name a notice has in its place.
+NAME = "anyname"
+# Sentences of so many words are told from other text even where nothing parts them from what stands
+# before them; shorter ones must begin a line or a sentence.
+LONG = 15
+
+GNU_TERMS = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+GNU_VERSION = "either version {} of the License, or (at your option) any later version"
 
 # Licence, then the sentences of one notice in their order.
 RULES = [
     ("MIT", ["Released under the MIT License"]),
     ("MIT", ["Licensed under the MIT License"]),
     ("MIT", ["SPDX-License-Identifier: MIT"]),
-    ("MIT", ["Permission is hereby granted, free of charge, to any person obtaining a copy",
-             "The above copyright notice and this permission notice shall be included in all copies"]),
+    ("MIT", ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
+             "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+             "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
+             "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"]),
     ("Apache-2.0", ["Licensed under the Apache License, Version 2.0"]),
     ("Apache-2.0", ["Licensed under the Apache License, Version 2.0 (the \"License\")",
                     "you may not use this file except in compliance with the License"]),
@@ -34,19 +44,23 @@ RULES = [
     ("GPL-2.0", ["This program is free software",
                  "either version 2 of the License, or (at your option) any later version"]),
     ("BSD-3-Clause", ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-                      "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"]),
+                      f"Neither the name of {NAME} may be used to endorse or promote products derived from this software without specific prior written permission"]),
     ("BSD-2-Clause", ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"]),
     ("CC-BY-4.0", ["Licensed under CC BY 4.0"]),
     ("CC-BY-SA-4.0", ["Licensed under CC BY-SA 4.0"]),
     ("CC-BY-NC-4.0", ["Licensed under CC BY-NC 4.0"]),
     ("CC-BY-4.0", ["This work is licensed under a Creative Commons Attribution 4.0 International License"]),
     ("CC0-1.0", ["This work is dedicated to the public domain"]),
+    # The usual notices have a comma or a semicolon before the version.
+    *[(name, [GNU_TERMS.format(kind) + mark + GNU_VERSION.format(version)]) for mark in (", ", "; ") for name, kind, version in [
+        ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")]],
 ]
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, with each run of anything but letters and digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def normalised(text: Column) -> Column:
+    """Lower case, with a form feed where a sentence ends, and each run of anything else but letters,
+    digits and line breaks as one space."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), SENTENCE_END, "\f"), r"[^\p{L}\p{N}\f\r\n]+", " ")
 
 
 def sentence_table(spark: SparkSession, rules: list[tuple[str, list[str]]]) -> DataFrame:
@@ -54,10 +68,22 @@ def sentence_table(spark: SparkSession, rules: list[tuple[str, list[str]]]) -> D
 
     Rule sentences are cut like any text, so one that holds a colon counts as two.
     """
-    given = spark.createDataFrame([(i, name, "\n".join(lines)) for i, (name, lines) in enumerate(rules)],
+    given = spark.createDataFrame([(i, name, ". ".join(lines)) for i, (name, lines) in enumerate(rules)],
                                   "rule int, license string, notice string")
-    return (given.select("rule", "license", F.posexplode(F.split("notice", SENTENCE_END)).alias("place", "sentence"))
-            .withColumn("sentence", normalised(F.col("sentence"))).where("sentence != ''"))
+    return (given.select("rule", "license", F.posexplode(F.split(normalised(F.col("notice")), "\f")).alias("place", "sentence"))
+            .withColumn("sentence", F.trim("sentence")).where("sentence != ''"))
+
+
+def _pattern(known: list[str]) -> str:
+    """Finds the ``known`` sentences in a normalised text, wrapped or not, the longest first."""
+
+    def one_of(sentences: list[str]) -> str:
+        words = [[r"(?s:.{1,200}?)" if w == NAME else w for w in s.split(" ")] for s in sorted(sentences, key=len, reverse=True)]
+        return "|".join(r"[ \r\n]+".join(w) for w in words) or "(?!)"
+
+    long = [s for s in known if s.count(" ") + 1 >= LONG]
+    short = one_of([s for s in known if s not in long])
+    return rf"(?<=^|[ \f\r\n])(?:{one_of(long)}|(?<=^ ?|[\f\r\n] ?)(?:{short}))(?= ?(?:[\f\r\n]|$))"
 
 
 def find_licenses(docs: DataFrame, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
@@ -74,11 +100,14 @@ def find_licenses(docs: DataFrame, rules: list[tuple[str, list[str]]] = RULES) -
     lists: dict[int, tuple[str, list[int]]] = {}
     for r in table.orderBy("rule", "place").collect():
         lists.setdefault(r.rule, (r.license, []))[1].append(number[r.sentence])
-    first_words = sorted({s[:4] for s in known})
-    sentences = F.filter(F.split(F.coalesce("text", F.lit("")), SENTENCE_END), lambda s: F.length(s) > 3)
-    candidates = F.filter(F.transform(sentences, normalised), lambda s: F.substring(s, 1, 4).isin(first_words))
     ids = F.create_map(*[F.lit(x) for s, i in number.items() for x in (s, i)])
-    met = F.filter(F.transform(candidates, lambda s: F.try_element_at(ids, s)), lambda i: i.isNotNull())
+    named = [(*s.split(NAME), i) for s, i in number.items() if NAME in s.split(" ")]
+
+    def identifier(s: Column) -> Column:
+        return F.coalesce(F.try_element_at(ids, s), *[F.when(s.startswith(start) & s.endswith(end), i) for start, end, i in named])
+
+    found_texts = F.regexp_extract_all(normalised(F.coalesce("text", F.lit(""))), F.lit(_pattern(known)), F.lit(0))
+    met = F.transform(F.transform(found_texts, lambda s: F.regexp_replace(s, r"[ \r\n]+", " ")), identifier)
     row = F.concat(F.lit(","), F.array_join("met", ","), F.lit(","))
     sequence = {rule: "," + ",".join(map(str, own)) + "," for rule, (_, own) in lists.items()}
 

@@ -187,6 +187,60 @@ def test_licenses(spark):
     assert got == {1: ["MIT"], 2: [], 3: [], 4: ["GPL-3.0"], 5: ["Apache-2.0", "CC-BY-NC-4.0"]}
 
 
+MIT = """Copyright (c) <year> <copyright holders>
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+BSD_2 = """Copyright (c) <year>, <copyright holder>
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_3 = BSD_2 + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GPL_3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+GPL_2 = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+"""
+LGPL_3 = GPL_2.replace("GNU General", "GNU Lesser General").replace("version 2", "version 3")
+
+
+@pytest.mark.parametrize("form", ["wrapped", "comment", "windows", "paragraphs", "one line"])
+def test_standard_notices(spark, form):
+    change = {"wrapped": lambda t: t, "comment": lambda t: re.sub("(?m)^", " * ", t), "windows": lambda t: t.replace("\n", "\r\n"),
+              "paragraphs": lambda t: re.sub(r"(?<!\n)\n(?!\n) *", " ", t), "one line": lambda t: " ".join(t.split())}[form]
+    notices = [("MIT", MIT), ("BSD-2-Clause", BSD_2), ("BSD-3-Clause", BSD_3), ("GPL-3.0", GPL_3), ("GPL-2.0", GPL_2), ("LGPL-3.0", LGPL_3),
+               ("BSD-3-Clause", BSD_3.replace("the copyright holder nor", "Example Inc. nor"))]
+    rows = [(i, change(text)) for i, (_, text) in enumerate(notices)]
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(notices)}
+
+
 def test_similar_vectors_recall(spark):
     rng = random.Random(4)
     centres = [[rng.gauss(0, 1) for _ in range(16)] for _ in range(120)]

@@ -23,7 +23,7 @@ from skein.llm.words import small_batches, text_bytes, word_hashes
 from skein.session import cut_lineage
 from skein.sources.tables import read_table
 
-# Labelled rows that a model is fitted on at most, taken by a hash of the id.
+# Labelled rows that trees and calibration are fitted on at most, taken by a hash of the id.
 FIT_ROWS = 20_000
 THRESHOLD = 0.7
 # A lexicon word stands in this share of toxic texts at least, so the lexicon's size is bounded by
@@ -125,26 +125,36 @@ class ToxicityModel:
         """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``) where ``usable``.
 
         A document labelled more than once is toxic if any label says so; null labels don't count.
-        Lexicon and trees learn from four fifths of the rows, calibration from the rest.  Without
-        both kinds of label the model gives every text the share of toxic rows.
+        The lexicon learns from all rows but those of the calibration; trees and calibration learn from
+        a sample of ``most_rows``, four fifths and one.  Both kinds of label get half of the sample, or
+        what there is of them, and calibration weighs them by their true share.  Without two rows of
+        each kind the model gives every text the share of toxic rows.
         """
         own = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & usable)
                .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
-        share = min(1.0, most_rows / max(own.count(), 1))
-        part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-        own = own.where(part < share * 1_000_000)
-        rows = cut_lineage(docs.select("doc_id", "text").join(own, "doc_id"))
-        trained = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) > 0
-        kinds = rows.groupBy(trained.alias("trained")).agg(F.avg("toxic").alias("rate"), F.count(F.lit(1)).alias("n")).collect()
-        rate = sum(r.rate * r.n for r in kinds) / max(1, sum(r.n for r in kinds))
-        if len(kinds) < 2 or any(r.rate in (0, 1) for r in kinds):
+        labelled = docs.select("doc_id", "text").join(own, "doc_id")
+        sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+        toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+        rate = toxic / max(1, toxic + clean)
+
+        def by_kind(if_toxic: float, if_clean: float) -> Column:
+            return F.when(F.col("toxic") == 1, F.lit(if_toxic)).otherwise(F.lit(if_clean))
+
+        share = by_kind(*[min(1.0, max(most_rows / 2, most_rows - other) / max(n, 1)) for n, other in ((toxic, clean), (clean, toxic))])
+        drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000
+        part = F.xxhash64("doc_id", F.lit(1))
+        ends = {r.toxic: r for r in labelled.where(drawn).groupBy("toxic").agg(F.min(part).alias("least"), F.max(part).alias("most")).collect()}
+        if len(ends) < 2 or any(r.least == r.most for r in ends.values()):
             return cls([], None, None, rate)
-        lexicon = learn_lexicon(rows.where(trained))
-        fit = cut_lineage(with_features(rows, lexicon).select(
-            "doc_id", "toxic", array_to_vector("_features").alias("features")))
-        trees = GBTClassifier(featuresCol="features", labelCol="toxic", maxDepth=4, maxIter=20, stepSize=0.2, seed=1).fit(fit.where(trained))
-        held = trees.transform(fit.where(~trained)).select("toxic", vector_to_array("probability")[1].alias("raw"))
-        calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(held)
+        # The ends make sure that either part has rows of both kinds.
+        held_out = drawn & ((part == by_kind(ends[1].least, ends[0].least))
+                            | (F.pmod(part, F.lit(5)) == 0) & (part != by_kind(ends[1].most, ends[0].most)))
+        lexicon = learn_lexicon(labelled.where(~held_out))
+        fit = cut_lineage(with_features(labelled.where(drawn), lexicon).select(
+            "doc_id", "toxic", array_to_vector("_features").alias("features"), (1 / share).alias("weight"), held_out.alias("held_out")))
+        trees = GBTClassifier(featuresCol="features", labelCol="toxic", maxDepth=4, maxIter=20, stepSize=0.2, seed=1).fit(fit.where("not held_out"))
+        held = trees.transform(fit.where("held_out")).select("toxic", "weight", vector_to_array("probability")[1].alias("raw"))
+        calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", weightCol="weight", predictionCol="score").fit(held)
         return cls(lexicon, trees, calibration, rate)
 
     def score(self, docs: DataFrame, text: str = "text", score: str = "score") -> DataFrame:

@@ -179,6 +179,16 @@ def test_toxicity_on_held_out_texts(spark, docs, empty):
     assert toxicity.ToxicityModel.fit(docs, table.limit(0), F.lit(True)).score(empty, score="toxic").count() == 0
 
 
+def test_rare_toxic_labels_are_learned_from(spark):
+    """Made-up texts: one in a hundred is toxic, and the sample holds a twentieth of all."""
+    rng = random.Random(3)
+    rows = [(i, " ".join([*words(rng, 20), *(["grobian", "lout"] if i % 100 == 0 else [])]), int(i % 100 == 0)) for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.ToxicityModel.fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"), F.lit(True), most_rows=200)
+    means = {r.toxic: r.score for r in model.score(table).groupBy("toxic").agg(F.avg("score").alias("score")).collect()}
+    assert means[1] > 0.8 and means[0] < 0.05
+
+
 def test_licenses(spark):
     rows = [(1, "Code.\nReleased under the MIT License.\nEnd"), (2, "mit license"), (3, None),
             (4, "This program is free software; you may\neither version 3 of the License, or (at your option) any later version."),

@@ -9,8 +9,10 @@ batches, never single rows.
   phases: ``partial`` on the rows of a key that lie in one input partition, then the final function
   on the partial results of that key.  A key holding a third of all rows is then spread over many
   tasks instead of being loaded into one.
-* ``cogroup``: a function over one key's rows from two tables.  It loads both groups of a key
-  at once, so it suits keys of bounded size.
+* ``cogroup``: a function over one key's rows from two tables.  With ``partials`` given it also runs in
+  two phases: a partial function per table condenses each key's rows batch by batch where they lie,
+  and the final function gets both tables' partial results.  Without, it loads both groups of a key at
+  once, which suits keys of bounded size.
 """
 
 from __future__ import annotations
@@ -64,8 +66,30 @@ def reduce_groups(df: DataFrame, key: str, fn: PandasFn, schema: str,
     return partials.select(*partial_cols).groupBy(key).applyInPandas(fn, schema)
 
 
+def _condensed(df: DataFrame, key: str, partial: PandasFn, schema: str) -> DataFrame:
+    """``partial`` applied to each key's rows of each batch; no row is shuffled."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield pd.concat([partial(rows) for _, rows in batch.groupby(key, dropna=False)])
+
+    return df.mapInPandas(run, schema)
+
+
 def cogroup(left: DataFrame, right: DataFrame, key: str,
-            fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``fn(left_rows, right_rows)`` to each key's rows from both tables."""
+            fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str,
+            partials: tuple[PandasFn, PandasFn] | None = None,
+            partial_schemas: tuple[str, str] | None = None) -> DataFrame:
+    """Apply ``fn(left_rows, right_rows)`` to each key's rows from both tables.
+
+    ``fn`` is also called for keys that only one table has, with no rows for the other; null keys are one
+    key.  With ``partials``, one function per table, ``fn`` gets their results (which keep the key column)
+    instead of the rows, and a busy key's rows are spread over all tasks that read them.
+    """
+    if partials is not None:
+        if partial_schemas is None:
+            raise ValueError("partial_schemas is required with partials")
+        left, right = (_condensed(df, key, partial, columns)
+                       for df, partial, columns in zip((left, right), partials, partial_schemas))
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInPandas(fn, schema)
-

@@ -11,12 +11,14 @@ shows as a cycle of predecessors after some rounds and from then on, so the job
 8, 16, 32, ... rounds and fails instead of returning rows.
 
 Links with a NULL weight are not links; parallel links are collapsed to the cheapest before the
-loop.  Only reached vertices are kept in the working state (distances are finite there); the
+loop.  Only reached vertices have a stored distance, and a round stores only those it improved; the
 result gives every vertex of the graph a row, with positive infinity when it is unreachable.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,25 +39,51 @@ def cheapest_links(links: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.min("weight").alias("weight")))
 
 
-def relax_round(layout: EdgeLayout, dist: DataFrame) -> DataFrame:
-    """One synchronous round over the state ``(id, distance, changed)`` and maybe ``via``.
+class Distances:
+    """The best distance of every reached vertex, kept as the rows that each round improved.
+
+    A round stores only what it changed.  ``FAN`` tables of one level are merged into one of the next,
+    so a lookup reads few tables and a row is written again only once a level.  Rows are
+    ``(id, distance)`` and maybe ``via``, the vertex that the best path comes from.
+    """
+
+    FAN = 8
+
+    def __init__(self, start: DataFrame) -> None:
+        self.tables: list[tuple[int, DataFrame]] = [(0, start)]
+
+    def add(self, improved: DataFrame) -> None:
+        """Take the stored rows of a round, each with a lower distance than its vertex had."""
+        self.tables.append((0, improved))
+        while len(last := self.tables[-self.FAN:]) == self.FAN and last[0][0] == last[-1][0]:
+            self.tables[-self.FAN:] = [(last[0][0] + 1, cut_lineage(self._best([table for _, table in last])))]
+
+    @staticmethod
+    def _best(tables: list[DataFrame]) -> DataFrame:
+        rows = reduce(DataFrame.union, tables)
+        via = [F.min_by("via", "distance").alias("via")] if "via" in rows.columns else []
+        return rows.groupBy("id").agg(F.min("distance").alias("distance"), *via)
+
+    def current(self) -> DataFrame:
+        """One row per reached vertex."""
+        return self._best([table for _, table in self.tables])
+
+
+def relax_round(layout: EdgeLayout, frontier: DataFrame, known: Distances) -> DataFrame:
+    """One synchronous round: the vertices whose distance drops, with the new distance.
 
-    The vertices that changed last round relax their out-links; candidates are reduced to one
-    minimum per destination (a partial aggregation) and merged into the state with one full outer
-    join.  ``changed`` marks the vertices whose distance dropped in this round, ``via`` the vertex
-    that the best path comes from.
+    The vertices in ``frontier`` (those that changed last round) relax their out-links.  Candidates are
+    reduced to one minimum per destination (a partial aggregation) and compared with the known distances.
     """
-    traced = "via" in dist.columns
-    frontier = dist.where(F.col("changed")).select("id", F.col("distance").alias("d"))
+    traced = "via" in frontier.columns
+    start = frontier.select("id", F.col("distance").alias("d"), *([F.col("id").alias("from")] if traced else []))
     cost = F.col("d") + F.col("weight")
-    steps = layout.join_state(frontier) if not traced else layout.join_state(frontier.withColumn("from", F.col("id")))
-    candidates = (steps.groupBy(F.col("dst").alias("id"))
+    candidates = (layout.join_state(start).groupBy(F.col("dst").alias("id"))
                   .agg(F.min(cost).alias("cand"), *([F.min_by("from", cost).alias("cand_via")] if traced else [])))
-    better = F.col("cand").isNotNull() & (F.col("distance").isNull() | (F.col("cand") < F.col("distance")))
-    return (dist.drop("changed").join(candidates, "id", "full_outer")
-            .select("id", F.when(better, F.col("cand")).otherwise(F.col("distance")).alias("distance"),
-                    better.alias("changed"),
-                    *([F.when(better, F.col("cand_via")).otherwise(F.col("via")).alias("via")] if traced else [])))
+    old = known.current().select("id", "distance")
+    return (candidates.join(old, "id", "left")
+            .where(F.col("distance").isNull() | (F.col("cand") < F.col("distance")))
+            .select("id", F.col("cand").alias("distance"), *([F.col("cand_via").alias("via")] if traced else [])))
 
 
 def has_cycle(steps: DataFrame) -> bool:
@@ -83,25 +111,22 @@ def shortest_paths(links: DataFrame, source: int, max_links: int | None = None,
     layout = EdgeLayout.build(cheapest_links(links))
     lowest = layout.edges.agg(F.min("weight")).first()[0] if max_links is None else None
     traced = lowest is not None and lowest < 0
-    # State of reached vertices only; the source starts reached (when it is a vertex at all).
-    dist = cut_lineage(vertices.where(F.col("id") == F.lit(source))
-                       .select("id", F.lit(0.0).alias("distance"), F.lit(True).alias("changed"),
-                               *([F.lit(None).cast("long").alias("via")] if traced else [])))
+    # The source starts reached (when it is a vertex at all).
+    frontier = cut_lineage(vertices.where(F.col("id") == F.lit(source))
+                           .select("id", F.lit(0.0).alias("distance"), *([F.lit(None).cast("long").alias("via")] if traced else [])))
+    known = Distances(frontier)
     rounds, check_at = 0, 8
-    active = not dist.isEmpty()
-    while active and (max_links is None or rounds < max_links):
-        nxt = cut_lineage(relax_round(layout, dist))
-        if nxt.where(F.col("changed")).isEmpty():
-            break
+    while not frontier.isEmpty() and (max_links is None or rounds < max_links):
+        frontier = cut_lineage(relax_round(layout, frontier, known))
+        known.add(frontier)
         rounds += 1
-        dist = nxt
         if traced and rounds == check_at:
             check_at *= 2
-            if has_cycle(dist):
+            if has_cycle(known.current()):
                 layout.release()
                 raise NegativeCycleError(f"a negative cycle is reachable from vertex {source}")
     layout.release()
-    return (vertices.join(dist.select("id", "distance"), "id", "left")
+    return (vertices.join(known.current().select("id", "distance"), "id", "left")
             .select("id", F.coalesce(F.col("distance"), F.lit(INFINITY)).alias("distance")))
 
 

@@ -6,6 +6,10 @@ agree) in ``[0, n_salts)``; rows of ``small`` for that key are repeated once per
 on ``(key, salt)``.  Every big row still meets every small row of its key, so the result is exactly
 the plain join, but a hot key is spread over ``n_salts`` tasks.  ``big`` is scanned once.
 
+``join_in_place(big, small, key, hot)`` suits small tables with one row per key: the rows of hot keys stay
+where they are and meet a broadcast of just those keys' rows, and only the others are shuffled.  Nothing
+is then gathered even if one and the same row repeats a billion times.
+
 The hot-key table ``(hot_key, n_salts)`` is broadcast.  Its size is bounded by the threshold: with
 ``split_threshold`` no more than four keys a partition can be hot.
 """
@@ -63,3 +67,16 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, how:
     cond = (F.col(key) == F.col("_small_key")) & (F.col("_big_salt") == F.col("_small_salt"))
     out = b.join(s, cond, how)
     return out.select(*[F.col(c) for c in big.columns], *[F.col(c) for c in small.columns if c != sk])
+
+
+def join_in_place(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
+    """``big`` joined to ``small`` (one row per ``key``); rows with hot keys are not shuffled.
+
+    ``how`` is ``inner`` or ``left``; the result has ``big``'s columns then ``small``'s without ``key``.
+    ``hot`` comes from ``hot_keys``, whose threshold bounds what is broadcast.  ``big`` is read twice.
+    """
+    keys = hot.select(F.col("hot_key").alias(key))
+    hot_rows = keys.join(small, key, how)
+    columns = [*big.columns, *(c for c in small.columns if c != key)]
+    in_place = big.join(F.broadcast(hot_rows), key).select(*columns)
+    return big.join(F.broadcast(keys), key, "left_anti").join(small, key, how).select(*columns).union(in_place)

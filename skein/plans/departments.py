@@ -5,8 +5,8 @@ head counts and nested rows.
 many-to-many (some departments are listed twice under different names) and NULL ``dno`` never
 matches.  Names are never trimmed or case-folded.
 
-The department table is small and is broadcast after a row-count check; employees are never
-shuffled for the join, so a department holding a quarter of all employees causes no skew.
+Spark broadcasts the department table while it is small, so employees are not shuffled for the join
+and a department holding a quarter of them causes no skew.
 """
 
 from __future__ import annotations
@@ -163,6 +163,37 @@ FROM e FULL OUTER JOIN d ON e.dno = d.dno
 """
 
 
+def _row_count(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows[["dno"]].head(1).assign(n=len(rows))
+
+
+def _audit(employees: pd.DataFrame, departments: pd.DataFrame) -> pd.DataFrame:
+    own = (employees if len(employees) else departments)[["dno"]].head(1)
+    n_employees, n_departments = int(employees["n"].sum()), int(departments["n"].sum())
+    # A missing number matches nothing, not even another missing one.
+    pairs = 0 if own["dno"].isna().any() else n_employees * n_departments
+    return own.assign(n_employees=n_employees, n_departments=n_departments, n_pairs=pairs)
+
+
+def employee_department_join_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the join of employees and departments loses or multiplies rows.
+
+    Per department number of either table: its rows in both, and the rows that the join makes of them.
+    """
+    sides = [read_table(spark, tables_dir, t).select("dno") for t in ("employees", "departments")]
+    return cogroup(*sides, "dno", _audit, "dno int, n_employees bigint, n_departments bigint, n_pairs bigint",
+                   partials=(_row_count, _row_count), partial_schemas=("dno int, n bigint",) * 2)
+
+
+EMPLOYEE_DEPARTMENT_JOIN_AUDIT_SQL = """
+WITH e AS (SELECT dno, count(*) AS n FROM employees GROUP BY dno),
+d AS (SELECT dno, count(*) AS n FROM departments GROUP BY dno)
+SELECT coalesce(e.dno, d.dno) AS dno, coalesce(e.n, 0) AS n_employees, coalesce(d.n, 0) AS n_departments,
+       CASE WHEN e.dno = d.dno THEN e.n * d.n ELSE 0 END AS n_pairs
+FROM e FULL OUTER JOIN d ON e.dno IS NOT DISTINCT FROM d.dno
+"""
+
+
 def department_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employee rows per department row (dno, name), departments without employees included."""
     counts = (read_table(spark, tables_dir, "employees").where(F.col("dno").isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skein.functions.formatting import comma_line, tab_line, tuple_line
 from skein.operators import degrees
 from skein.operators.relational import merge_counts, partial_counts, sort_by, top_k
-from skein.operators.skew import hot_keys, salted_join, split_threshold
+from skein.operators.skew import hot_keys, join_in_place, split_threshold
 from skein.session import cut_lineage, shuffle_partitions
 from skein.sources.tables import follow_edges, read_table
 
@@ -215,14 +215,15 @@ def edges_with_source_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every follow edge with its follower's out-degree attached.
 
     The degree table is computed once (one scan of the edges) and stored; it also says which
-    followers are hot, so their edges are salted across several join tasks (``salted_join``).
+    followers are hot, so their edges are joined where they lie (``join_in_place``), however often
+    one pair repeats.
     """
     edges = follow_edges(spark, tables_dir)
     deg = cut_lineage(degrees.out_degrees(edges).select(F.col("id").alias("src"),
                                                         F.col("degree").alias("src_degree")))
     split = split_threshold(_total(deg, "src_degree"), shuffle_partitions(spark))
     hot = hot_keys(deg, "src", "src_degree", split)
-    return salted_join(edges, deg, "src", hot).select("src", "dst", "src_degree")
+    return join_in_place(edges, deg, "src", hot).select("src", "dst", "src_degree")
 
 
 def _total(table: DataFrame, col: str) -> int:
@@ -239,9 +240,9 @@ FROM follow_edges e JOIN (""" + OUT_DEGREES_SQL + """) d ON e.follower_id = d.id
 def edge_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every follow edge with the out-degrees of both endpoints (0 for a vertex that follows nobody).
 
-    Out- and in-degrees come from one scan and are stored once.  Both joins split their hot keys
-    by these exact counts: heavy followers on the source side, heavily followed accounts on the
-    destination side.
+    Out- and in-degrees come from one scan and are stored once.  Neither join shuffles the
+    edges of its hot keys, which these exact counts name: heavy followers on the source side, heavily
+    followed accounts on the destination side.
     """
     edges = follow_edges(spark, tables_dir)
     deg = cut_lineage(degrees.degree_table(edges))
@@ -250,9 +251,9 @@ def edge_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                          F.col("out_degree").alias("src_degree"))
     dst_deg = deg.select(F.col("id").alias("dst"), F.col("out_degree").alias("dst_degree"),
                          F.col("in_degree"))
-    with_src = salted_join(edges, src_deg, "src", hot_keys(src_deg, "src", "src_degree", split))
-    with_dst = salted_join(with_src, dst_deg.drop("in_degree"), "dst",
-                           hot_keys(dst_deg, "dst", "in_degree", split))
+    with_src = join_in_place(edges, src_deg, "src", hot_keys(src_deg, "src", "src_degree", split))
+    with_dst = join_in_place(with_src, dst_deg.drop("in_degree"), "dst",
+                             hot_keys(dst_deg, "dst", "in_degree", split))
     return with_dst.select("src", "dst", "src_degree", "dst_degree")
 
 

@@ -64,3 +64,17 @@ def test_layout_join_shuffles_only_the_state(spark, sf001):
     # The bucketed edge scan feeds the join directly: the only exchange is the state's.
     assert "Bucketed: true" in plan
     assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_messages_that_ignore_the_destination_join_edges_once(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from skein.operators.layout import EdgeLayout
+    from skein.operators.pregel import messages_along_edges, messages_from_sources
+    from skein.sources.tables import follow_edges
+    layout = EdgeLayout.build(follow_edges(spark, sf001))
+    state = spark.range(0, 100).select("id", F.lit(1.0).alias("attr"), (F.col("id") % 2 == 0).alias("fresh"))
+    joins = [plan_of(f(layout, state, [], lambda s, e, d: s, F.sum, "either")).count("Left keys [1]: [dst")
+             for f in (messages_from_sources, messages_along_edges)]
+    layout.release()
+    assert joins == [0, 1]

@@ -20,6 +20,7 @@ CASES = [
     (dp.employee_department_join_script, dp.EMPLOYEE_DEPARTMENT_JOIN_SCRIPT_SQL),
     (dp.employee_department_join_sql, dp.EMPLOYEE_DEPARTMENT_JOIN_SQL_SQL),
     (dp.cogroup_employees_departments, dp.COGROUP_EMPLOYEES_DEPARTMENTS_SQL),
+    (dp.employee_department_join_audit, dp.EMPLOYEE_DEPARTMENT_JOIN_AUDIT_SQL),
     (dp.department_headcount, dp.DEPARTMENT_HEADCOUNT_SQL),
     (ms.keyed_mean, ms.KEYED_MEAN_SQL),
     (ms.sum_by_key, ms.SUM_BY_KEY_SQL),
@@ -63,6 +64,24 @@ def test_join_example(spark):
     assert sorted(tuple(r) for r in got) == want
 
 
+def test_cogroup_condenses_a_busy_key_where_its_rows_lie(spark):
+    busy = spark.range(0, 4_000, numPartitions=8).select(F.when(F.col("id") % 10 > 0, 1).cast("int").alias("dno"))
+    other = spark.createDataFrame([(1,), (1,), (7,), (None,)], "dno int")
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows[["dno"]].head(1).assign(n=len(rows))
+
+    def both(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([a, b])[["dno"]].head(1).assign(slices=len(a), a=int(a["n"].sum()), b=int(b["n"].sum()))
+
+    rows = cogroup(busy, other, "dno", both, "dno int, slices int, a long, b long",
+                   partials=(count, count), partial_schemas=("dno int, n long",) * 2).collect()
+    # The final function sees one row per slice of the busy key, never its 3,600 rows.
+    assert {tuple(r) for r in rows} == {(1, 8, 3_600, 2), (None, 8, 400, 1), (7, 0, 0, 1)}
+    with pytest.raises(ValueError, match="partial_schemas"):
+        cogroup(busy, other, "dno", both, "dno int", partials=(count, count))
+
+
 def test_tagged_union_keeps_shapes(spark):
     a = spark.createDataFrame([(1, "x")], "k int, s string")
     b = spark.createDataFrame([(2.5,)], "d double")

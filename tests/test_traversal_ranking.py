@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from skein.operators.degrees import vertex_ids
 from skein.operators.layout import EdgeLayout
 from skein.operators.pagerank import pagerank
+from skein.operators.pregel import propagate
 from skein.operators.traversal import hop_distances
 from skein.plans import ranking, traversals
 from tests.compare import assert_same_rows, duck
@@ -89,6 +92,17 @@ def test_message_passing_equals_pagerank(spark, sf001):
     assert a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], rel=1e-9) for k in a)
 
 
+@pytest.mark.parametrize("active", ["either", "out"])
+def test_messages_are_the_same_with_and_without_the_destination(spark, active):
+    """Smallest reachable id, with a vertex whose value falls late; both forms must pass the same messages."""
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (4, 2), (9, 4), (9, 9), (7, 8), (0, 9)], "src long, dst long")
+    vertices = vertex_ids(edges).select("id", F.col("id").alias("attr"))
+    runs = [propagate(vertices, edges, F.lit(None).cast("long"), lambda attr, msg: F.least(attr, msg) + F.when(msg.isNull(), 0).otherwise(1),
+                      lambda s, e, d: s, F.min, max_iter=5, active=active, uses_dst=uses_dst) for uses_dst in (True, False)]
+    with_dst, without = ({r.id: r.attr for r in state.collect()} for state, _ in runs)
+    assert with_dst == without and runs[0][1] == runs[1][1]
+
+
 CASES = [
     (traversals.hop_distances, traversals.HOP_DISTANCES_SQL, False),
     (traversals.one_hop_expansion, traversals.ONE_HOP_EXPANSION_SQL, False),

@@ -6,9 +6,11 @@ import math
 
 import pytest
 
-from skein.operators.paths import NegativeCycleError, improving_links, shortest_paths
+from skein.operators.layout import EdgeLayout
+from skein.operators.paths import Distances, NegativeCycleError, improving_links, relax_round, shortest_paths
 from skein.operators.traversal import hop_distances
 from skein.plans import weighted
+from skein.session import cut_lineage
 from tests.compare import assert_same_rows, duck
 
 
@@ -94,3 +96,19 @@ CASES = [
 def test_query_matches_sql(spark, request, folder, query, sql):
     tables = request.getfixturevalue(folder)
     assert_same_rows(query(spark, tables), duck(tables, sql), digits=9)
+
+
+def test_a_round_stores_only_what_it_improved(spark):
+    """A star of 3,000 vertices with a short chain behind it: later rounds change one vertex each."""
+    star = [(0, i, 1.0) for i in range(1, 3_001)]
+    chain = [(i, i + 1, 0.25) for i in range(5_000, 5_012)]
+    layout = EdgeLayout.build(links_of(spark, star + chain + [(1, 5_000, 1.0), (5_001, 2, -0.0)]))
+    frontier = cut_lineage(spark.createDataFrame([(0, 0.0)], "id long, distance double"))
+    known, sizes = Distances(frontier), []
+    for _ in range(12):
+        frontier = cut_lineage(relax_round(layout, frontier, known))
+        known.add(frontier)
+        sizes.append(frontier.count())
+    layout.release()
+    assert sizes == [3_000] + [1] * 11
+    assert known.current().count() == 3_012 and len(known.tables) < 8

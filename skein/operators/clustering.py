@@ -1,9 +1,10 @@
 """k-means on DataFrames: candidate pairing, nearest-centroid assignment, one update step and
 training to convergence.
 
-The driver holds the centroids and sends them along as one broadcast row, so every point meets
-every centroid inside one expression: no shuffle of points, and the same compiled code in every
-step.  Each step then aggregates sums and counts per cluster (a partial aggregation with one row
+The driver holds the centroids and sends them along as one broadcast row: no shuffle of points, and
+the same compiled code in every step.  The row also holds a grid over the points, with about as many
+cells as there are centroids; each cell lists those that can be nearest to a point in it.  So a point
+meets only a few centroids, however many there are, and the result is exact.  Each step then aggregates sums and counts per cluster (a partial aggregation with one row
 per cluster per partition), and only the new centroids return to the driver for the next step.
 
 Distances are squared Euclidean.  Ties go to the smaller cluster id (the distance/cluster pair is
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,49 @@ def with_centroids(points: DataFrame, cents: list[Centroid], column: str = "cent
     return points.crossJoin(F.broadcast(row))
 
 
+@dataclass(frozen=True)
+class Box:
+    """The least rectangle that holds all points with finite coordinates."""
+
+    x: float
+    y: float
+    width: float
+    height: float
+
+    @classmethod
+    def of(cls, points: DataFrame) -> "Box":
+        finite = lambda c: F.when(~F.isnan(c) & (F.abs(c) < float("inf")), F.col(c))
+        low_x, high_x, low_y, high_y = points.agg(*(f(finite(c)) for c in ("x", "y") for f in (F.min, F.max))).first()
+        if low_x is None or low_y is None:
+            return cls(0.0, 0.0, 1.0, 1.0)
+        return cls(low_x, low_y, (high_x - low_x) or 1.0, (high_y - low_y) or 1.0)
+
+
+def reachable(cents: list[Centroid], box: Box, side: int) -> list[list[int]]:
+    """Per cell of a grid of ``side`` by ``side`` over ``box``: the places of centroids nearest to some point.
+
+    A centroid is listed unless another one is closer to the whole cell than it is to any of its
+    points.  One more list, for points outside the grid, holds all centroids.
+    """
+    x, y = np.array([c.x for c in cents]), np.array([c.y for c in cents])
+
+    def gaps(at: np.ndarray, start: float, length: float) -> tuple[np.ndarray, np.ndarray]:
+        """Least and greatest distance of each centroid to each strip of the grid along one axis."""
+        step = length / side
+        # A little wider than the strip, as rounding may put a point next door.
+        low = start + step * (np.arange(side)[:, None] - 1e-6)
+        high = low + step * (1 + 2e-6)
+        return np.maximum(np.maximum(low - at, at - high), 0), np.maximum(np.abs(at - low), np.abs(at - high))
+
+    (near_x, far_x), (near_y, far_y) = gaps(x, box.x, box.width), gaps(y, box.y, box.height)
+    lists = []
+    for i in range(side):
+        least = near_x[i] ** 2 + near_y**2
+        surely = (far_x[i] ** 2 + far_y**2).min(1, keepdims=True)
+        lists += [np.flatnonzero(row).tolist() for row in ~(least > surely * (1 + 1e-9))]
+    return [*lists, list(range(len(cents)))]
+
+
 def _distance(c: Column) -> Column:
     return squared_distance(F.col("x"), F.col("y"), c["x"], c["y"])
 
@@ -59,34 +104,66 @@ def candidates(points: DataFrame, cents: list[Centroid]) -> DataFrame:
     return with_centroids(usable_points(points), cents).select("point_id", "x", "y", cand.alias("candidates"))
 
 
-def nearest(cents: str = "cents") -> Column:
-    """``struct(distance, cluster)`` of the nearest centroid to the row's ``(x, y)``.
+def _nearest(box: Box, side: int) -> Column:
+    """``struct(distance, cluster)`` of the centroid nearest to ``(x, y)``, among those its cell lists.
 
     Structs compare field by field, so the least one has the smallest distance and, among equal
     distances, the smallest cluster id.
     """
-    return F.array_min(F.transform(cents, lambda c: F.struct(_distance(c).alias("distance"), c["cluster"].alias("cluster"))))
+
+    def strip(at: str, start: float, length: float) -> Column:
+        return F.least(F.floor((F.col(at) - start) / length * side), F.lit(side - 1))
+
+    def measured(place: Column) -> Column:
+        own = F.col("_cents")[place]
+        return F.struct(_distance(own).alias("distance"), own["cluster"].alias("cluster"))
+
+    inside = F.col("x").between(box.x, box.x + box.width) & F.col("y").between(box.y, box.y + box.height)
+    cell = F.when(inside, strip("x", box.x, box.width) * side + strip("y", box.y, box.height)).otherwise(side * side)
+    return F.array_min(F.transform(F.col("_cells")[cell.cast("int")], measured))
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The grid in which points look for their nearest of ``side * side`` centroids or so."""
+
+    box: Box
+    side: int
+    nearest: Column
+
+    @classmethod
+    def over(cls, points: DataFrame, n_centroids: int) -> "Grid":
+        box, side = Box.of(points), max(1, round(n_centroids**0.5))
+        return cls(box, side, _nearest(box, side))
+
+    def find(self, points: DataFrame, cents: list[Centroid], column: str = "nearest") -> DataFrame:
+        """``points`` with ``struct(distance, cluster)`` of their nearest centroid."""
+        row = points.sparkSession.createDataFrame(
+            [([(c.cluster, c.x, c.y) for c in cents], reachable(cents, self.box, self.side))],
+            "_cents array<struct<cluster:int,x:double,y:double>>, _cells array<array<int>>", verifySchema=False)
+        return points.crossJoin(F.broadcast(row)).select(*points.columns, self.nearest.alias(column))
 
 
 def assign(points: DataFrame, cents: list[Centroid]) -> DataFrame:
     """``(point_id, cluster, distance)``: each usable point's nearest centroid."""
-    return (with_centroids(usable_points(points), cents).select("point_id", nearest().alias("n"))
-            .select("point_id", F.col("n.cluster").alias("cluster"), F.col("n.distance").alias("distance")))
+    points = usable_points(points)
+    return (Grid.over(points, len(cents)).find(points, cents)
+            .select("point_id", F.col("nearest.cluster").alias("cluster"), F.col("nearest.distance").alias("distance")))
 
 
-def _cluster_stats(points: DataFrame, cents: list[Centroid]) -> list:
+def _cluster_stats(points: DataFrame, cents: list[Centroid], grid: Grid) -> list:
     """Per cluster under ``cents``: point count, mean x and y."""
     if not cents:
         raise ValueError("k-means needs at least one centroid")
-    return (with_centroids(usable_points(points), cents).select(nearest()["cluster"].alias("cluster"), "x", "y")
+    return (grid.find(points, cents).select(F.col("nearest.cluster").alias("cluster"), "x", "y")
             .groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"))
             .collect())
 
 
-def _same_assignment(points: DataFrame, cents: list[Centroid], previous: list[Centroid]) -> bool:
+def _same_assignment(points: DataFrame, cents: list[Centroid], previous: list[Centroid], grid: Grid) -> bool:
     """True if every point has the same nearest centroid in both lists."""
-    both = with_centroids(with_centroids(points, cents), previous, "previous")
-    return both.where(nearest()["cluster"] != nearest("previous")["cluster"]).isEmpty()
+    both = grid.find(grid.find(points, cents), previous, "before")
+    return both.where(F.col("nearest.cluster") != F.col("before.cluster")).isEmpty()
 
 
 def _moved(cents: list[Centroid], stats: list) -> tuple[list[Centroid], dict[int, int]]:
@@ -98,7 +175,8 @@ def _moved(cents: list[Centroid], stats: list) -> tuple[list[Centroid], dict[int
 
 def step(points: DataFrame, cents: list[Centroid]) -> tuple[list[Centroid], dict[int, int]]:
     """One Lloyd step: new centroids (means of their points) and the point count per cluster."""
-    return _moved(cents, _cluster_stats(points, cents))
+    points = usable_points(points)
+    return _moved(cents, _cluster_stats(points, cents, Grid.over(points, len(cents))))
 
 
 def train(points: DataFrame, cents: list[Centroid], max_steps: int = 50):
@@ -111,12 +189,13 @@ def train(points: DataFrame, cents: list[Centroid], max_steps: int = 50):
     steps = 0
     # Every step reads the same points: keep the usable coordinates cached while training.
     points = usable_points(points).select("x", "y").persist()
+    grid = Grid.over(points, len(cents))
     while steps < max_steps:
         before = counts
-        new, counts = _moved(cents, _cluster_stats(points, cents))
+        new, counts = _moved(cents, _cluster_stats(points, cents, grid))
         steps += 1
         # Points can only have stayed where they were if no cluster's count has changed.
-        unchanged = previous is not None and counts == before and _same_assignment(points, cents, previous)
+        unchanged = previous is not None and counts == before and _same_assignment(points, cents, previous, grid)
         previous, cents = cents, new
         if unchanged:
             break

@@ -14,13 +14,17 @@ merged.  Consequently:
   is simply written again);
 * merging a batch costs work proportional to that day's rows, not to the whole table.
 
-Compaction keeps reads cheap: once ``compact_every`` merged days are not yet folded in, their
-sum with the previous base is written as a new base (``base=<n>/counts``) together with the list
-of days it covers (``base=<n>/days``, written last, so a base without it is ignored).  A read
-takes the latest complete base plus the deltas of the days it does not cover.
-
-Every run looks at the whole input for days that aren't merged yet, counts all of them in one pass
-and commits them in day order.  Rows that arrive for a day after its merge are not picked up.
+Late rows.  About one follow in fifty arrives days after it happened, when its day is merged already.
+Every run compares each day's rows in the input with the rows its deltas hold.  Where they differ, the
+day is counted again and the difference per follower is written as a *correction*, a further delta
+``deltas/day=<day>.<k>`` with positive and, for withdrawn rows, negative counts.  What was written
+before stays as it is, so corrections also work for days that a base covers.  A day whose rows changed
+but not their number is not noticed.
+
+Compaction keeps reads cheap: once ``compact_every`` deltas are not yet folded in, their sum with the
+previous base is written as a new base (``base=<n>/counts``) together with the list of deltas it
+covers (``base=<n>/days``, written last, so a base without it is ignored).  A read takes the latest
+complete base plus the deltas that it does not cover.
 """
 
 from __future__ import annotations
@@ -53,8 +57,21 @@ def merged_batches(spark: SparkSession, table_root: str, days: list[str]) -> set
     return {d for d, ok in zip(days, flags) if ok}
 
 
+def stored_deltas(spark: SparkSession, table_root: str, days: list[str]) -> dict[str, list[str]]:
+    """The complete deltas of each of ``days`` that has any: its first one, then its corrections."""
+    found = {day: [day] for day in sorted(merged_batches(spark, table_root, days))}
+    open_days = list(found)
+    while open_days:
+        following = {f"{day}.{len(found[day])}": day for day in open_days}
+        more = merged_batches(spark, table_root, list(following))
+        for name in more:
+            found[following[name]].append(name)
+        open_days = [following[name] for name in more]
+    return found
+
+
 def latest_base(spark: SparkSession, table_root: str) -> tuple[int, set[str]]:
-    """Number of the latest complete base (0 for none) and the days it covers."""
+    """Number of the latest complete base (0 for none) and the deltas it covers."""
     root = table_root.rstrip("/")
     n = 0
     while is_complete(spark, f"{root}/base={n + 1}/days"):
@@ -65,23 +82,33 @@ def latest_base(spark: SparkSession, table_root: str) -> tuple[int, set[str]]:
     return n, {r.day for r in days}
 
 
+def read_deltas(spark: SparkSession, table_root: str, names: list[str]) -> DataFrame:
+    """``(id, degree, day)``: the rows of the named deltas, corrections under the day they correct."""
+    root = table_root.rstrip("/")
+    if not names:
+        return spark.createDataFrame([], COUNTS_SCHEMA + ", day string")
+    return (spark.read.schema(COUNTS_SCHEMA + ", day string").option("basePath", f"{root}/deltas")
+            .parquet(*[delta_path(root, name) for name in names])
+            .withColumn("day", F.substring_index("day", ".", 1)))
+
+
 def read_counts(spark: SparkSession, table_root: str, days: list[str]) -> DataFrame:
-    """The table's value: per follower, the latest base plus the merged deltas it lacks."""
+    """The table's value: per follower, the latest base plus the deltas of ``days`` it lacks."""
     root = table_root.rstrip("/")
     base, covered = latest_base(spark, root)
-    done = sorted(merged_batches(spark, root, [d for d in days if d not in covered]))
-    paths = ([f"{root}/base={base}/counts"] if base else []) + [delta_path(root, d) for d in done]
-    if not paths:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return (spark.read.schema(COUNTS_SCHEMA).parquet(*paths)
-            .groupBy("id").agg(F.sum("degree").cast("bigint").alias("degree")))
+    names = [name for own in stored_deltas(spark, root, days).values() for name in own if name not in covered]
+    counts = read_deltas(spark, root, names).select("id", "degree")
+    if base:
+        counts = counts.union(spark.read.schema(COUNTS_SCHEMA).parquet(f"{root}/base={base}/counts"))
+    return (counts.groupBy("id").agg(F.sum("degree").cast("bigint").alias("degree"))
+            .where(F.col("degree") != 0))
 
 
 def compact(spark: SparkSession, table_root: str, days: list[str]) -> None:
-    """Fold every merged day into a new base table."""
+    """Fold every delta into a new base table."""
     root = table_root.rstrip("/")
     base, covered = latest_base(spark, root)
-    merged = sorted(covered | merged_batches(spark, root, [d for d in days if d not in covered]))
+    merged = sorted(covered.union(*stored_deltas(spark, root, days).values()))
     read_counts(spark, root, days).write.mode("overwrite").parquet(f"{root}/base={base + 1}/counts")
     (spark.createDataFrame([(d,) for d in merged], "day string").coalesce(1)
      .write.mode("overwrite").parquet(f"{root}/base={base + 1}/days"))
@@ -96,20 +123,27 @@ def merge_daily_batches(spark: SparkSession, input_path: str, table_root: str,
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("followed_at") / F.lit(86_400_000_000)).cast("int"))
     rows = (spark.read.parquet(input_path).where(F.col("follower_id").isNotNull())
             .select(F.col("follower_id").alias("src"), F.coalesce(utc_day.cast("string"), F.lit(NO_DAY)).alias("day")))
-    days = sorted(r.day for r in rows.select("day").distinct().collect())
-    batches = [d for d in days if d != NO_DAY] + ([NO_DAY] if NO_DAY in days else [])
-    _, covered = latest_base(spark, root)
-    done = covered | merged_batches(spark, root, [b for b in batches if b not in covered])
-    pending = [b for b in batches if b not in done]
+    offered = {r.day: r.rows for r in rows.groupBy("day").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    batches = sorted(offered, key=lambda day: (day == NO_DAY, day))
+    stored = stored_deltas(spark, root, batches)
+    counted = {r.day: r.rows for r in read_deltas(spark, root, [name for own in stored.values() for name in own])
+               .groupBy("day").agg(F.sum("degree").alias("rows")).collect()}
+    pending = [day for day in batches if offered[day] != counted.get(day, 0)]
     if pending:
-        counted = scratch_path(spark, "counted-days")
-        (rows.where(F.col("day").isin(pending)).groupBy("day", F.col("src").alias("id"))
-         .agg(F.count(F.lit(1)).alias("degree")).repartition("day", F.pmod("id", F.lit(shuffle_partitions(spark))))
-         .write.partitionBy("day").parquet(counted))
-        for batch in pending:
-            (spark.read.schema(COUNTS_SCHEMA).parquet(f"{counted}/day={batch}")
-             .write.mode("overwrite").parquet(delta_path(root, batch)))
-    if len([b for b in batches if b not in covered]) >= compact_every:
+        changes = rows.where(F.col("day").isin(pending)).select("day", F.col("src").alias("id"), F.lit(1).cast("bigint").alias("degree"))
+        known = [name for day in pending for name in stored.get(day, [])]
+        if known:
+            changes = changes.union(read_deltas(spark, root, known).select("day", "id", -F.col("degree")))
+        staged = scratch_path(spark, "counted-days")
+        (changes.groupBy("day", "id").agg(F.sum("degree").alias("degree")).where(F.col("degree") != 0)
+         .repartition("day", F.pmod("id", F.lit(shuffle_partitions(spark)))).write.partitionBy("day").parquet(staged))
+        for day in pending:
+            name = f"{day}.{len(stored[day])}" if day in stored else day
+            (spark.read.schema(COUNTS_SCHEMA).parquet(f"{staged}/day={day}")
+             .write.mode("overwrite").parquet(delta_path(root, name)))
+            stored.setdefault(day, []).append(name)
+    _, covered = latest_base(spark, root)
+    if sum(name not in covered for own in stored.values() for name in own) >= compact_every:
         compact(spark, root, batches)
     return read_counts(spark, root, batches)
 

@@ -1,6 +1,7 @@
 """Streams over follow rows: the degree histogram, per-follower counts and hourly event counts.
 
-Histogram.  Each follower's running row count lives in Spark's state store, kept by a stateful
+Histogram.  Rows are counted per follower where they are read, so a busy follower reaches its state as
+one row per partition.  Each follower's running row count lives in Spark's state store, kept by a stateful
 operator (``applyInPandasWithState``) that emits, for every follower touched by a micro-batch,
 its old and new count.  The sink turns those into bucket moves (-1 at the old degree, +1 at the
 new) and merges them into the histogram table, so buckets never hold stale counts, empty buckets
@@ -56,12 +57,22 @@ def stream_follower_counts(spark: SparkSession, source: str, root: str,
     return versions
 
 
+def _count_in_place(batches):
+    """Rows per follower of each partition of a micro-batch, before any shuffle."""
+    total = None
+    for batch in batches:
+        counts = batch["follower_id"].value_counts()
+        total = counts if total is None else total.add(counts, fill_value=0)
+    if total is not None:
+        yield total.astype("int64").rename_axis("follower_id").reset_index(name="n")
+
+
 def _count_moves(key, batches, state):
     """Stateful step for one follower: add this micro-batch's rows to its running count and
     report the count before and after."""
     import pandas as pd
 
-    rows = sum(len(b) for b in batches)
+    rows = sum(int(b["n"].sum()) for b in batches)
     old = int(state.get[0]) if state.exists else 0
     new = old + rows
     state.update((new,))
@@ -95,7 +106,8 @@ def stream_degree_histogram(spark: SparkSession, source: str, root: str,
     versions = BatchVersions(spark, f"{root}/tables")
     rows = (read_stream(spark, source, FOLLOW_SCHEMA, files_per_batch)
             .where(F.col("follower_id").isNotNull()).select("follower_id"))
-    moves = rows.groupBy("follower_id").applyInPandasWithState(
+    counts = rows.mapInPandas(_count_in_place, "follower_id bigint, n bigint")
+    moves = counts.groupBy("follower_id").applyInPandasWithState(
         _count_moves, "id bigint, old bigint, new bigint", "n bigint", "append", GroupStateTimeout.NoTimeout)
     writer = moves.writeStream.outputMode("append").foreachBatch(
         lambda df, batch_id: apply_histogram_moves(versions, df, batch_id))

@@ -76,3 +76,21 @@ def test_many_centroids(spark):
     cents = [km.Centroid(i, float(i), 0.0) for i in range(1_500)]
     points = spark.range(1_500).selectExpr("id AS point_id", "id + 0.25D AS x", "1D AS y")
     assert km.assign(points, cents).where("cluster != point_id").isEmpty()
+
+
+def test_many_centroids_match_brute_force_and_points_meet_few(spark):
+    rng = np.random.default_rng(11)
+    xy = np.vstack([rng.normal(size=(3_000, 2)) * 30, rng.integers(-5, 5, (500, 2)), [[1e6, -1e6], [0, 0]]]).astype(float)
+    centres = np.vstack([rng.normal(size=(1_400, 2)) * 30, rng.integers(-5, 5, (100, 2))])
+    cents = [km.Centroid(i, float(x), float(y)) for i, (x, y) in enumerate(centres)]
+    points = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(xy)] + [(9_000, float("nan"), 1.0), (9_001, None, 1.0)],
+                                   "point_id long, x double, y double")
+    got = {r.point_id: r.cluster for r in km.assign(points, cents).collect()}
+    # Repeated centroids tie; argmin takes the first, which has the smallest cluster id.
+    want = (((xy[:, None] - centres) ** 2).sum(2)).argmin(1)
+    assert got == dict(enumerate(want.tolist())) | {9_000: 0}
+    near = xy[:3_000]
+    box = km.Box(*near.min(0), *(near.max(0) - near.min(0)))
+    lists = km.reachable(cents, box, 39)
+    cells = np.minimum((near - near.min(0)) / (near.max(0) - near.min(0)) * 39, 38).astype(int) @ [39, 1]
+    assert np.mean([len(lists[c]) for c in cells]) < 60

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from skein.plans import follow_graph as fg
 from skein.plans import incremental, traversals
 from skein.sources.staging import step_path
@@ -54,6 +56,32 @@ def test_incremental_merge_picks_up_days_added_later(spark, scratch):
     assert counts() == {2: 3, 9: 1}
 
 
+@pytest.mark.parametrize("compact_every", [1, 10_000])
+def test_incremental_merge_counts_rows_that_arrive_after_their_day(spark, scratch, compact_every):
+    src, root = f"{scratch}/follows", f"{scratch}/table"
+    schema = "user_id long, follower_id long, day string"
+
+    def write(rows, mode="append"):
+        (spark.createDataFrame(rows, schema).selectExpr("user_id", "follower_id", "CAST(day AS TIMESTAMP) AS followed_at")
+         .write.mode(mode).parquet(src))
+
+    def counts():
+        return {r.id: r.degree for r in incremental.merge_daily_batches(spark, src, root, compact_every).collect()}
+
+    first = [(1, 2, "2026-01-01 10:00:00"), (3, 2, "2026-01-02 10:00:00"), (3, 4, None)]
+    write(first)
+    assert counts() == {2: 2, 4: 1}
+    write([(5, 2, "2026-01-01 23:00:00"), (5, 7, "2026-01-01 01:00:00"), (6, 4, None)])
+    assert counts() == {2: 3, 4: 2, 7: 1}
+    write([(8, 7, "2026-01-01 02:00:00")])
+    assert counts() == counts() == {2: 3, 4: 2, 7: 2}
+    # Only the corrections were written: one row for the last late follow.
+    assert spark.read.parquet(f"{root}/deltas/day=2026-01-01.2").count() == 1
+    # Rows that were withdrawn are taken off again.
+    write(first, "overwrite")
+    assert counts() == {2: 2, 4: 1}
+
+
 def test_incremental_merge_resumes_after_a_stop(spark, sf001, scratch):
     src = os.path.join(sf001, "follow_edges.parquet")
     root = f"{scratch}/table"

@@ -9,6 +9,7 @@ import shutil
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from skein.plans import follow_graph as fg
 from skein.plans import measurements as ms
@@ -27,8 +28,6 @@ def test_registered_streams_match_sql(spark, request, folder):
 
 def _split(spark, src, folder, parts):
     """Write ``src`` as ``parts`` single-file chunks in table order; return the files in order."""
-    from pyspark.sql import functions as F
-
     df = spark.read.parquet(src).coalesce(1).withColumn("_i", F.monotonically_increasing_id())
     n = df.count()
     files = []
@@ -111,8 +110,6 @@ def test_mean_stream_restarts_and_replays(spark, odd, scratch):
 
 def test_hourly_stream_restart_counts_once_and_keeps_timely_rows(spark, sf001, scratch):
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
     files = _split(spark, os.path.join(sf001, "follow_edges.parquet"), scratch, 4)
     restarted = _run_with_restart(spark, follows.stream_hourly_counts, files, scratch)
     got = {r.window_start: r.n_follows for r in restarted.read("hourly", follows.HOURLY_SCHEMA).collect()}
@@ -127,3 +124,11 @@ def test_hourly_stream_restart_counts_once_and_keeps_timely_rows(spark, sf001, s
     too_late = rows.withColumn("seen", seen).where(
         F.col("seen") > F.col("followed_at") + F.expr("INTERVAL 72 HOURS")).count()
     assert sum(want.values()) - sum(got.values()) <= too_late
+
+
+def test_a_busy_follower_reaches_its_state_as_one_row_per_partition(spark):
+    rows = spark.range(0, 50_000, numPartitions=4).select(F.when(F.col("id") % 100 > 0, 7).otherwise(F.col("id")).alias("follower_id"))
+    counted = rows.mapInPandas(follows._count_in_place, "follower_id bigint, n bigint")
+    busy = counted.where("follower_id = 7").collect()
+    assert len(busy) == 4 and sum(r.n for r in busy) == 49_500
+    assert counted.agg(F.sum("n")).first()[0] == 50_000

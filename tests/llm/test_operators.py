@@ -251,6 +251,24 @@ def test_standard_notices(spark, form):
     assert got == {i: [name] for i, (name, _) in enumerate(notices)}
 
 
+@pytest.mark.parametrize("text, names", [
+    (BSD_3 * 2, ["BSD-3-Clause"]), (BSD_3 * 3, ["BSD-3-Clause"]), (BSD_2 + BSD_3, ["BSD-2-Clause", "BSD-3-Clause"]),
+    (BSD_3.replace("the copyright holder nor", "Example Inc. " * 5_000 + "nor"), ["BSD-3-Clause"]),
+    ("This project is licensed under the MIT License.", ["MIT"]), ("// SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"]),
+    ("# SPDX-License-Identifier: GPL-2.0-only\n", ["GPL-2.0"]), ("SPDX-License-Identifier: GPL-3.0-only", ["GPL-3.0"]),
+    ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. */", ["MPL-2.0"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+     "copyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ("words " * 200_000 + MIT, ["MIT"]), ("unlicensed under the MIT licensees", []), ("", []), (None, [])])
+def test_notices_in_other_text(spark, text, names):
+    rows = spark.createDataFrame([(1, text, "x")], "doc_id long, text string, licenses string")
+    assert licenses.find_licenses(rows).first().licenses == names
+
+
+def test_no_documents_have_no_licences(empty):
+    assert licenses.find_licenses(empty).collect() == []
+
+
 def test_similar_vectors_recall(spark):
     rng = random.Random(4)
     centres = [[rng.gauss(0, 1) for _ in range(16)] for _ in range(120)]

@@ -23,8 +23,10 @@ from skein.llm.words import small_batches, text_bytes, word_hashes
 from skein.session import cut_lineage
 from skein.sources.tables import read_table
 
-# Labelled rows that trees and calibration are fitted on at most, taken by a hash of the id.
+# Labelled rows that trees and calibration are fitted on, and those of each label that the lexicon is
+# learned from, at most and give or take the chance of the draw; taken by a hash of the id.
 FIT_ROWS = 20_000
+LEXICON_ROWS = 100_000
 THRESHOLD = 0.7
 # A lexicon word stands in this share of toxic texts at least, so the lexicon's size is bounded by
 # the mean number of different words of a text divided by it; and it is so many times rarer in
@@ -125,15 +127,15 @@ class ToxicityModel:
         """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``) where ``usable``.
 
         A document labelled more than once is toxic if any label says so; null labels don't count.
-        The lexicon learns from all rows but those of the calibration; trees and calibration learn from
-        a sample of ``most_rows``, four fifths and one.  Both kinds of label get half of the sample, or
-        what there is of them, and calibration weighs them by their true share.  Without two rows of
-        each kind the model gives every text the share of toxic rows.
+        The lexicon learns from up to ``LEXICON_ROWS`` rows of each label, but for those of the calibration;
+        trees and calibration learn from a sample of ``most_rows``, four fifths and one.  Both kinds of
+        label get half of the sample, or what there is of them, and calibration weighs them by their
+        true share.  Rows are drawn by their ids and labels alone and sent to the texts, so no text is
+        shuffled.  Without two rows of each kind the model gives every text the share of toxic rows.
         """
         own = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & usable)
                .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
-        labelled = docs.select("doc_id", "text").join(own, "doc_id")
-        sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+        sizes = {r.toxic: r["count"] for r in own.groupBy("toxic").count().collect()}
         toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
         rate = toxic / max(1, toxic + clean)
 
@@ -141,9 +143,15 @@ class ToxicityModel:
             return F.when(F.col("toxic") == 1, F.lit(if_toxic)).otherwise(F.lit(if_clean))
 
         share = by_kind(*[min(1.0, max(most_rows / 2, most_rows - other) / max(n, 1)) for n, other in ((toxic, clean), (clean, toxic))])
-        drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000
+        place = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
+        drawn = place < share
+        most = by_kind(*[min(1.0, max(LEXICON_ROWS, most_rows) / max(n, 1)) for n in (toxic, clean)])
+        sample = cut_lineage(own.where(place < most))
+        # Labels may lack their document.
+        known = cut_lineage(docs.select("doc_id").join(F.broadcast(sample), "doc_id").distinct())
+        labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
         part = F.xxhash64("doc_id", F.lit(1))
-        ends = {r.toxic: r for r in labelled.where(drawn).groupBy("toxic").agg(F.min(part).alias("least"), F.max(part).alias("most")).collect()}
+        ends = {r.toxic: r for r in known.where(drawn).groupBy("toxic").agg(F.min(part).alias("least"), F.max(part).alias("most")).collect()}
         if len(ends) < 2 or any(r.least == r.most for r in ends.values()):
             return cls([], None, None, rate)
         # The ends make sure that either part has rows of both kinds.

@@ -59,12 +59,16 @@ class Vocabulary:
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[ids[left], ids[right]] = rank, ids[left + right]
+        self.made = {token: (*pair, rank) for pair, (rank, token) in self.merges.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of |= {i: content.encode() for content, i in self.special.items()}
         # The longest token with each ending of up to three bytes.
         self.longest: dict[bytes, int] = {}
         for token in self.id_of:
             self.longest[token[-3:]] = max(self.longest.get(token[-3:], 0), len(token))
+        # Of each token the tokens that it ends with, itself included, the longest first, with their lengths.
+        self.endings = {token: [(self.id_of[token[at:]], len(token) - at) for at in range(len(token)) if token[at:] in self.id_of]
+                        for token in self.id_of}
         # All tokens' bytes in one array, and where each token's begin.
         tokens = [self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)]
         self.flat = np.frombuffer(b"".join(tokens), np.uint8)
@@ -92,18 +96,50 @@ class TrieEncoder:
         # By the first token times 2**20 plus the second; one number takes less memory than a pair.
         self.fits: dict[int, bool] = {}
 
+    def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
+        """What stands at a token's start (``side`` 0) or end (1) as it grows from bytes, each with the
+        rank of the merge that takes it up."""
+        made, own = self.vocabulary.made, [(token, float("inf"))]
+        while token in made:
+            rank, token = made[token][2], made[token][side]
+            own.append((token, rank))
+        return own[::-1]
+
     def _can_follow(self, before: int, token: int) -> bool:
-        """True if ``token`` may stand after ``before`` (-1: at a word's start)."""
+        """True if ``token`` may stand after ``before`` (-1: at a word's start).
+
+        That is so if its own bytes merge to it, and no merge across the border comes before those that
+        take up what stands on either side of it.  Of equal merges the one further left comes first.
+        """
+        known = self.fits.get((before << 20) + token)
+        if known is not None:
+            return known
         v = self.vocabulary
-        pair = [token] if before < 0 else [before, token]
-        fits = self.fits[(before << 20) + token] = v.merge(b"".join(v.bytes_of[t] for t in pair)) == pair
+        if before < 0:
+            fits = v.merge(v.bytes_of[token]) == [token]
+        elif fits := self._can_follow(-1, token):
+            left, right = self._edge(before, 1), self._edge(token, 0)
+            i = j = 0
+            while True:
+                (a, a_taken), (b, b_taken) = left[i], right[j]
+                across = v.merges.get((a, b))
+                if across and across[0] < a_taken and across[0] <= b_taken:
+                    fits = False
+                    break
+                if i + 1 == len(left) and j + 1 == len(right):
+                    break
+                if a_taken <= b_taken:
+                    i += 1
+                else:
+                    j += 1
+        self.fits[(before << 20) + token] = fits
         return fits
 
     def encode(self, words: list[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """Each word with its tokens, in sorted order."""
         if len(self.fits) > CACHED_PAIRS:
             self.fits.clear()
-        id_of, fits, longest = self.vocabulary.id_of, self.fits, self.vocabulary.longest
+        endings, fits, longest = self.vocabulary.endings, self.fits, self.vocabulary.longest
         path = b""
         last: list[int] = []    # last token of the encoding of each prefix of ``path``
         start: list[int] = []   # where that token starts
@@ -114,10 +150,11 @@ class TrieEncoder:
             del last[depth:], start[depth:]
             for end in range(depth + 1, len(word) + 1):
                 # No known token ends like this with three bytes or more: at most two are left.
-                for at in range(max(0, end - longest.get(word[max(0, end - 3):end], 2)), end):
-                    token = id_of.get(word[at:end])
-                    if token is None:
-                        continue
+                at = max(0, end - longest.get(word[max(0, end - 3):end], 2))
+                while (found := endings.get(word[at:end])) is None:
+                    at += 1
+                for token, length in found:
+                    at = end - length
                     before = last[at - 1] if at else -1
                     ok = fits.get((before << 20) + token)
                     if ok or ok is None and self._can_follow(before, token):
@@ -133,7 +170,7 @@ class TrieEncoder:
 
 
 class TextEncoder:
-    """Encodes Arrow text columns to lists of token ids; keeps the pieces of text it has met.
+    """Encodes Arrow text columns to lists of token ids; keeps the pieces and words it has met.
 
     A piece reaches from one single space between two visible characters to the next.  The split
     pattern never takes a word across such a space, so pieces are split and encoded on their own.
@@ -150,21 +187,29 @@ class TextEncoder:
     def forget(self) -> None:
         """Drop all pieces; the next texts are encoded afresh.  What tokens can follow each other stays."""
         self.place: dict[str | tuple[str], int] = {}
+        self.word_place: dict[str, int] = {}
         self.tokens = array("i")
         self.starts = array("q", [0])
         pa.default_memory_pool().release_unused()
 
-    def _add(self, piece: str | tuple[str], tokens: Iterable[int]) -> None:
-        self.place[piece] = len(self.starts) - 1
+    def _add(self, tokens: Iterable[int]) -> int:
+        """Keep a list of tokens; returns its place."""
         self.tokens.extend(tokens)
         self.starts.append(len(self.tokens))
+        return len(self.starts) - 2
 
     def _learn(self, pieces: set[str | tuple[str]]) -> None:
         """Encode new pieces; one in a tuple begins a text, any other follows a space."""
         split = {p: self.words.findall(p[0] if isinstance(p, tuple) else " " + p) for p in pieces}
-        tokens = dict(self.trie.encode(list({w.encode() for words in split.values() for w in words})))
+        known = self.word_place
+        new = {w for words in split.values() for w in words}.difference(known)
+        for word, tokens in self.trie.encode([w.encode() for w in new]):
+            known[word.decode()] = self._add(tokens)
         for piece, words in split.items():
-            self._add(piece, [t for w in words for t in tokens[w.encode()]])
+            places = [known[w] for w in words]
+            # A piece of one word shares the word's tokens.
+            self.place[piece] = places[0] if len(places) == 1 else self._add(
+                [t for i in places for t in self.tokens[self.starts[i]:self.starts[i + 1]]])
 
     def _pieces(self, text: str) -> list[str | tuple[str]]:
         if not text:
@@ -185,7 +230,7 @@ class TextEncoder:
             self.forget()
         if not self.place:
             for content, i in self.special.items():
-                self._add((content, "special"), [i])
+                self.place[content, "special"] = self._add([i])
         rows = [self._parts(t or "") for t in texts.to_pylist()]
         self._learn({p for own in rows for p in own}.difference(self.place))
         bounds = np.cumsum([0, *map(len, rows)])

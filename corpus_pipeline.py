@@ -15,25 +15,33 @@ from skein.session import cut_lineage
 from skein.sources.tables import read_table
 
 
+def _packed(docs: DataFrame, row: Column) -> DataFrame:
+    """``(row, doc)``: all columns in one, so that none can clash with those that a stage adds."""
+    return docs.select(row.alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+
+
 def _only(docs: DataFrame, row: Column, kept: DataFrame) -> DataFrame:
     """The ``docs`` whose ``row`` is among ``kept`` (one column), each such row once."""
-    return (docs.withColumn("_row", row).join(kept.toDF("_row").distinct(), "_row", "left_semi")
-            .dropDuplicates(["_row"]).drop("_row"))
+    return (_packed(docs, row).join(kept.toDF("row").distinct(), "row", "left_semi")
+            .dropDuplicates(["row"]).select("doc.*"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a model learned from ``labels`` doesn't call toxic."""
     learnable = toxicity.fold(F.col("doc_id"), 3) != 1
     model = toxicity.ToxicityModel.fit(docs, read_table(spark, tables_dir, "labels"), learnable)
-    return model.score(docs, score="_toxic").where(F.col("_toxic") < toxicity.THRESHOLD).drop("_toxic")
+    rest = [c for c in docs.columns if c != "text"]
+    scored = model.score(docs.select("text", F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest")))
+    return (scored.where(F.col("score") < toxicity.THRESHOLD)
+            .select(*(F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text, runs of blanks counting as one space."""
     plain = exact_dedup.one_blank(F.col("text"))
     found = exact_dedup.exact_duplicates(docs.select("doc_id", plain.alias("text")))
-    return _only(docs, F.xxhash64("doc_id", F.sha2(plain, 256)),
-                 found.where("kept").select(F.xxhash64("doc_id", "text_sha256")))
+    return _only(docs, F.struct("doc_id", F.sha2(plain, 256).alias("text_sha256")),
+                 found.where("kept").select(F.struct("doc_id", "text_sha256")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,11 +51,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; equal rows are taken alike."""
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "source", "text"))
-    taken = (source_mix.mix_sources(source_mix.sized(keyed, "_row")).groupBy("_row")
-             .agg(F.max("epochs").alias("_epochs")).where("_epochs > 0"))
-    return (keyed.join(taken, "_row").withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("_epochs"))))
-            .select(*docs.columns))
+    row = F.xxhash64("doc_id", "source", "text")
+    sized = source_mix.sized(docs.select("doc_id", row.alias("row"), "source", "text"), "row")
+    taken = source_mix.mix_sources(sized).groupBy("row").agg(F.max("epochs").alias("epochs")).where("epochs > 0")
+    return (_packed(docs, row).join(taken, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("epochs"))))
+            .select("doc.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

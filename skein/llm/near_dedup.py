@@ -5,24 +5,26 @@ least ``SIMILAR`` percent.
 
 1. Documents with equal sets are one class.  A class keeps the ``SKETCH`` smallest hashes of its set.
 2. Inverted lists of the retained values bring similar classes together.  Similar classes share at
-   least ``SHARED`` retained values (but for one pair in some ten thousand at the very threshold),
-   so two of them must meet in one of the rarest ``SKETCH - SHARED + 1`` values of either; common
-   passages, whose values are frequent, bring nobody together.  All classes that lists connect
-   form a neighbourhood.
-3. Within a neighbourhood pairs are tried that aren't connected yet: the sketch of their union
-   estimates the similarity, and full sets confirm it.  Large neighbourhoods are dealt out as
-   pairs of blocks.  Only links that join two parts are returned, so a group of copies costs as many
-   rows as it has members.
+   least ``SHARED`` retained values (but for some five in a hundred billion pairs at the very
+   threshold), so two of them must meet in one of the rarest ``SKETCH - SHARED + 1`` values of
+   either; common passages, whose values are frequent, bring nobody together.
+3. Within a list the sketch of two classes' union estimates their similarity.  Classes that such
+   estimates connect form a neighbourhood, and full sets confirm the links within it.
+
+Lists and neighbourhoods may be large.  They are cut into blocks of bounded size, each with the
+group's leader added, and pairs of blocks are compared only where that left a group in parts.  Pairs
+that are connected already aren't tried again, so a group of copies costs as many rows as it has members.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators.components import connected_components
@@ -32,12 +34,14 @@ from skein.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILAR = 75
-SKETCH = 32
-# Four standard deviations below the expected SKETCH * SIMILAR / 100.
-SHARED = 14
+SKETCH = 64
+# Seven standard deviations below the expected SKETCH * SIMILAR / 100.
+SHARED = 24
 # Sets up to this size only resemble sets that the sketch holds whole.
 SMALL = SKETCH * SIMILAR // 100
+# Sizes of the blocks that large groups are cut into.
 BLOCK_SHINGLES = 1_000_000
+BLOCK_SKETCHES = 5_000
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -68,8 +72,8 @@ def sketches(docs: DataFrame) -> DataFrame:
         run, "doc_id long, row_id long, n_shingles long, set_id binary, sketch array<long>")
 
 
-def neighbourhoods(classes: DataFrame) -> DataFrame:
-    """``(set_id, area)``: classes that inverted lists of rare retained values connect."""
+def inverted_lists(classes: DataFrame) -> DataFrame:
+    """``(value, set_id)``: the lists in which similar classes meet, one of those with equal members."""
     entries = classes.select("set_id", "n_shingles", F.explode("sketch").alias("value"))
     shared = entries.groupBy("value").agg(F.count(F.lit(1)).alias("lists")).where("lists > 1")
     kept = F.least("n_shingles", F.lit(SKETCH))
@@ -80,45 +84,25 @@ def neighbourhoods(classes: DataFrame) -> DataFrame:
                        .agg(F.sort_array(F.collect_list(F.struct("lists", "value"))).alias("held"))
                        .select("set_id", F.explode(F.slice("held", F.lit(1), F.greatest(F.lit(0), places))).alias("held"))
                        .select("set_id", F.col("held.value").alias("value")))
-    hubs = rare.groupBy("value").agg(F.min("set_id").alias("hub"))
-    found = connected_components(rare.join(hubs, "value"), "set_id", "hub")
-    return found.select(F.col("node").alias("set_id"), F.col("component").alias("area")).union(
-        found.select("component", "component").distinct())
-
-
-class _Forest:
-    """Which of some numbered items are connected."""
-
-    def __init__(self, n: int) -> None:
-        self.root = np.arange(n)
+    members = [F.count(F.lit(1)).alias("n"), *(F.bit_xor(F.xxhash64("set_id", F.lit(i))).alias(f"h{i}") for i in (0, 1))]
+    different = (rare.groupBy("value").agg(*members).where("n > 1")
+                 .groupBy("n", "h0", "h1").agg(F.min("value").alias("value")).select("value"))
+    return rare.join(different, "value")
 
-    def join(self, a: int, b: int) -> None:
-        self.root[self.root == self.root[b]] = self.root[a]
 
+def _connect(part: np.ndarray, block: np.ndarray, sizes: np.ndarray, retained: np.ndarray,
+             confirm: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
+    """Pairs that their sketches call similar and ``confirm`` does too, as far as they join two parts.
 
-def _links(table: pa.Table) -> pa.Table:
-    """Confirmed links that connect the classes of a pair of blocks (columns set_id, block, first,
-    second, text)."""
-    rows, ids = {}, table.column("set_id").to_pylist()
-    blocks = table.column("block").to_numpy()
-    for at, shingles in enumerate(_sets(table.column("text").combine_chunks())):
-        if ids[at] == _set_id(shingles):
-            rows.setdefault(ids[at], (shingles, blocks[at]))
-    ids, sets = list(rows), [s for s, _ in rows.values()]
-    block = np.array([b for _, b in rows.values()])
-    sizes = np.array([len(s) for s in sets])
-    none = np.uint64(2**64 - 1)
-    retained = np.full((len(sets), SKETCH), none, np.uint64)
-    for at, s in enumerate(sets):
-        retained[at, :min(len(s), SKETCH)] = s[:SKETCH]
-    forest, out = _Forest(len(sets)), []
-    within = len(set(block.tolist())) < 2 or table.column("first")[0] == table.column("second")[0]
-    place = np.arange(1, SKETCH + 1)
-    for a in range(len(sets)):
-        other = np.arange(a + 1, len(sets))
-        near = ((forest.root[other] != forest.root[a]) & (within | (block[other] != block[a]))
-                & (100 * np.minimum(sizes[other], sizes[a]) >= SIMILAR * np.maximum(sizes[other], sizes[a])))
-        other = other[near]
+    Items with equal ``part`` are connected from the start; those of one ``block`` (but -1) have been
+    compared before.  ``retained`` holds a sketch a row, filled up with the largest value.
+    """
+    part = np.unique(part, return_inverse=True)[1]
+    none, place = np.uint64(2**64 - 1), np.arange(1, SKETCH + 1)
+    for a in range(len(part) - 1):
+        other = np.arange(a + 1, len(part))
+        other = other[(part[a + 1:] != part[a]) & ((block[a + 1:] != block[a]) | (block[a] < 0))
+                      & (100 * np.minimum(sizes[a + 1:], sizes[a]) >= SIMILAR * np.maximum(sizes[a + 1:], sizes[a]))]
         if not len(other):
             continue
         own = retained[a][retained[a] != none]
@@ -129,27 +113,118 @@ def _links(table: pa.Table) -> pa.Table:
         rank = place + below - np.cumsum(common, axis=1)
         seen = (common & (rank <= SKETCH)).sum(axis=1)
         for b in other[(seen >= SHARED) | (np.minimum(sizes[other], sizes[a]) <= SMALL) & (seen > 0)]:
-            if forest.root[a] == forest.root[b]:
-                continue
-            both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-            if 100 * both >= SIMILAR * (sizes[a] + sizes[b] - both):
-                forest.join(a, b)
-                out.append((ids[a], ids[b]))
-    return pa.table({"a": pa.array([a for a, _ in out], pa.binary()), "b": pa.array([b for _, b in out], pa.binary())})
+            if part[a] != part[b] and confirm(a, b):
+                part[part == part[b]] = part[a]
+                yield a, b
+
+
+def _pairs(found: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([pair[side] for pair in found], pa.binary()) for side in (0, 1)], ["a", "b"])
+
+
+def _whole_places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Rows ordered by ``place`` in batches that hold each place whole, with the places' bounds."""
+    held = []
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None and not batch.num_rows:
+            continue
+        held += [] if batch is None else [batch]
+        if not held:
+            continue
+        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        place = rows.column("place").to_numpy()
+        bounds = np.flatnonzero(np.append(True, place[1:] != place[:-1])).tolist()
+        # The last place may go on in the next batch.
+        if batch is None:
+            bounds.append(len(rows))
+        held = [rows.slice(bounds[-1])] if batch is not None else []
+        yield rows, bounds
+
+
+def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links by sketches alone, of rows ``place, set_id, part, block, n_shingles, sketch``."""
+    for rows, bounds in _whole_places(batches):
+        ids, part = rows.column("set_id").to_pylist(), np.array(rows.column("part").to_pylist(), object)
+        block, sizes = rows.column("block").to_numpy(), rows.column("n_shingles").to_numpy()
+        sketch = rows.column("sketch")
+        retained = np.full((len(rows), SKETCH), 2**64 - 1, np.uint64)
+        retained[np.arange(SKETCH) < np.diff(sketch.offsets.to_numpy())[:, None]] = sketch.flatten().to_numpy().view(np.uint64)
+        yield _pairs([(ids[at + i], ids[at + j]) for at, to in itertools.pairwise(bounds) for i, j in _connect(
+            part[at:to], block[at:to], sizes[at:to], retained[at:to], lambda *_: True)])
+
+
+def _confirmed(table: pa.Table) -> pa.Table:
+    """Links by full sets, of one group's rows ``set_id, part, block, text``."""
+    rows, ids = {}, table.column("set_id").to_pylist()
+    parts, blocks = table.column("part").to_pylist(), table.column("block").to_pylist()
+    for at, shingles in enumerate(_sets(table.column("text").combine_chunks())):
+        if ids[at] == _set_id(shingles):
+            rows.setdefault(ids[at], (shingles, parts[at], blocks[at]))
+    sets = [s for s, _, _ in rows.values()]
+    sizes = np.array([len(s) for s in sets], np.int64)
+    retained = np.full((len(sets), SKETCH), 2**64 - 1, np.uint64)
+    for at, s in enumerate(sets):
+        retained[at, :min(len(s), SKETCH)] = s[:SKETCH]
+
+    def similar(a: int, b: int) -> bool:
+        both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+        return 100 * both >= SIMILAR * (sizes[a] + sizes[b] - both)
+
+    ids, parts = list(rows), np.array([p for _, p, _ in rows.values()], object)
+    blocks = np.array([b for _, _, b in rows.values()])
+    return pa.Table.from_batches([_pairs([(ids[a], ids[b]) for a, b in _connect(parts, blocks, sizes, retained, similar)])])
+
+
+def grouped_links(members: DataFrame, weight: Column, limit: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(a, b)``: links that ``compare`` finds within the groups of ``members`` (``group, set_id, ..``).
+
+    ``compare`` gets the members with ``place``, which numbers the rows to compare with each other,
+    ``part`` and ``block`` (see ``_connect``).  A place's weight is about twice ``limit`` at most.
+    """
+    groups = members.groupBy("group").agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"), F.min("set_id").alias("leader"))
+    dealt = members.join(groups, "group").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    links = cut_lineage(compare(
+        dealt.withColumn("at", F.explode(F.when(F.col("set_id") == F.col("leader"), every).otherwise(F.array("own"))))
+        .withColumn("place", F.struct("group", "at", F.col("at").alias("with")))
+        .withColumns({"part": F.col("set_id"), "block": F.lit(-1)}).drop("group", "blocks", "leader", "own", "at")))
+    large = dealt.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    parts = connected_components(links).select(F.col("node").alias("set_id"), "component")
+    named = cut_lineage(large.join(parts, "set_id", "left").withColumn("part", F.coalesce("component", "set_id")).drop("component"))
+    apart = named.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("group")
+    crossed = (named.join(apart, "group", "left_semi").withColumn("with", F.explode(every)).where("with != own")
+               .withColumn("place", F.struct("group", F.least("own", "with").alias("at"), F.greatest("own", "with").alias("with")))
+               .withColumn("block", F.col("own")).drop("group", "blocks", "leader", "own", "with"))
+    return links.union(cut_lineage(compare(crossed)))
+
+
+def neighbourhoods(classes: DataFrame) -> DataFrame:
+    """``(set_id, group)``: classes that similar sketches connect."""
+    members = cut_lineage(inverted_lists(classes).withColumnRenamed("value", "group"))
+    known = classes.select("set_id", "n_shingles", "sketch")
+
+    def compare(rows: DataFrame) -> DataFrame:
+        place = F.xxhash64("place")
+        return (rows.join(known, "set_id").select(place.alias("place"), "set_id", "part", "block", "n_shingles", "sketch")
+                .repartition("place").sortWithinPartitions("place").mapInArrow(_estimated, "a binary, b binary"))
+
+    found = connected_components(grouped_links(members, F.lit(1), BLOCK_SKETCHES, compare))
+    return found.select(F.col("node").alias("set_id"), F.col("component").alias("group")).union(
+        found.select("component", "component").distinct())
 
 
 def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """``(a, b)``: links between classes that connect every group of near-duplicates."""
-    members = cut_lineage(classes.join(neighbourhoods(classes), "set_id").select("set_id", "row_id", "n_shingles", "area"))
-    areas = (members.groupBy("area").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    dealt = (members.join(areas, "area")
-             .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-             .select("row_id", "set_id", "area", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-             .select("row_id", "set_id", "area", "block", F.least("block", "with").alias("first"),
-                     F.greatest("block", "with").alias("second")))
+    members = cut_lineage(classes.join(neighbourhoods(classes), "set_id").select("group", "set_id", "row_id", "n_shingles"))
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_id"), "text")
-    return (texts.join(dealt, "row_id").drop("row_id").groupBy("area", "first", "second")
-            .applyInArrow(_links, "a binary, b binary"))
+
+    def compare(rows: DataFrame) -> DataFrame:
+        return (texts.join(rows, "row_id").select("place", "set_id", "part", "block", "text")
+                .groupBy("place").applyInArrow(_confirmed, "a binary, b binary"))
+
+    return grouped_links(members, F.col("n_shingles"), BLOCK_SHINGLES, compare)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -91,6 +91,33 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_in_large_groups(spark, monkeypatch):
+    """A group over many blocks, chained so that no document resembles all, and a separate pair beside it."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SKETCHES", 8)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 2000)
+    rng = random.Random(5)
+    text, chain = words(rng, 300), []
+    for at in range(60):
+        text = [*text[6:], *words(rng, 6)]
+        chain.append(" ".join(text))
+    pair = words(rng, 200)
+    texts = [*chain, " ".join(pair), " ".join([*pair, "end"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert got == {i: 0 if i < 60 else 60 for i in range(62)}
+
+
+def test_shared_sentences_bring_no_neighbourhoods(spark):
+    """Different documents made of common sentences meet in lists, but full texts aren't compared."""
+    rng = random.Random(6)
+    sentences = [" ".join(words(rng, 12)) for _ in range(600)]
+    texts = [" ".join(rng.sample(sentences, 12)) for _ in range(800)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = near_dedup.sketches(docs).select("set_id", "n_shingles", "sketch")
+    assert near_dedup.inverted_lists(classes).count() > 800
+    assert near_dedup.neighbourhoods(classes).count() < 20
+
+
 def test_mix_meets_targets(docs, empty):
     rows = source_mix.mix_sources(source_mix.sized(docs)).collect()
     by: dict = {}

@@ -100,36 +100,61 @@ def has_cycle(steps: DataFrame) -> bool:
     return not steps.isEmpty()
 
 
-def shortest_paths(links: DataFrame, source: int, max_links: int | None = None,
-                   vertices: DataFrame | None = None) -> DataFrame:
-    """``(id, distance)`` for every vertex: the cheapest cost from ``source``.
+def reached_vertices(links: DataFrame, source: int, vertices: DataFrame, max_links: int | None = None,
+                     traced: bool = False) -> DataFrame:
+    """``(id, distance)`` of the vertices that ``source`` reaches, itself included if it is in ``vertices``.
 
-    ``vertices`` defaults to every ``src`` and ``dst`` of ``links`` (whatever the weight).
+    With ``traced`` also ``via``, the vertex before ``id`` on a cheapest path (NULL for the source).
     """
-    if vertices is None:
-        vertices = vertex_ids(links)
     layout = EdgeLayout.build(cheapest_links(links))
     lowest = layout.edges.agg(F.min("weight")).first()[0] if max_links is None else None
-    traced = lowest is not None and lowest < 0
-    # The source starts reached (when it is a vertex at all).
-    frontier = cut_lineage(vertices.where(F.col("id") == F.lit(source))
-                           .select("id", F.lit(0.0).alias("distance"), *([F.lit(None).cast("long").alias("via")] if traced else [])))
+    negative = lowest is not None and lowest < 0
+    before = [F.lit(None).cast("long").alias("via")] if traced or negative else []
+    frontier = cut_lineage(vertices.where(F.col("id") == F.lit(source)).select("id", F.lit(0.0).alias("distance"), *before))
     known = Distances(frontier)
     rounds, check_at = 0, 8
     while not frontier.isEmpty() and (max_links is None or rounds < max_links):
         frontier = cut_lineage(relax_round(layout, frontier, known))
         known.add(frontier)
         rounds += 1
-        if traced and rounds == check_at:
+        if negative and rounds == check_at:
             check_at *= 2
             if has_cycle(known.current()):
                 layout.release()
                 raise NegativeCycleError(f"a negative cycle is reachable from vertex {source}")
     layout.release()
-    return (vertices.join(known.current().select("id", "distance"), "id", "left")
+    return known.current().select("id", "distance", *(["via"] if traced else []))
+
+
+def shortest_paths(links: DataFrame, source: int, max_links: int | None = None,
+                   vertices: DataFrame | None = None) -> DataFrame:
+    """``(id, distance)`` for every vertex: the cheapest cost from ``source``.
+
+    ``vertices`` defaults to every ``src`` and ``dst`` of ``links`` (whatever the weight).
+    """
+    if vertices is None:
+        vertices = vertex_ids(links)
+    return (vertices.join(reached_vertices(links, source, vertices, max_links), "id", "left")
             .select("id", F.coalesce(F.col("distance"), F.lit(INFINITY)).alias("distance")))
 
 
+def cheapest_routes(links: DataFrame, source: int) -> DataFrame:
+    """``(id, cost, route)``: the vertices of a cheapest path from ``source`` to each vertex it reaches.
+
+    Every vertex starts with itself as the end of its route.  A round puts the piece known for the vertex
+    before it in front, which doubles the pieces, so long routes take few rounds.
+    """
+    tree = reached_vertices(links, source, vertex_ids(links), traced=True)
+    routes = cut_lineage(tree.select("id", F.col("distance").alias("cost"), "via", F.array("id").alias("route")))
+    while not routes.where("via IS NOT NULL").isEmpty():
+        front = routes.select(F.col("id").alias("via"), F.col("via").alias("before"), F.col("route").alias("front"))
+        routes = cut_lineage(
+            routes.where("via IS NOT NULL").join(front, "via")
+            .select("id", "cost", F.col("before").alias("via"), F.concat("front", "route").alias("route"))
+            .union(routes.where("via IS NULL")))
+    return routes.select("id", "cost", "route")
+
+
 def one_link_costs(links: DataFrame, source: int) -> DataFrame:
     """``(id, distance)`` of ``source`` and what it reaches by one link; reads only its own links."""
     own = links.where(F.col("src") == source)

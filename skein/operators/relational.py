@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skein.session import cut_lineage
+
 
 def equi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column,
               how: str = "inner", strategy: str | None = None) -> DataFrame:
@@ -72,3 +74,28 @@ def top_k(df: DataFrame, score: str | Column, k: int, tiebreak: str | Column = "
     s = F.col(score) if isinstance(score, str) else score
     t = F.col(tiebreak) if isinstance(tiebreak, str) else tiebreak
     return df.orderBy(s.desc(), t.asc()).limit(k)
+
+
+# Where a column's values are cut, as shares of its rows: close around both quartiles.
+_CUTS = [0.24, 0.249, 0.251, 0.26, 0.74, 0.749, 0.751, 0.76]
+
+
+def quartiles_by(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``(key, q1, q3)``: the values at positions n/4 and 3n/4, rounded up, of each key's n values in order.
+
+    Exact, without sorting a key's values in one task: approximate percentiles cut them into ranges, the
+    ranges' counts tell which ones hold the quartiles, and only these are put in order.
+    """
+    rows = df.select(F.col(key).alias("key"), F.col(value).alias("value")).where("value IS NOT NULL")
+    cuts = rows.groupBy("key").agg(F.percentile_approx("value", _CUTS, 10_000).alias("cuts"), F.count(F.lit(1)).alias("n"))
+    place = F.size(F.filter("cuts", lambda cut: cut < F.col("value")))
+    counted = cut_lineage(rows.join(cuts, "key").groupBy("key", "n", place.alias("range"), "value").agg(F.count(F.lit(1)).alias("rows")))
+    upto = F.sum("rows").over(Window.partitionBy("key").orderBy("range"))
+    wanted = (counted.groupBy("key", "n", "range").agg(F.sum("rows").alias("rows")).withColumn("before", upto - F.col("rows"))
+              .withColumn("quarter", F.explode(F.array(F.lit(1), F.lit(3))))
+              .withColumn("position", F.expr("(quarter * n + 3) div 4") - F.col("before"))
+              .where("position BETWEEN 1 AND rows").select("key", "range", "quarter", "position"))
+    reached = F.sum("rows").over(Window.partitionBy("key", "quarter").orderBy("value"))
+    quartile = lambda quarter: F.min(F.when(F.col("quarter") == quarter, F.col("value")))
+    return (counted.join(wanted, ["key", "range"]).withColumn("reached", reached).where("reached >= position")
+            .groupBy("key").agg(quartile(1).alias("q1"), quartile(3).alias("q3")).withColumnRenamed("key", key))

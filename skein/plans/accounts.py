@@ -15,6 +15,7 @@ from skein.session import cut_lineage
 from skein.sources.tables import follow_edges, read_table, weighted_links
 
 SUGGESTIONS = 10
+HOUR = 3_600_000_000  # microseconds
 
 
 def in_degree_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,6 +61,35 @@ SELECT user_id, day, n_new, CAST(sum(n_new) OVER (PARTITION BY user_id ORDER BY
 """
 
 
+def follow_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most follows that each account made within 60 minutes, and when the earliest such span began.
+
+    A span begins at one of the account's follows.  It ends in the clock hour it begins in or in the next,
+    so each hour is counted on its own with the following one beside it, and a busy account's follows
+    are spread over many tasks.  A follow delivered twice counts once.
+    """
+    at = F.unix_micros("followed_at")
+    moments = (read_table(spark, tables_dir, "follow_edges").where("follower_id IS NOT NULL AND followed_at IS NOT NULL")
+               .select("user_id", F.col("follower_id").alias("id"), at.alias("at")).distinct()
+               .groupBy("id", "at").agg(F.count(F.lit(1)).alias("n")))
+    hour = F.col("at") - F.pmod("at", F.lit(HOUR))
+    span = Window.partitionBy("id", "hour").orderBy("at").rangeBetween(0, HOUR - 1)
+    best = F.max(F.struct("n_follows", (-F.col("at")).alias("earliest")))
+    return (moments.withColumn("hour", F.explode(F.array(hour, hour - HOUR))).withColumn("n_follows", F.sum("n").over(span))
+            .where(F.col("at") < F.col("hour") + HOUR).groupBy("id").agg(best.alias("best"))
+            .select("id", "best.n_follows", F.timestamp_micros(-F.col("best.earliest")).alias("started_at")))
+
+
+FOLLOW_BURSTS_SQL = """
+WITH f AS (SELECT DISTINCT user_id, follower_id AS id, followed_at FROM follow_edges
+           WHERE follower_id IS NOT NULL AND followed_at IS NOT NULL),
+s AS (SELECT id, followed_at, count(*) OVER (PARTITION BY id ORDER BY followed_at
+        RANGE BETWEEN CURRENT ROW AND INTERVAL '59 minutes 59.999999 seconds' FOLLOWING) AS n FROM f)
+SELECT id, n AS n_follows, followed_at AS started_at FROM s
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY n DESC, followed_at) = 1
+"""
+
+
 def account_graph_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every account of the follow and link graph with its follows, followers, rank, hops and cost.
 

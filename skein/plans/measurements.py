@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators.custom import reduce_groups
-from skein.operators.relational import mean_by, sum_by
+from skein.operators.relational import mean_by, quartiles_by, sum_by
 from skein.session import cut_lineage, scratch_path
 from skein.sources.sinks import write_delimited
 from skein.sources.tables import read_table, table_path
@@ -84,3 +84,23 @@ REDUCE_GROUPS_USER_FUNCTION_SQL = """
 SELECT key, count(*) AS n_rows, count(value) AS n_values, avg(value) AS mean
 FROM measurements GROUP BY key
 """
+
+
+def measurement_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measured values more than three quartile distances outside their key's quartiles.
+
+    Only finite values count.  ``low`` and ``high`` are the limits, which are no spikes themselves.
+    """
+    finite = read_table(spark, tables_dir, "measurements").where(F.abs("value") < float("inf")).select("key", "value")
+    reach = 3 * (F.col("q3") - F.col("q1"))
+    limits = quartiles_by(finite, "key", "value").select("key", (F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high"))
+    return finite.join(limits, "key").where("value < low OR value > high").select("key", "value", "low", "high")
+
+
+MEASUREMENT_SPIKES_SQL = """
+WITH f AS (SELECT key, value FROM measurements WHERE isfinite(value)),
+s AS (SELECT key, count(*) AS n, list(value ORDER BY value) AS v FROM f GROUP BY key),
+q AS (SELECT key, v[(n + 3) // 4] AS q1, v[(3 * n + 3) // 4] AS q3 FROM s),
+l AS (SELECT key, q1 - 3 * (q3 - q1) AS low, q3 + 3 * (q3 - q1) AS high FROM q)
+SELECT key, value, low, high FROM f JOIN l USING (key) WHERE value < low OR value > high
+"""

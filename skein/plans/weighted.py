@@ -6,8 +6,10 @@ Vertices are all distinct ``src`` and ``dst`` values; links are rows with a non-
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skein.operators.degrees import vertex_ids
+from skein.operators import paths
 from skein.operators.paths import improving_links, one_link_costs, shortest_paths
 from skein.operators.relational import min_by_key
 from skein.operators.traversal import seed_state as seed_state_of
@@ -23,6 +25,15 @@ def weighted_shortest_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shortest_paths(weighted_links(spark, tables_dir), SOURCE)
 
 
+def cheapest_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The way from vertex 42 to every vertex it reaches at the least total cost, vertex by vertex.
+
+    Links whose weight isn't a finite number can't be used.
+    """
+    usable = F.when(F.abs("weight") < float("inf"), F.col("weight"))
+    return paths.cheapest_routes(weighted_links(spark, tables_dir).withColumn("weight", usable), SOURCE)
+
+
 def shortest_paths_within_k_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cheapest cost from vertex 42 over paths of at most three links."""
     return shortest_paths(weighted_links(spark, tables_dir), SOURCE, max_links=LINK_LIMIT)

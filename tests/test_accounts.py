@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
-from skein.plans import accounts
+from skein.operators.relational import quartiles_by
+from skein.plans import accounts, measurements
 from tests.compare import assert_same_rows, duck
 
 CASES = [
     (accounts.in_degree_histogram, accounts.IN_DEGREE_HISTOGRAM_SQL),
     (accounts.follower_growth_daily, accounts.FOLLOWER_GROWTH_DAILY_SQL),
+    (accounts.follow_bursts, accounts.FOLLOW_BURSTS_SQL),
+    (measurements.measurement_spikes, measurements.MEASUREMENT_SPIKES_SQL),
     (accounts.who_to_follow, accounts.WHO_TO_FOLLOW_SQL),
     (accounts.triangle_count, accounts.TRIANGLE_COUNT_SQL),
 ]
@@ -47,3 +52,14 @@ def test_joint_attributes(spark, sf001):
     assert sum(r.n_follows for r in rows) == sum(r.n_followers for r in rows) == follows
     assert all(r["rank"] is not None and r.cost is not None for r in rows)
     assert {r.hops for r in rows if r.id == 1} == {0} and {r.cost for r in rows if r.id == 42} == {0.0}
+
+
+def test_quartiles_match_sorting(spark):
+    """Few and many values a key, ties, and one key with most of the rows."""
+    rng = random.Random(3)
+    rows = [(key, float(rng.randrange(spread))) for key, n, spread in
+            [(1, 1, 9), (2, 2, 9), (3, 3, 9), (4, 5, 2), (5, 5000, 10**6), (6, 400, 3), (7, 101, 10**6)] for _ in range(n)]
+    rows += [(8, None), (5, None)]
+    values = {k: sorted(v for key, v in rows if key == k and v is not None) for k in range(1, 8)}
+    got = {r.key: (r.q1, r.q3) for r in quartiles_by(spark.createDataFrame(rows, "key int, value double"), "key", "value").collect()}
+    assert got == {k: (v[(len(v) + 3) // 4 - 1], v[(3 * len(v) + 3) // 4 - 1]) for k, v in values.items()}

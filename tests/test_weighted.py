@@ -7,7 +7,7 @@ import math
 import pytest
 
 from skein.operators.layout import EdgeLayout
-from skein.operators.paths import Distances, NegativeCycleError, improving_links, relax_round, shortest_paths
+from skein.operators.paths import Distances, NegativeCycleError, cheapest_routes, improving_links, relax_round, shortest_paths
 from skein.operators.traversal import hop_distances
 from skein.plans import weighted
 from skein.session import cut_lineage
@@ -112,3 +112,23 @@ def test_a_round_stores_only_what_it_improved(spark):
     layout.release()
     assert sizes == [3_000] + [1] * 11
     assert known.current().count() == 3_012 and len(known.tables) < 8
+
+
+def test_route_example(spark):
+    links = links_of(spark, [(42, 8, 4.0), (42, 9, 1.5), (9, 8, 2.0), (7, 8, 0.5), (8, 42, 0.0), (9, 9, 0.0), (42, 5, None)])
+    got = {r.id: (r.cost, r.route) for r in cheapest_routes(links, 42).collect()}
+    assert got == {42: (0.0, [42]), 8: (3.5, [42, 9, 8]), 9: (1.5, [42, 9])}
+    assert cheapest_routes(links, 1).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_routes_add_up_to_the_least_cost(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    least = {r[0]: r[1] for r in duck(tables, weighted.WEIGHTED_SHORTEST_PATHS_SQL).rows if r[1] < math.inf}
+    links = {(a, b): w for a, b, w in duck(tables, "SELECT src, dst, min(weight) FROM weighted_links WHERE isfinite(weight) GROUP BY ALL").rows}
+    routes = {r.id: r for r in weighted.cheapest_routes(spark, tables).collect()}
+    assert set(routes) == set(least)
+    for i, r in routes.items():
+        assert r.route[0] == 42 and r.route[-1] == i and len(set(r.route)) == len(r.route)
+        assert math.isclose(sum(links[step] for step in zip(r.route, r.route[1:])), r.cost, abs_tol=1e-6)
+        assert math.isclose(r.cost, least[i], abs_tol=1e-6)

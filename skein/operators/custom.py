@@ -5,6 +5,7 @@ batches, never single rows.
 
 * ``flat_map``: one function over each batch of a partition, with optional per-partition state
   that is created at the start and flushed at the end (the in-mapper combining pattern).
+  ``RunningCounts`` is such a state for counting: it merges batches in bulk and holds a bounded number of ids.
 * ``reduce_groups``: a function over all rows of one key.  With ``partial`` given it runs in two
   phases: ``partial`` on the rows of a key that lie in one input partition, then the final function
   on the partial results of that key.  A key holding a third of all rows is then spread over many
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,54 @@ from pyspark.sql import functions as F
 PandasFn = Callable[[pd.DataFrame], pd.DataFrame]
 
 
+def summed(ids: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ids`` in ascending order, each with the sum of its ``n``."""
+    if not len(ids):
+        return ids, n
+    order = np.argsort(ids, kind="stable")
+    ids, n = ids[order], n[order]
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    return ids[first], np.add.reduceat(n, first)
+
+
+class RunningCounts:
+    """Rows per id over many batches, in bounded memory.
+
+    Batches wait until they hold as many rows as there are ids so far and are then merged at once, so the work
+    grows with the rows however many ids differ.  Beyond ``most`` ids, ``add`` hands the counts over and
+    starts anew: they are partial counts, to be summed per id.
+    """
+
+    def __init__(self, most: int = 2_000_000):
+        self.most = most
+        self._start()
+
+    def _start(self) -> None:
+        self.ids, self.n = np.empty(0, "int64"), np.empty(0, "int64")
+        self.waiting: list[np.ndarray] = []
+        self.rows = 0
+
+    def add(self, ids: pd.Series) -> tuple[np.ndarray, np.ndarray] | None:
+        """Count one batch of ids, none of them null; returns ``(ids, counts)`` when too many are held."""
+        self.waiting.append(ids.to_numpy("int64"))
+        self.rows += len(ids)
+        if self.rows >= max(len(self.ids), 100_000):
+            self._merge()
+        return self.take() if len(self.ids) > self.most else None
+
+    def _merge(self) -> None:
+        ones = np.ones(self.rows, "int64")
+        self.ids, self.n = summed(np.concatenate([self.ids, *self.waiting]), np.concatenate([self.n, ones]))
+        self.waiting, self.rows = [], 0
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """The counts held, which are then forgotten."""
+        self._merge()
+        held = self.ids, self.n
+        self._start()
+        return held
+
+
 def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame, object], pd.DataFrame], schema: str,
              init: Callable[[], object] | None = None,
              flush: Callable[[object], pd.DataFrame] | None = None) -> DataFrame:

@@ -3,10 +3,11 @@
 Histogram.  Rows are counted per follower where they are read, so a busy follower reaches its state as
 one row per partition.  Each follower's running row count lives in Spark's state store, kept by a stateful
 operator (``applyInPandasWithState``) that emits, for every follower touched by a micro-batch,
-its old and new count.  The sink turns those into bucket moves (-1 at the old degree, +1 at the
+its old and new count.  Followers are dealt to a fixed number of slots, each with one packed state, so a
+function call serves many followers at once.  The sink turns those into bucket moves (-1 at the old degree, +1 at the
 new) and merges them into the histogram table, so buckets never hold stale counts, empty buckets
-disappear, and a micro-batch costs work in proportion to the followers it touches rather than to
-all followers.  The state is checkpointed with the query; the sink writes one committed version
+disappear, and a micro-batch costs work in proportion to the slots it touches, at most one pass over the
+packed counts.  The state is checkpointed with the query; the sink writes one committed version
 per batch (see ``BatchVersions``), so replaying a batch is a no-op and a restarted query
 continues without losing or double-counting rows.
 
@@ -23,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.operators.custom import RunningCounts, summed
 from skein.session import scratch_path
 from skein.sources.tables import table_path
 from skein.streaming.versions import BatchVersions, drain, one_file_glob, read_stream, replace_rows, run_available
@@ -32,6 +34,8 @@ COUNTS_SCHEMA = "id bigint, degree bigint"
 HISTOGRAM_SCHEMA = "degree bigint, n_users bigint"
 HOURLY_SCHEMA = "window_start timestamp, n_follows bigint"
 LATENESS = "72 hours"
+# Followers share this many states; the number must stay the same for as long as a checkpoint is used.
+SLOTS = 4096
 
 
 def apply_count_batch(versions: BatchVersions, batch: DataFrame, batch_id: int) -> None:
@@ -59,24 +63,35 @@ def stream_follower_counts(spark: SparkSession, source: str, root: str,
 
 def _count_in_place(batches):
     """Rows per follower of each partition of a micro-batch, before any shuffle."""
-    total = None
+    import pandas as pd
+
+    counts = RunningCounts()
     for batch in batches:
-        counts = batch["follower_id"].value_counts()
-        total = counts if total is None else total.add(counts, fill_value=0)
-    if total is not None:
-        yield total.astype("int64").rename_axis("follower_id").reset_index(name="n")
+        full = counts.add(batch["follower_id"])
+        if full is not None:
+            yield pd.DataFrame({"follower_id": full[0], "n": full[1]})
+    ids, n = counts.take()
+    yield pd.DataFrame({"follower_id": ids, "n": n})
 
 
 def _count_moves(key, batches, state):
-    """Stateful step for one follower: add this micro-batch's rows to its running count and
-    report the count before and after."""
+    """Stateful step for one slot of followers: add this micro-batch's rows to their running counts and
+    report each touched follower's count before and after.
+
+    The state holds the slot's followers in ascending order and their counts, both as packed 64-bit integers.
+    """
+    import numpy as np
     import pandas as pd
 
-    rows = sum(int(b["n"].sum()) for b in batches)
-    old = int(state.get[0]) if state.exists else 0
-    new = old + rows
-    state.update((new,))
-    yield pd.DataFrame({"id": [key[0]], "old": [old], "new": [new]})
+    new = [(b["follower_id"].to_numpy("int64"), b["n"].to_numpy("int64")) for b in batches]
+    ids, n = summed(np.concatenate([i for i, _ in new]), np.concatenate([c for _, c in new]))
+    known, counts = (np.frombuffer(bytes(packed), "int64") for packed in (state.get if state.exists else (b"", b"")))
+    old = np.zeros(len(ids), "int64")
+    _, here, there = np.intersect1d(ids, known, assume_unique=True, return_indices=True)
+    old[here] = counts[there]
+    known, counts = summed(np.concatenate([known, ids]), np.concatenate([counts, n]))
+    state.update((known.tobytes(), counts.tobytes()))
+    yield pd.DataFrame({"id": ids, "old": old, "new": old + n})
 
 
 def apply_histogram_moves(versions: BatchVersions, moves: DataFrame, batch_id: int) -> None:
@@ -107,8 +122,9 @@ def stream_degree_histogram(spark: SparkSession, source: str, root: str,
     rows = (read_stream(spark, source, FOLLOW_SCHEMA, files_per_batch)
             .where(F.col("follower_id").isNotNull()).select("follower_id"))
     counts = rows.mapInPandas(_count_in_place, "follower_id bigint, n bigint")
-    moves = counts.groupBy("follower_id").applyInPandasWithState(
-        _count_moves, "id bigint, old bigint, new bigint", "n bigint", "append", GroupStateTimeout.NoTimeout)
+    slot = F.pmod(F.xxhash64("follower_id"), F.lit(SLOTS))
+    moves = counts.withColumn("slot", slot).groupBy("slot").applyInPandasWithState(
+        _count_moves, "id bigint, old bigint, new bigint", "ids binary, counts binary", "append", GroupStateTimeout.NoTimeout)
     writer = moves.writeStream.outputMode("append").foreachBatch(
         lambda df, batch_id: apply_histogram_moves(versions, df, batch_id))
     run_available(writer, f"{root}/checkpoint")

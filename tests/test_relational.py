@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skein.operators.custom import cogroup, flat_map, reduce_groups
+from skein.operators.custom import RunningCounts, cogroup, flat_map, reduce_groups
 from skein.operators.relational import equi_join, tagged_union
 from skein.plans import departments as dp
 from skein.plans import measurements as ms
@@ -130,3 +130,26 @@ def test_flat_map_with_partition_state(spark):
 
     partials = flat_map(df, count, "k long, n long", init=dict, flush=flush)
     assert sorted(tuple(r) for r in partials.groupBy("k").agg(F.sum("n")).collect()) == [(0, 10), (1, 10), (2, 10)]
+
+
+def test_running_counts_merge_in_bulk_and_stay_bounded():
+    import pandas as pd
+
+    counts, merges, total = RunningCounts(most=150_000), 0, {}
+    merge = counts._merge
+
+    def counted():
+        nonlocal merges
+        merges += 1
+        merge()
+
+    counts._merge = counted
+    taken = []
+    for start in range(0, 400_000, 1_000):
+        full = counts.add(pd.Series(range(start, start + 1_000)))
+        assert len(counts.ids) <= 150_000
+        taken += [full] if full is not None else []
+    for ids, n in [*taken, counts.take()]:
+        for i, c in zip(ids.tolist(), n.tolist()):
+            total[i] = total.get(i, 0) + c
+    assert merges < 10 and taken and total == dict.fromkeys(range(400_000), 1)

@@ -132,3 +132,17 @@ def test_a_busy_follower_reaches_its_state_as_one_row_per_partition(spark):
     busy = counted.where("follower_id = 7").collect()
     assert len(busy) == 4 and sum(r.n for r in busy) == 49_500
     assert counted.agg(F.sum("n")).first()[0] == 50_000
+
+
+def test_followers_share_states_in_slots(spark, scratch, monkeypatch):
+    """Few slots with many followers each: counts of followers that are new, known and untouched in a batch."""
+    monkeypatch.setattr(follows, "SLOTS", 3)
+    incoming = os.path.join(scratch, "incoming")
+    batches = [list(range(-20, 40)), [5] * 4 + list(range(30, 60)), [None, 2**62, 5]]
+    for i, ids in enumerate(batches):
+        spark.createDataFrame([(1, f, None) for f in ids], follows.FOLLOW_SCHEMA).coalesce(1).write.parquet(f"{incoming}/b{i}")
+    versions = follows.stream_degree_histogram(spark, f"{incoming}/b*", os.path.join(scratch, "state"), files_per_batch=1)
+    got = {r.degree: r.n_users for r in versions.read("histogram", follows.HISTOGRAM_SCHEMA).collect()}
+    assert got == {1: 70, 2: 10, 6: 1}
+    stored = spark.read.format("statestore").load(os.path.join(scratch, "state", "checkpoint"))
+    assert stored.count() == 3

@@ -285,31 +285,32 @@ SELECT (SELECT count(*) FROM e) AS n_edges,
 """
 
 
+def _partial_counts(counts):
+    """Counts taken from ``RunningCounts`` as rows."""
+    import pandas as pd
+
+    return None if counts is None else pd.DataFrame({"id": counts[0], "n": counts[1]})
+
+
 def _count_followers(batch, state):
-    """Add one batch's rows per follower to the partition's running counts; emit nothing yet."""
-    counts = batch["src"].value_counts()
-    state["counts"] = counts if state.get("counts") is None else state["counts"].add(counts, fill_value=0)
-    return None
+    """Add one batch's rows per follower to the partition's running counts; emits them only when they are many."""
+    return _partial_counts(state.add(batch["src"]))
 
 
 def _flush_counts(state):
-    """Emit the partition's per-follower counts once, at the end of the partition."""
-    import pandas as pd
-
-    counts = state.get("counts")
-    if counts is None:
-        return None
-    return pd.DataFrame({"id": counts.index.astype("int64"), "n": counts.values.astype("int64")})
+    """Emit the partition's remaining per-follower counts at the end of the partition."""
+    return _partial_counts(state.take())
 
 
 def flat_map_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-degrees by in-mapper combining: a user function keeps per-partition counts of rows per
-    follower and flushes them when the partition ends; the partial counts are then summed.
+    follower and flushes them when they are many and when the partition ends; the partial counts are then
+    summed.
 
     Equals ``out_degrees`` for any partitioning of the input.
     """
-    from skein.operators.custom import flat_map
+    from skein.operators.custom import RunningCounts, flat_map
 
     partials = flat_map(follow_edges(spark, tables_dir).select("src"), _count_followers,
-                        "id bigint, n bigint", init=dict, flush=_flush_counts)
+                        "id bigint, n bigint", init=RunningCounts, flush=_flush_counts)
     return merge_counts(partials, "id", alias="degree")

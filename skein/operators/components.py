@@ -11,11 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.session import cut_lineage
-
-
-def _smallest(links: DataFrame) -> DataFrame:
-    return links.groupBy("u").agg(F.min("v").alias("least"))
+from skein.operators.skew import hot_keys, join_in_place, split_threshold
+from skein.session import cut_lineage, partitions_for
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -24,19 +21,25 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     ``links`` are undirected, may repeat, and are ignored when an end is null or both are equal.
     Nodes without links, and the smallest node of each component, are not returned.
     """
-    state = cut_lineage(links.where(F.col(a) != F.col(b))
-                        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    spark = links.sparkSession
+    parts = partitions_for(spark, links.count())
+    state = cut_lineage(links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                        .repartition(parts, "u", "v").distinct())
     seen = None
     while True:
         mark = state.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if mark == seen or not mark[0]:
             return state.select(F.col("u").alias("node"), F.col("v").alias("component"))
         seen = mark
-        both = state.union(state.select("v", "u"))
-        large = (both.join(_smallest(both).select("u", F.least("u", "least").alias("least")), "u")
-                 .where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("least").alias("v")).distinct())
-        least = _smallest(large)
-        small = (large.join(least, "u").where(F.col("v") > F.col("least"))
-                 .select(F.col("v").alias("u"), F.col("least").alias("v"))
-                 .union(least).distinct())
-        state = cut_lineage(small)
+        parts = partitions_for(spark, mark[0])
+        many = split_threshold(mark[0], parts)
+        # Sooner or later most links of a component end at its smallest node: those stay where they are.
+        ends = state.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+        least = state.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("least"))
+        large = cut_lineage(join_in_place(state, least, "v", hot_keys(ends, "v", "n", many), "left", parts)
+                            .select("u", F.coalesce("least", "v").alias("v")).repartition(parts, "u", "v").distinct())
+        least = large.groupBy("u").agg(F.min("v").alias("least"), F.count(F.lit(1)).alias("n"))
+        small = (join_in_place(large, least.drop("n"), "u", hot_keys(least, "u", "n", many), partitions=parts)
+                 .where(F.col("v") > F.col("least")).select(F.col("v").alias("u"), F.col("least").alias("v"))
+                 .union(least.select("u", F.col("least").alias("v"))))
+        state = cut_lineage(small.repartition(parts, "u", "v").distinct())

@@ -69,14 +69,19 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, how:
     return out.select(*[F.col(c) for c in big.columns], *[F.col(c) for c in small.columns if c != sk])
 
 
-def join_in_place(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
+def join_in_place(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, how: str = "inner",
+                  partitions: int | None = None) -> DataFrame:
     """``big`` joined to ``small`` (one row per ``key``); rows with hot keys are not shuffled.
 
     ``how`` is ``inner`` or ``left``; the result has ``big``'s columns then ``small``'s without ``key``.
     ``hot`` comes from ``hot_keys``, whose threshold bounds what is broadcast.  ``big`` is read twice.
+    The other rows meet in as many ``partitions`` as given, or as Spark chooses.
     """
     keys = hot.select(F.col("hot_key").alias(key))
     hot_rows = keys.join(small, key, how)
     columns = [*big.columns, *(c for c in small.columns if c != key)]
     in_place = big.join(F.broadcast(hot_rows), key).select(*columns)
-    return big.join(F.broadcast(keys), key, "left_anti").join(small, key, how).select(*columns).union(in_place)
+    others = big.join(F.broadcast(keys), key, "left_anti")
+    if partitions:
+        others, small = others.repartition(partitions, key), small.repartition(partitions, key)
+    return others.join(small, key, how).select(*columns).union(in_place)

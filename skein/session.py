@@ -9,11 +9,15 @@ one gets a fresh temporary folder.
 from __future__ import annotations
 
 import hashlib
+import math
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Rows that one task groups at most, so that its memory stays the same however large a table is.
+TASK_ROWS = 1_000_000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, configuring it from ``spark.checkpoint.dir`` if needed."""
@@ -54,6 +58,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions hold ``rows`` with ``TASK_ROWS`` in each; at least the session's count."""
+    return max(shuffle_partitions(spark), math.ceil(rows / TASK_ROWS))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint so later plans start from stored data.
 

@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from skein.operators import components
 from skein.operators.relational import quartiles_by
+from skein.operators.skew import join_in_place
 from skein.plans import accounts, measurements
 from tests.compare import assert_same_rows, duck
 
@@ -43,6 +45,20 @@ def test_components_match_plain_search(spark, odd):
     assert got == {v: find(v) for v in list(least)}
 
 
+def test_links_of_a_hub_stay_in_place(spark, monkeypatch):
+    """Everyone hangs together with account 1, whose links must not meet in one task."""
+    hot = []
+
+    def watched(big, small, key, keys, *args, **more):
+        hot.extend(r.hot_key for r in keys.collect())
+        return join_in_place(big, small, key, keys, *args, **more)
+
+    monkeypatch.setattr(components, "join_in_place", watched)
+    links = spark.range(2, 2000).selectExpr("id AS a", "1L AS b").union(spark.createDataFrame([(5000, 5001), (5001, 5002)], "a long, b long"))
+    got = {r.node: r.component for r in components.connected_components(links).collect()}
+    assert 1 in hot and got == {**{v: 1 for v in range(2, 2000)}, 5001: 5000, 5002: 5000}
+
+
 def test_joint_attributes(spark, sf001):
     rows = accounts.account_graph_attributes(spark, sf001).collect()
     want = duck(sf001, """SELECT count(*) FROM (SELECT user_id FROM follow_edges UNION SELECT follower_id FROM follow_edges

@@ -11,7 +11,7 @@ from skein.operators.graph import build_graph
 from skein.plans.ranking import pagerank_retained
 from skein.plans.traversals import hop_distances
 from skein.plans.weighted import weighted_shortest_paths
-from skein.session import cut_lineage
+from skein.session import cut_lineage, partitions_for
 from skein.sources.tables import follow_edges, read_table, weighted_links
 
 SUGGESTIONS = 10
@@ -43,14 +43,17 @@ def account_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def follower_growth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New followers per account and UTC day, and how many there were by then.
 
-    A follower is new on the day of the pair's earliest follow.
+    A follower is new on the day of the pair's earliest follow.  Pairs, and the accounts' days, are nearly as
+    many as rows, so both are dealt out to as many tasks as the table needs.
     """
+    follows = read_table(spark, tables_dir, "follow_edges")
+    parts = partitions_for(spark, follows.count())
     day = F.date_from_unix_date(F.floor(F.unix_micros("followed_at") / F.lit(86_400_000_000)).cast("int"))
-    new = (read_table(spark, tables_dir, "follow_edges")
-           .where(F.col("follower_id").isNotNull() & F.col("followed_at").isNotNull())
-           .groupBy("user_id", "follower_id").agg(F.min(day).alias("day"))
-           .groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n_new")))
-    return new.withColumn("n_total", F.sum("n_new").over(Window.partitionBy("user_id").orderBy("day")))
+    new = (follows.where(F.col("follower_id").isNotNull() & F.col("followed_at").isNotNull())
+           .select("user_id", "follower_id", day.alias("day")).repartition(parts, "user_id", "follower_id")
+           .groupBy("user_id", "follower_id").agg(F.min("day").alias("day"))
+           .repartition(parts, "user_id", "day").groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n_new")))
+    return new.repartition(parts, "user_id").withColumn("n_total", F.sum("n_new").over(Window.partitionBy("user_id").orderBy("day")))
 
 
 FOLLOWER_GROWTH_DAILY_SQL = """

@@ -78,3 +78,12 @@ def test_messages_that_ignore_the_destination_join_edges_once(spark, sf001):
              for f in (messages_from_sources, messages_along_edges)]
     layout.release()
     assert joins == [0, 1]
+
+
+def test_follower_growth_is_dealt_to_more_tasks_as_the_table_grows(spark, monkeypatch, scratch):
+    from skein import session
+    from skein.plans import accounts
+    spark.range(1000).selectExpr("id AS user_id", "id % 7 AS follower_id", "timestamp_seconds(id) AS followed_at").write.parquet(
+        f"{scratch}/follow_edges.parquet")
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    assert plan_of(accounts.follower_growth_daily(spark, scratch)).count(", 50), REPARTITION_BY_NUM") == 3

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.arithmetic import reciprocal
+from skein.session import partitions_for
 
 
 def out_degrees(edges: DataFrame, src: str = "src") -> DataFrame:
@@ -90,8 +91,12 @@ def graph_profile(follows: DataFrame, src: str = "follower_id", dst: str = "user
     separates rows without a follower); each pair then reports to its two endpoints, the source
     carrying the pair's figures; a per-vertex aggregation settles each vertex's roles; and one
     global aggregation adds everything up.
+
+    Pairs are nearly as many as rows, so rows are dealt out by pair before they are counted, to as many
+    tasks as the table needs.
     """
-    pairs = follows.groupBy(F.col(src).alias("s"), F.col(dst).alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    dealt = follows.select(src, dst).repartition(partitions_for(follows.sparkSession, follows.count()), src, dst)
+    pairs = dealt.groupBy(F.col(src).alias("s"), F.col(dst).alias("d")).agg(F.count(F.lit(1)).alias("n"))
     zero = F.lit(0).cast("bigint")
     as_source = F.struct(F.col("s").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("inn"),
                          F.col("n").alias("rows"), F.lit(1).cast("bigint").alias("pairs"),

@@ -80,6 +80,14 @@ def test_messages_that_ignore_the_destination_join_edges_once(spark, sf001):
     assert joins == [0, 1]
 
 
+def test_profile_is_dealt_to_more_tasks_as_the_table_grows(spark, monkeypatch):
+    from skein import session
+    from skein.operators.degrees import graph_profile
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    plan = plan_of(graph_profile(spark.range(1000).selectExpr("id AS user_id", "id % 7 AS follower_id")))
+    assert ", 50), REPARTITION_BY_NUM" in plan
+
+
 def test_follower_growth_is_dealt_to_more_tasks_as_the_table_grows(spark, monkeypatch, scratch):
     from skein import session
     from skein.plans import accounts

@@ -143,19 +143,23 @@ def triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The triangles of connected accounts that each account belongs to.
 
     Connections point from the account with fewer of them to the one with more, so nobody has many
-    outgoing ones and the pairs to try stay few however popular an account is.
+    outgoing ones, however popular an account is.  Each account sends the later part of its list to
+    everyone on it, and what both lists hold closes a triangle.
     """
     follows = read_table(spark, tables_dir, "follow_edges")
     links = cut_lineage(follows.where("follower_id IS NOT NULL AND user_id != follower_id")
                         .select(F.least("user_id", "follower_id").alias("a"), F.greatest("user_id", "follower_id").alias("b")).distinct())
     degree = cut_lineage(links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n")))
-    end = lambda c: degree.select(F.col("id").alias(c), F.struct("n", "id").alias(f"_{c}"))
-    ranked = links.join(end("a"), "a").join(end("b"), "b")
-    out = cut_lineage(ranked.select(F.least("_a", "_b").alias("low"), F.greatest("_a", "_b").alias("high")))
-    wedges = (out.join(out.withColumnRenamed("high", "other"), "low").where(F.col("high") < F.col("other")))
-    closing = out.select(F.col("low").alias("high"), F.col("high").alias("other"))
-    corners = (wedges.join(closing, ["high", "other"]).select(F.explode(F.array("low.id", "high.id", "other.id")).alias("id"))
-               .groupBy("id").agg(F.count(F.lit(1)).alias("n_triangles")))
+    count = lambda c: degree.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"))
+    a, b = F.struct(F.col("n_a").alias("n"), F.col("a").alias("id")), F.struct(F.col("n_b").alias("n"), F.col("b").alias("id"))
+    out = cut_lineage(links.join(count("a"), "a").join(count("b"), "b").select(F.least(a, b)["id"].alias("low"), F.greatest(a, b).alias("high"))
+                      .groupBy("low").agg(F.sort_array(F.collect_list("high"))["id"].alias("highs")))
+    sent = (out.select("low", "highs", F.posexplode("highs").alias("at", "high")).where(F.col("at") < F.size("highs") - 1)
+            .select("high", "low", F.expr("slice(highs, at + 2, size(highs))").alias("others")))
+    closed = (sent.join(out.select(F.col("low").alias("high"), "highs"), "high")
+              .select("low", "high", F.array_intersect("others", "highs").alias("both")).where(F.size("both") > 0))
+    ends = F.concat(F.array_repeat("low", F.size("both")), F.array_repeat("high", F.size("both")), "both")
+    corners = closed.select(F.explode(ends).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_triangles"))
     ids = follows.select(F.col("user_id").alias("id")).union(follows.select("follower_id")).where("id IS NOT NULL").distinct()
     return ids.join(corners, "id", "left").select("id", F.coalesce("n_triangles", F.lit(0)).cast("long").alias("n_triangles"))
 

@@ -80,6 +80,13 @@ def test_messages_that_ignore_the_destination_join_edges_once(spark, sf001):
     assert joins == [0, 1]
 
 
+def test_triangles_send_lists_instead_of_pairs(spark, sf001):
+    """A row for every pair to try would be joined on both of its accounts."""
+    from skein.plans import accounts
+    plan = plan_of(accounts.triangle_count(spark, sf001))
+    assert "Left keys [1]" in plan and "Left keys [2]" not in plan
+
+
 def test_profile_is_dealt_to_more_tasks_as_the_table_grows(spark, monkeypatch):
     from skein import session
     from skein.operators.degrees import graph_profile

@@ -41,13 +41,18 @@ class EdgeLayout:
 
     @classmethod
     def build(cls, edges: DataFrame, partitions: int | None = None,
-              split_rows: int | None = None) -> "EdgeLayout":
-        """Lay out ``edges`` (with ``src`` and ``dst`` and any extra columns)."""
+              split_rows: int | None = None, shares: bool = False) -> "EdgeLayout":
+        """Lay out ``edges`` (with ``src`` and ``dst`` and any extra columns).
+
+        With ``shares``, parallel edges become one with ``weight``, their part of all edges of the source.
+        They are counted where they are stored, so edges are shuffled once.
+        """
         spark = edges.sparkSession
         p = partitions or shuffle_partitions(spark)
         # The input (often itself an aggregate) is read for the counts and again for the write,
         # and the per-source counts twice (total, then hot sources): compute each once.
-        edges = edges.persist()
+        # Edges to be merged are plain pairs, quicker to read again than to keep.
+        edges = edges.select("src", "dst") if shares else edges.persist()
         counts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).persist()
         figures = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("sources")).first()
         if split_rows is None:
@@ -57,7 +62,6 @@ class EdgeLayout:
                     .select("src", F.least(F.ceil(F.col("n") / F.lit(split_rows)), F.lit(4 * p))
                             .cast("int").alias("n_salts")).collect())
         hot_map = {int(r.src): int(r.n_salts) for r in hot_rows}
-        counts.unpersist()
         layout = cls(edges, hot_map, p, split_rows, n_sources=int(figures["sources"]))
         salted = (layout._with_salts(edges, "src")
                   .withColumn("salt", F.pmod(F.xxhash64("dst"), F.col("_n_salts")).cast("int")).drop("_n_salts"))
@@ -65,7 +69,14 @@ class EdgeLayout:
         # Without hot sources every salt is 0; bucketing on the source alone keeps the join key
         # identical to the bucket key (a constant salt would be folded out of the join).
         keys = ["src", "salt"] if hot_map else ["src"]
-        salted.repartition(p, *keys).write.bucketBy(p, *keys).saveAsTable(name)
+        placed = salted.repartition(p, *keys)
+        if shares:
+            merged = placed.groupBy(*keys, "dst").agg(F.count(F.lit(1)).alias("_n"))
+            totals = layout.spread(counts, "src").select(*keys, "n")
+            placed = merged.join(totals, keys).select("src", "dst", (F.col("_n") / F.col("n")).alias("weight"),
+                                                      F.col("salt") if hot_map else F.lit(0).alias("salt"))
+        placed.write.bucketBy(p, *keys).saveAsTable(name)
+        counts.unpersist()
         edges.unpersist()
         layout.edges = spark.table(name)
         layout.table = name

@@ -62,7 +62,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, iterations: int = 10,
         raise ValueError(f"mode must be one of {MODES}")
     own_layout = layout is None
     if own_layout:
-        layout = EdgeLayout.build(weighted_out_edges(edges))
+        layout = EdgeLayout.build(edges, shares=True)
     # The stored layout already holds every edge once per linked pair: read vertices from it.
     vertices = vertex_ids(layout.edges).persist(StorageLevel.MEMORY_AND_DISK)
     if mode == "retained":

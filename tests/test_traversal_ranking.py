@@ -138,3 +138,14 @@ def test_many_hot_sources(spark):
     assert len(layout.hot_map) == 4
     assert as_dict(hop_distances(edges, [1], 5, layout=layout), "distance") == \
         as_dict(hop_distances(edges, [1], 5), "distance")
+
+
+@pytest.mark.parametrize("split_rows", [None, 5])
+def test_shares_are_weighed_where_edges_are_stored(spark, split_rows):
+    from skein.operators.pagerank import weighted_out_edges
+    edges = spark.createDataFrame([(s, d % 9) for s in range(6) for d in range(3 * s + 1)] + [(7, 7)] * 12, "src long, dst long")
+    layout = EdgeLayout.build(edges, split_rows=split_rows, shares=True)
+    got = sorted(tuple(r) for r in layout.edges.select("src", "dst", "weight").collect())
+    layout.release()
+    assert bool(layout.hot_map) or split_rows is None
+    assert got == sorted(tuple(r) for r in weighted_out_edges(edges).collect())

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.operators.components import connected_components
 from skein.operators.degrees import histogram_of
 from skein.operators.graph import build_graph
+from skein.operators.skew import hot_keys
 from skein.plans.ranking import pagerank_retained
 from skein.plans.traversals import hop_distances
 from skein.plans.weighted import weighted_shortest_paths
-from skein.session import cut_lineage, partitions_for
+from skein.session import TASK_ROWS, cut_lineage, partitions_for, shuffle_partitions
 from skein.sources.tables import follow_edges, read_table, weighted_links
 
 SUGGESTIONS = 10
+LIST_LENGTH = 10_000  # ids that one row holds
+LOW_BITS, SIGN_BIT = 2**32 - 1, 2**31
 HOUR = 3_600_000_000  # microseconds
 
 
@@ -117,15 +122,51 @@ def account_graph_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "n_follows", "n_followers", "rank", "hops", "cost")
 
 
+def packed_lists(pairs: DataFrame, longest: int = LIST_LENGTH) -> DataFrame:
+    """``(src, high, lows)``: whom each account follows, ids split into upper and lower 32 bits.
+
+    A list holds about ``longest`` ids at most; who follows more has several.
+    """
+    many = hot_keys(pairs.groupBy("src").agg(F.count(F.lit(1)).alias("n")), "src", "n", longest)
+    part = F.pmod(F.xxhash64("dst"), F.coalesce("n_salts", F.lit(1)))
+    return (pairs.join(F.broadcast(many), F.col("src") == F.col("hot_key"), "left")
+            .groupBy("src", F.shiftright("dst", 32).alias("high"), part.alias("part"))
+            .agg(F.collect_list((F.col("dst").bitwiseAND(LOW_BITS) - SIGN_BIT).cast("int")).alias("lows"))
+            .select("src", "high", "lows"))
+
+
+def common_follows(pairs: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``(id, candidate, n_common)``: accounts that those whom ``id`` follows follow, and ``id`` doesn't.
+
+    ``pairs`` are different rows ``(src, dst)``.  Lists travel to the followers whole and are counted where
+    they arrive, in tasks of about ``task_rows`` steps.  An account with more steps than a task takes has its
+    candidates dealt out to several.
+    """
+    lists = cut_lineage(packed_lists(pairs))
+    sizes = lists.groupBy(F.col("src").alias("dst")).agg(F.sum(F.size("lows")).alias("n"))
+    steps = cut_lineage(pairs.join(sizes, "dst").groupBy("src").agg(F.sum("n").alias("n")))
+    total = steps.agg(F.sum("n")).first()[0] or 0
+    parts = max(shuffle_partitions(pairs.sparkSession), math.ceil((total + 1) / task_rows))
+    many = hot_keys(steps, "src", "n", task_rows)
+    reached = pairs.join(lists.withColumnRenamed("src", "dst"), "dst").select(F.col("src").alias("id"), "high", "lows", F.lit(False).alias("known"))
+    known = lists.select(F.col("src").alias("id"), "high", "lows", F.lit(True).alias("known"))
+    pieces = F.when(F.col("n_salts").isNull(), F.array("lows")).otherwise(F.transform("lows", lambda low: F.array(low)))
+    salt = F.when(F.col("n_salts").isNull(), 0).otherwise(F.pmod(F.xxhash64("high", "lows"), F.col("n_salts")))
+    candidate = F.shiftleft("high", 32).bitwiseOR(F.col("low").cast("long") + SIGN_BIT)
+    return (reached.union(known).join(F.broadcast(many), F.col("id") == F.col("hot_key"), "left")
+            .select("id", "high", "known", "n_salts", F.explode(pieces).alias("lows"))
+            .select("id", salt.cast("int").alias("salt"), "high", "lows", "known").repartition(parts, "id", "salt")
+            .select("id", "salt", "high", "known", F.explode("lows").alias("low"))
+            .select("id", "salt", candidate.alias("candidate"), "known").where("id != candidate")
+            .groupBy("id", "salt", "candidate").agg(F.count(F.lit(1)).alias("n_common"), F.max("known").alias("known"))
+            .where("NOT known").select("id", "candidate", "n_common"))
+
+
 def who_to_follow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to ten accounts for everyone to follow: those that most of the accounts they follow follow."""
     pairs = cut_lineage(follow_edges(spark, tables_dir).where("src != dst").distinct())
-    through = pairs.select(F.col("src").alias("dst"), F.col("dst").alias("candidate"))
-    common = (pairs.join(through, "dst").where("src != candidate").groupBy(F.col("src").alias("id"), "candidate")
-              .agg(F.count(F.lit(1)).alias("n_common")))
-    known = pairs.select(F.col("src").alias("id"), F.col("dst").alias("candidate"))
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.col("n_common").desc(), "candidate"))
-    return (common.join(known, ["id", "candidate"], "left_anti").withColumn("position", place)
+    return (common_follows(pairs).withColumn("position", place)
             .where(F.col("position") <= SUGGESTIONS).select("id", "position", "candidate", "n_common"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -11,6 +12,7 @@ from skein.operators.relational import quartiles_by
 from skein.operators.skew import join_in_place
 from skein.plans import accounts, measurements
 from tests.compare import assert_same_rows, duck
+from tests.test_plans import plan_of
 
 CASES = [
     (accounts.in_degree_histogram, accounts.IN_DEGREE_HISTOGRAM_SQL),
@@ -79,3 +81,22 @@ def test_quartiles_match_sorting(spark):
     values = {k: sorted(v for key, v in rows if key == k and v is not None) for k in range(1, 8)}
     got = {r.key: (r.q1, r.q3) for r in quartiles_by(spark.createDataFrame(rows, "key int, value double"), "key", "value").collect()}
     assert got == {k: (v[(len(v) + 3) // 4 - 1], v[(3 * len(v) + 3) // 4 - 1]) for k, v in values.items()}
+
+
+def test_suggestions_send_lists_not_a_row_per_candidate(spark, sf001):
+    shuffles = [line for line in plan_of(accounts.who_to_follow(spark, sf001)).splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("candidate" in line for line in shuffles)
+
+
+@pytest.mark.parametrize("task_rows", [3, 1_000_000])
+def test_common_follows_of_busy_accounts_and_wide_ids(spark, task_rows):
+    ids = [-(2**63), -(2**40) - 1, -1, 0, 1, 2**31, 2**32 - 1, 2**32, 2**40 + 7, 2**63 - 1]
+    pairs = {(a, b) for i, a in enumerate(ids) for j, b in enumerate(ids) if i != j and (i * j + i) % 3 != 1}
+    want = Counter((a, c) for a, b in pairs for b2, c in pairs if b == b2 and a != c and (a, c) not in pairs)
+    got = accounts.common_follows(spark.createDataFrame(sorted(pairs), "src long, dst long"), task_rows)
+    assert want and {(r.id, r.candidate): r.n_common for r in got.collect()} == want
+
+
+def test_long_lists_are_cut(spark):
+    lists = accounts.packed_lists(spark.range(1, 101).selectExpr("0L AS src", "id AS dst"), longest=10).collect()
+    assert max(len(r.lows) for r in lists) < 40 and sum(len(r.lows) for r in lists) == 100

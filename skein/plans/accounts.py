@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -113,9 +114,11 @@ def account_graph_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     lone = read_table(spark, tables_dir, "follow_edges").where("follower_id IS NULL").select(
         F.col("user_id").alias("src"), F.col("user_id").alias("dst"))
     edges = follows.union(weighted_links(spark, tables_dir).select("src", "dst")).union(lone)
-    facts = (degrees.join(pagerank_retained(spark, tables_dir), "id", "full_outer")
-             .join(hop_distances(spark, tables_dir).withColumnRenamed("distance", "hops"), "id", "full_outer")
-             .join(weighted_shortest_paths(spark, tables_dir).withColumnRenamed("distance", "cost"), "id", "full_outer"))
+    # Each table has at most one row per account, so one grouping puts its attributes side by side.
+    parts = [pagerank_retained(spark, tables_dir), hop_distances(spark, tables_dir).withColumnRenamed("distance", "hops"),
+             weighted_shortest_paths(spark, tables_dir).withColumnRenamed("distance", "cost")]
+    facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, degrees)
+    facts = facts.groupBy("id").agg(*[F.max(c).alias(c) for c in facts.columns if c != "id"])
     graph = build_graph(edges, facts, {"n_follows": 0, "n_followers": 0, "cost": float("inf")})
     start = F.lit(1.0 / following if following else None).cast("double")
     return graph.map_vertices(rank=F.coalesce("rank", start)).vertices.select(

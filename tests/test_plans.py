@@ -80,6 +80,11 @@ def test_messages_that_ignore_the_destination_join_edges_once(spark, sf001):
     assert joins == [0, 1]
 
 
+def test_account_attributes_meet_in_one_grouping(spark, sf001):
+    from skein.plans import accounts
+    assert "FullOuter" not in plan_of(accounts.account_graph_attributes(spark, sf001))
+
+
 def test_triangles_send_lists_instead_of_pairs(spark, sf001):
     """A row for every pair to try would be joined on both of its accounts."""
     from skein.plans import accounts

@@ -13,7 +13,7 @@ Semantics: ``update`` first runs on every vertex with ``initial_msg``.  Each rou
 the active edges, merges per destination and updates only the vertices that received a message.
 After the first round an edge is active when its source (``active="out"``) or either endpoint
 (``active="either"``) received a message in the round before.  The loop ends when no message is
-sent or after ``max_iter`` rounds.  State is checkpointed every round.
+sent or after ``max_iter`` rounds.  State is stored every round.
 
 Callbacks are ordinary expressions, and the optimizer may evaluate them on rows that a later
 filter or join would drop (a ``msg IS NOT NULL`` filter is pushed below the join, for instance).
@@ -28,13 +28,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.operators.layout import EdgeLayout
-from skein.session import cut_lineage
+from skein.session import cut_lineage, scratch_table
 
 
 Send = Callable[[Column, Column, Column], Column]
 Merge = Callable[[Column], Column]
 
 
+def stored_state(state: DataFrame, partitions: int) -> str:
+    """Name of a new table with ``state``, bucketed on ``id`` as the edges are on their source.
+
+    A round then joins it with the merged messages, and with the edges unless some sources are split,
+    without shuffling it.
+    """
+    name = scratch_table(state.sparkSession, "vertex_state")
+    state.write.bucketBy(partitions, "id").saveAsTable(name)
+    return name
+
+
 def _sources(state: DataFrame) -> DataFrame:
     return state.select("id", F.col("attr").alias("src_attr"), F.col("fresh").alias("src_fresh"))
 
@@ -81,19 +92,27 @@ def propagate(vertices: DataFrame, edges: DataFrame, initial_msg: Column,
         raise ValueError("active must be 'either' or 'out'")
     edge_cols = [c for c in edges.columns if c not in ("src", "dst")]
     layout = EdgeLayout.build(edges.select("src", "dst", *edge_cols))
-    state = cut_lineage(vertices.select("id", update(F.col("attr"), initial_msg).alias("attr"),
-                                        F.lit(True).alias("fresh")))
+    tables: list[str] = []
+
+    def stored(rows: DataFrame) -> DataFrame:
+        tables.append(stored_state(rows, layout.partitions))
+        return rows.sparkSession.table(tables[-1])
+
+    state = stored(vertices.select("id", update(F.col("attr"), initial_msg).alias("attr"), F.lit(True).alias("fresh")))
     messages = messages_along_edges if uses_dst else messages_from_sources
     rounds = 0
     while max_iter is None or rounds < max_iter:
         msgs = messages(layout, state, edge_cols, send, merge, active)
         taken = state.join(msgs, "id", "left").select("id", "attr", F.when(F.col("fresh"), F.col("whole")).otherwise(F.col("news")).alias("msg"))
         got = F.col("msg").isNotNull()
-        updated = cut_lineage(taken.select(
+        updated = stored(taken.select(
             "id", F.when(got, update(F.col("attr"), F.col("msg"))).otherwise(F.col("attr")).alias("attr"), got.alias("fresh")))
         if updated.where(F.col("fresh")).isEmpty():
             break
         rounds += 1
         state = updated
     layout.release()
-    return state.select("id", "attr"), rounds
+    result = cut_lineage(state.select("id", "attr"))
+    for name in tables:
+        result.sparkSession.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
+    return result, rounds

@@ -80,6 +80,24 @@ def test_messages_that_ignore_the_destination_join_edges_once(spark, sf001):
     assert joins == [0, 1]
 
 
+def test_message_passing_shuffles_messages_but_not_the_state(spark):
+    from pyspark.sql import functions as F
+
+    from skein.operators.layout import EdgeLayout
+    from skein.operators.pregel import messages_from_sources, stored_state
+    layout = EdgeLayout.build(spark.range(1000).selectExpr("id % 500 AS src", "id % 7 AS dst"))
+    rows = spark.range(0, 1000).select("id", F.lit(1.0).alias("attr"), F.lit(True).alias("fresh"))
+    state = spark.table(stored_state(rows, layout.partitions))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(state.join(messages_from_sources(layout, state, [], lambda s, e, d: s, F.sum, "either"), "id", "left"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        layout.release()
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_account_attributes_meet_in_one_grouping(spark, sf001):
     from skein.plans import accounts
     assert "FullOuter" not in plan_of(accounts.account_graph_attributes(spark, sf001))
